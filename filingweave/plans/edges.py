@@ -206,27 +206,3 @@ def company_hasindustryof_industry(
     )
     return finish(rows, "company_hasindustryof_industry", ["startnode", "endnode"], None)
 
-
-def edge_tables(
-    staging: dict[str, DataFrame], cleaned: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
-) -> dict[str, DataFrame]:
-    """All twelve relations from the staging tables and the cleaned counterparties."""
-    basic = staging["company_basic_info"]
-    holders = staging["shareholder_info"]
-    officers = staging["keydirector_info"]
-    return {
-        "person_shareholderof_company": person_shareholderof_company(holders, basic, options),
-        "person_supplierof_company": person_supplierof_company(cleaned, basic, options),
-        "person_customerof_company": person_customerof_company(cleaned, basic, options),
-        "person_chairmanof_company": person_chairmanof_company(officers, basic, options),
-        "person_executiveof_company": person_executiveof_company(officers, basic, options),
-        "person_managerof_company": person_managerof_company(officers, basic, options),
-        "person_legalof_company": person_legalof_company(basic, options),
-        "company_shareholderof_company": company_shareholderof_company(holders, basic, options),
-        "company_supplierof_company": company_supplierof_company(cleaned, basic, options),
-        "company_customerof_company": company_customerof_company(cleaned, basic, options),
-        "company_hasproductof_product": company_hasproductof_product(
-            staging["product_info"], basic, options),
-        "company_hasindustryof_industry": company_hasindustryof_industry(
-            staging["industry_info"], basic, options),
-    }

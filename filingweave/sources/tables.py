@@ -20,11 +20,12 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     unused columns and push filters into the scan.
     """
     df = spark.read.parquet(path)
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    found = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{path}: missing declared columns {missing}")
     return df.select([
-        (F.col(f"`{f.name}`") if df.schema[f.name].dataType == f.dataType
+        (F.col(f"`{f.name}`") if found[f.name] == f.dataType
          else F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingweave.plans import build, cleaning, sheet, staging
-from filingweave.sources.tables import read_sheet
+from filingweave.operators.graph import PropertyGraph
+from filingweave.plans import analytics, build, cleaning, sheet, staging, stored
+from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 
 
 def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
@@ -167,3 +168,117 @@ def company_hasindustryof_industry(spark: SparkSession, data_dir: str) -> DataFr
 def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sheet rows that break an export rule, with their reasons."""
     return sheet.validate_sheet(read_sheet(spark, data_dir))
+
+
+# Stored graph ----------------------------------------------------------------
+
+def _stored(spark: SparkSession, data_dir: str) -> PropertyGraph:
+    return PropertyGraph.from_stored(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
+
+
+def add_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored node sightings plus the built company nodes as load 5."""
+    return stored.add_nodes(read_graph_nodes(spark, data_dir), _graph(spark, data_dir))
+
+
+def add_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct stored edge with loaded or missing-endpoint status."""
+    return stored.add_edges(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
+
+
+def delete_nodes_detach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members left after removing product nodes and their edges."""
+    return stored.delete_nodes_detach(_stored(spark, data_dir))
+
+
+def delete_nodes_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded delete report for industry nodes."""
+    return stored.delete_nodes_guarded(_stored(spark, data_dir))
+
+
+def delete_edges_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members left after removing all product edges."""
+    return stored.delete_edges_by_type(_stored(spark, data_dir))
+
+
+def scan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 100 company nodes by uid, renamed for clients."""
+    return stored.scan_nodes(_stored(spark, data_dir))
+
+
+def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company shareholding edges with both endpoints' properties."""
+    return stored.triplets(_stored(spark, data_dir))
+
+
+def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of the hub company group, sorted by name."""
+    return stored.neighbors(_stored(spark, data_dir))
+
+
+def paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-then-fellow-supplier paths from the hub company group."""
+    return stored.paths(_stored(spark, data_dir))
+
+
+def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes and edges around one company."""
+    return stored.subgraph(_stored(spark, data_dir))
+
+
+def merge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node sightings merged into one node each."""
+    return stored.merge_nodes(read_graph_nodes(spark, data_dir))
+
+
+def merge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges loaded more than once merged into one per link."""
+    return stored.merge_edges(read_graph_edges(spark, data_dir))
+
+
+def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged nodes as JSON records without null properties."""
+    return stored.export_records(stored.merge_nodes(read_graph_nodes(spark, data_dir)))
+
+
+def merge_graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored nodes upserted with the graph built from the sheet."""
+    return stored.updated_nodes(read_graph_nodes(spark, data_dir), _graph(spark, data_dir))
+
+
+def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What upserting the built graph changes in the stored graph."""
+    nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
+    tables = _graph(spark, data_dir)
+    return stored.change_counts(
+        stored.merge_nodes(nodes), stored.updated_nodes(nodes, tables),
+        stored.merge_edges(edges), stored.updated_edges(edges, tables),
+    )
+
+
+# Analyses --------------------------------------------------------------------
+
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-1 and top-5 percent of customers and suppliers per company and year."""
+    g = _graph(spark, data_dir)
+    return analytics.supplier_concentration(g.staging["customer_info"], g.staging["supplier_info"])
+
+
+def counterparty_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed companies reached by each counterparty company per role and year."""
+    return analytics.counterparty_reach(_graph(spark, data_dir))
+
+
+def cross_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual and self shareholdings."""
+    return analytics.cross_holdings(_graph(spark, data_dir))
+
+
+def two_way_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties that are both supplier and customer in one year."""
+    return analytics.two_way_trade(_graph(spark, data_dir))
+
+
+def listed_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade links between two listed companies."""
+    return analytics.listed_counterparties(_graph(spark, data_dir))
