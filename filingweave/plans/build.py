@@ -51,10 +51,11 @@ class LazyTables(Mapping[str, DataFrame]):
 class GraphTables:
     """Staging, cleaned counterparties, four node tables and twelve edge tables."""
 
-    def __init__(self, staged: Mapping[str, DataFrame], options: BuildOptions = DEFAULT_OPTIONS):
+    def __init__(self, staged: Mapping[str, DataFrame], options: BuildOptions = DEFAULT_OPTIONS,
+                 cleaned: DataFrame | None = None):
         self.staging = staged
         self.options = options
-        self._cleaned: DataFrame | None = None
+        self._cleaned = cleaned
         self.nodes = LazyTables(LABELS, self._node)
         self.edges = LazyTables(RELATIONS, self._edge)
 
@@ -96,10 +97,14 @@ class GraphTables:
         return build(s["keydirector_info"], basic, o)
 
 
-def graph_tables(staged: Mapping[str, DataFrame],
-                 options: BuildOptions = DEFAULT_OPTIONS) -> GraphTables:
-    """The cleaned, node and edge tables over the seven staging tables."""
-    return GraphTables(staged, options)
+def graph_tables(staged: Mapping[str, DataFrame], options: BuildOptions = DEFAULT_OPTIONS,
+                 cleaned: DataFrame | None = None) -> GraphTables:
+    """The cleaned, node and edge tables over the seven staging tables.
+
+    ``cleaned`` may pass counterparties that were already cleaned (for
+    instance re-read from their written table) instead of cleaning again.
+    """
+    return GraphTables(staged, options, cleaned)
 
 
 def graph_from_sheet(sheet: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> GraphTables:

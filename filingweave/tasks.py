@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph
-from filingweave.plans import analytics, build, cleaning, sheet, staging, stored
+from filingweave.plans import analytics, build, cleaning, jobs, network, sheet, staging, stored
+from filingweave.sources.store import RunStore, new_run_id, shared_dir
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 
 
@@ -282,3 +284,81 @@ def two_way_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade links between two listed companies."""
     return analytics.listed_counterparties(_graph(spark, data_dir))
+
+
+# Whole jobs that write -------------------------------------------------------
+
+def _base(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/filingweave"
+
+
+def _staged_run(spark: SparkSession, data_dir: str) -> tuple[RunStore, str]:
+    stage_store, _, _ = jobs.stores(spark, _base(spark))
+    run = new_run_id()
+    jobs.stage_disclosures(read_sheet(spark, data_dir), stage_store, run)
+    return stage_store, run
+
+
+def _built_run(spark: SparkSession, data_dir: str) -> tuple[RunStore, str]:
+    stage_store, run = _staged_run(spark, data_dir)
+    _, table_store, _ = jobs.stores(spark, _base(spark))
+    build_run = new_run_id()
+    jobs.build_graph_tables(jobs.staged_tables(stage_store, run), table_store, run_id=build_run)
+    return table_store, build_run
+
+
+def stage_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven staging tables from the sheet; rows written per table."""
+    stage_store, _, _ = jobs.stores(spark, _base(spark))
+    return jobs.stage_disclosures(read_sheet(spark, data_dir), stage_store)
+
+
+def build_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sheet, then write cleaned, node and edge tables; rows per table."""
+    stage_store, run = _staged_run(spark, data_dir)
+    _, table_store, _ = jobs.stores(spark, _base(spark))
+    return jobs.build_graph_tables(jobs.staged_tables(stage_store, run), table_store)
+
+
+def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph tables and load them as a fresh graph; loaded and rejected counts."""
+    table_store, build_run = _built_run(spark, data_dir)
+    _, _, graph_store = jobs.stores(spark, _base(spark))
+    nodes, edges = jobs.graph_table_frames(table_store, build_run)
+    return jobs.load_graph(nodes, edges, graph_store)
+
+
+def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run from the sheet to a loaded graph."""
+    return jobs.refresh_graph(spark, read_sheet(spark, data_dir), _base(spark))
+
+
+def export_graph_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sixteen node and edge tables as TSV folders and check the read-back."""
+    table_store, build_run = _built_run(spark, data_dir)
+    nodes, edges = jobs.graph_table_frames(table_store, build_run)
+    tsv_store = RunStore(spark, f"{_base(spark)}/tsv")
+    layouts = {**schemas.NODE_SCHEMAS, **schemas.EDGE_SCHEMAS}
+    return jobs.export_graph_tsv({**nodes, **edges}, layouts, tsv_store)
+
+
+# Network analyses of the stored graph -----------------------------------------
+
+def corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of companies linked by shareholdings."""
+    return network.corporate_groups(_stored(spark, data_dir))
+
+
+def ultimate_controller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holder at the top of each company's chain of largest shareholders."""
+    return network.ultimate_controller(_stored(spark, data_dir))
+
+
+def trade_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of companies in the trade network."""
+    return network.trade_pagerank(_stored(spark, data_dir))
+
+
+def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest links from the hub company to every company it reaches."""
+    return network.hops_from(_stored(spark, data_dir), stored.HUB)
