@@ -169,14 +169,16 @@ def follow_parents(parents: DataFrame, max_steps: int = 10_000) -> DataFrame:
     ``parents`` has one row per child: ``child, parent, parent_label`` (a
     parent may itself be a child). From every child, step to its parent
     while the current node has one and the parent is not already on the
-    walk. Returns ``uid, last, last_label, depth``.
+    walk. Returns ``uid, last, last_label, depth`` for every walk of at
+    least one step.
 
     Walks advance in rounds, one join per round, carrying their visited
     nodes; a walk leaves the loop as soon as it ends, so each round touches
     only walks still running.
     """
     p = parents.select("child", "parent", "parent_label")
-    active = p.select(
+    # A node that is its own parent cannot take a first step, so it has no walk.
+    active = p.filter(F.col("child") != F.col("parent")).select(
         F.col("child").alias("uid"), F.col("parent").alias("at"), F.col("parent_label").alias("at_label"),
         F.lit(1).alias("depth"), F.array("child", "parent").alias("seen"))
     done = None
