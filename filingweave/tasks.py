@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph
-from filingweave.plans import analytics, build, cleaning, jobs, network, sheet, staging, stored
+from filingweave.plans import (
+    analytics, build, cleaning, jobs, network, sheet, staging, statistics, stored,
+)
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 
@@ -362,3 +364,26 @@ def trade_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest links from the hub company to every company it reaches."""
     return network.hops_from(_stored(spark, data_dir), stored.HUB)
+
+
+# Summaries ---------------------------------------------------------------------
+
+def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct counterparty names per role and report year."""
+    return statistics.approx_distinct_counterparties(_graph(spark, data_dir).cleaned)
+
+
+def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and upper percentiles of disclosed percents."""
+    g = _graph(spark, data_dir)
+    return statistics.approx_ratio_quantiles(g.staging["customer_info"], g.staging["supplier_info"])
+
+
+def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparty names that fill at least 1% of their role's cleaned rows."""
+    return statistics.heavy_counterparties(_graph(spark, data_dir).cleaned)
+
+
+def similar_supply_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listed companies with largely overlapping company suppliers."""
+    return statistics.similar_supply_bases(_graph(spark, data_dir).edges["company_supplierof_company"])
