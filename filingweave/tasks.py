@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph
 from filingweave.plans import (
-    analytics, build, cleaning, jobs, network, sheet, staging, statistics, stored,
+    analytics, build, cleaning, jobs, learning, network, sheet, staging, statistics, stored,
 )
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
@@ -387,3 +387,15 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
 def similar_supply_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of listed companies with largely overlapping company suppliers."""
     return statistics.similar_supply_bases(_graph(spark, data_dir).edges["company_supplierof_company"])
+
+
+# Learned classifiers -------------------------------------------------------------
+
+def learn_entity_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person or company for held-out node names and every cleaned counterparty name."""
+    return learning.learn_entity_kind(read_graph_nodes(spark, data_dir), _graph(spark, data_dir).cleaned)
+
+
+def infer_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level industry predicted for held-out and industry-less companies."""
+    return learning.infer_missing_industry(sheet.current_sheet(read_sheet(spark, data_dir)))
