@@ -226,3 +226,36 @@ def export_graph_tsv(tables: Mapping[str, DataFrame], schemas_by_name: Mapping[s
         written[name] = (count, path)
     store.commit(run_id, written)
     return spark.createDataFrame(results, "table_name string, row_count bigint, same boolean")
+
+
+# Stored graph versions -----------------------------------------------------------
+
+def write_graph(graph: PropertyGraph, store: RunStore, run_id: str | None = None) -> PropertyGraph:
+    """Write a graph version (nodes by label, edges by relation), commit it, and read it back."""
+    run_id = run_id or new_run_id()
+    written = {}
+    for table, df, part in (("nodes", graph.nodes, "label"), ("edges", graph.edges, "relation")):
+        path = store.write(df, table, run_id, partition_by=[part])
+        written[table] = (store.read(table, run_id).count(), path)
+    store.commit(run_id, written)
+    return PropertyGraph(store.read("nodes", run_id), store.read("edges", run_id))
+
+
+def write_checked_edges(checked: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
+    """Write edges with their load ``status`` (loaded ones and rejects side by side); read back."""
+    run_id = run_id or new_run_id()
+    path = store.write(checked, "checked_edges", run_id, partition_by=["status"])
+    store.commit(run_id, {"checked_edges": (store.read("checked_edges", run_id).count(), path)})
+    return store.read("checked_edges", run_id)
+
+
+def write_tables(tables: Mapping[str, DataFrame], store: RunStore,
+                 run_id: str | None = None) -> dict[str, DataFrame]:
+    """Write named tables as one committed run; returns each table read back."""
+    run_id = run_id or new_run_id()
+    written = {}
+    for name, df in tables.items():
+        path = store.write(df, name, run_id)
+        written[name] = (store.read(name, run_id).count(), path)
+    store.commit(run_id, written)
+    return {name: store.read(name, run_id) for name in tables}

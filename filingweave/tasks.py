@@ -69,8 +69,15 @@ def product_info(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and kinds --------------------------------------------------------
 
 def clean_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned customer and supplier entity names with role, rank and percent."""
-    return _graph(spark, data_dir).cleaned
+    """Cleaned customer and supplier entity names with role, rank and percent.
+
+    Writes the cleaned supplier and customer tables and returns both, read back.
+    """
+    g = _graph(spark, data_dir)
+    out = jobs.write_tables({"cleaned_supplier": g.cleaned_role("supplier"),
+                             "cleaned_customer": g.cleaned_role("customer")},
+                            RunStore(spark, f"{_base(spark)}/cleaned"))
+    return out["cleaned_customer"].unionByName(out["cleaned_supplier"])
 
 
 def counterparty_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +177,22 @@ def company_hasindustryof_industry(spark: SparkSession, data_dir: str) -> DataFr
 # Sheet checks --------------------------------------------------------------
 
 def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sheet rows that break an export rule, with their reasons."""
-    return sheet.validate_sheet(read_sheet(spark, data_dir))
+    """Distinct sheet rows that break an export rule, with their reasons.
+
+    Writes the quarantine list and returns it read back; ``stage_disclosures``
+    passes the current rows on to staging.
+    """
+    out = jobs.write_tables({"quarantine": sheet.validate_sheet(read_sheet(spark, data_dir))},
+                            RunStore(spark, f"{_base(spark)}/quarantine"))
+    return out["quarantine"]
 
 
 # Stored graph ----------------------------------------------------------------
 
+def _graph_versions(spark: SparkSession) -> RunStore:
+    return RunStore(spark, f"{_base(spark)}/stored_graph")
+
+
 def _stored(spark: SparkSession, data_dir: str) -> PropertyGraph:
     return PropertyGraph.from_stored(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
 
@@ -186,23 +203,39 @@ def add_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct stored edge with loaded or missing-endpoint status."""
-    return stored.add_edges(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
+    """Each distinct stored edge with loaded or missing-endpoint status.
+
+    Loaded edges and rejected rows are written side by side, by status.
+    """
+    checked = stored.add_edges(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
+    out = jobs.write_checked_edges(checked, RunStore(spark, f"{_base(spark)}/edge_loads"))
+    return out.select("uid", "relation", "startnode", "endnode", "status")
 
 
 def delete_nodes_detach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members left after removing product nodes and their edges."""
-    return stored.delete_nodes_detach(_stored(spark, data_dir))
+    """Members left after removing product nodes and their edges; the reduced graph is written."""
+    reduced = _stored(spark, data_dir).delete_nodes("product", detach=True)
+    return jobs.write_graph(reduced, _graph_versions(spark)).counts()
 
 
 def delete_nodes_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guarded delete report for industry nodes."""
-    return stored.delete_nodes_guarded(_stored(spark, data_dir))
+    """Guarded delete report for industry nodes.
+
+    When no industry node has an edge the reduced graph is written;
+    otherwise nothing is written and the report shows ``deleted = 0``.
+    ``PropertyGraph.delete_nodes(label, detach=False)`` raises in that case.
+    """
+    graph = _stored(spark, data_dir)
+    report = stored.delete_nodes_guarded(graph, "industry")
+    if report.first()["attached"] == 0:
+        jobs.write_graph(graph.delete_nodes("industry", detach=False), _graph_versions(spark))
+    return report
 
 
 def delete_edges_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members left after removing all product edges."""
-    return stored.delete_edges_by_type(_stored(spark, data_dir))
+    """Members left after removing all product edges; the reduced graph is written."""
+    reduced = _stored(spark, data_dir).delete_edges("company_hasproductof_product")
+    return jobs.write_graph(reduced, _graph_versions(spark)).counts()
 
 
 def scan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +279,16 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored nodes upserted with the graph built from the sheet."""
-    return stored.updated_nodes(read_graph_nodes(spark, data_dir), _graph(spark, data_dir))
+    """Stored nodes upserted with the graph built from the sheet.
+
+    The merged nodes and edges are written as one committed run.
+    """
+    nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
+    tables = _graph(spark, data_dir)
+    out = jobs.write_tables({"nodes": stored.updated_nodes(nodes, tables),
+                             "edges": stored.updated_edges(edges, tables)},
+                            RunStore(spark, f"{_base(spark)}/merged_graph"))
+    return out["nodes"]
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
