@@ -9,9 +9,13 @@ from __future__ import annotations
 import pytest
 
 from filingweave import tasks
-from filingweave.plans.sql_checks import QUERY_SQL
+from filingweave.plans.analytics_sql import ANALYTICS_QUERY_SQL
+from filingweave.plans.sql_checks import QUERY_SQL as BUILD_SQL
+from filingweave.plans.stored_sql import STORED_QUERY_SQL
 from support import assert_same, duck, rows
 
+QUERY_SQL = {**BUILD_SQL, **STORED_QUERY_SQL, **ANALYTICS_QUERY_SQL}
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERY_SQL))
