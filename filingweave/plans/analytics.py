@@ -35,9 +35,15 @@ def _trade_edges(tables: GraphTables) -> DataFrame:
 
 
 def counterparty_reach(tables: GraphTables) -> DataFrame:
-    """Distinct listed companies each counterparty company trades with, per role and year."""
+    """Distinct listed companies each counterparty company trades with, per role and year.
+
+    A trade edge is unique per ``(startnode, endnode, reportdate)``, so
+    counting edges counts distinct companies. A plain count combines on the
+    map side; a distinct count would first shuffle every (counterparty,
+    company) pair, and a hub counterparty makes that one hot group.
+    """
     reach = _trade_edges(tables).groupBy("startnode", "role", "reportdate").agg(
-        F.count_distinct("endnode").alias("companies"), F.avg("ratio").alias("mean_ratio"))
+        F.count(F.lit(1)).alias("companies"), F.avg("ratio").alias("mean_ratio"))
     names = tables.nodes["company"].select(F.col("uid").alias("startnode"), "name")
     return reach.join(names, "startnode", "left").select(
         "startnode", "name", "role", "reportdate", "companies", "mean_ratio")

@@ -20,8 +20,23 @@ from filingweave.sources.store import RunStore, new_run_id, shared_dir
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 
 
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current sheet, written once to the shared folder and read back.
+
+    Staging branches each need different columns, so without this every
+    branch would repeat the reduction (a shuffle of the sheet on ``gpdm``).
+    The written Parquet table keeps column pruning for every branch.
+    """
+    store = RunStore(spark, f"{_base(spark)}/current_sheet")
+    out = jobs.write_tables({"current_sheet": sheet.current_sheet(read_sheet(spark, data_dir))}, store)
+    return out["current_sheet"]
+
+
 def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
-    return build.graph_from_sheet(read_sheet(spark, data_dir))
+    current = _current(spark, data_dir)
+    staged = build.LazyTables(tuple(staging.STAGING_BUILDERS),
+                              lambda name: staging.STAGING_BUILDERS[name](current))
+    return build.graph_tables(staged)
 
 
 def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
