@@ -91,3 +91,19 @@ def listed_counterparties(tables: GraphTables) -> DataFrame:
                                                F.col("code").alias("company_code"))
     out = out.join(companies, "endnode", "left")
     return out.select("role", "counterparty_code", "company_code", "reportdate", "order", "ratio")
+
+
+def interlocking_officers(keydirectors: DataFrame, min_companies: int = 2) -> DataFrame:
+    """Officer names serving at ``min_companies`` or more listed companies.
+
+    One row per such name and company: ``name, gpdm, roles`` (the sorted
+    distinct role columns the name fills there) and ``companies``, the
+    number of listed companies with that name among their officers. Names
+    are compared exactly, so two people with one name count as one.
+    A very common name is only counted, never collected, per company.
+    """
+    named = keydirectors.filter(F.col("name").isNotNull() & (F.col("name") != ""))
+    per_company = named.groupBy("name", "gpdm").agg(F.array_sort(F.collect_set("zwdm")).alias("roles"))
+    spread = per_company.groupBy("name").agg(F.count(F.lit(1)).alias("companies")).filter(
+        F.col("companies") >= min_companies)
+    return per_company.join(spread, "name").select("name", "gpdm", "roles", "companies")

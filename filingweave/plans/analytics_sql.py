@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from filingweave.plans.sql_checks import (
     COMPANY_CUSTOMEROF_COMPANY_SQL, COMPANY_NODES_SQL, COMPANY_SHAREHOLDEROF_COMPANY_SQL,
-    COMPANY_SUPPLIEROF_COMPANY_SQL, CUSTOMER_INFO_SQL, SUPPLIER_INFO_SQL,
+    COMPANY_SUPPLIEROF_COMPANY_SQL, CUSTOMER_INFO_SQL, KEYDIRECTOR_INFO_SQL, SUPPLIER_INFO_SQL,
 )
 
 _TRADE = f"""
@@ -66,3 +66,12 @@ ANALYTICS_QUERY_SQL = {
     "two_way_trade": TWO_WAY_TRADE_SQL,
     "listed_counterparties": LISTED_COUNTERPARTIES_SQL,
 }
+
+INTERLOCKING_OFFICERS_SQL = f"""
+WITH k AS (SELECT * FROM ({KEYDIRECTOR_INFO_SQL}) WHERE name IS NOT NULL AND name <> ''),
+per_company AS (SELECT name, gpdm, list_sort(list(DISTINCT zwdm)) AS roles FROM k GROUP BY name, gpdm),
+spread AS (SELECT name, count(*) AS companies FROM per_company GROUP BY name HAVING count(*) >= 2)
+SELECT p.name, p.gpdm, p.roles, s.companies FROM per_company p JOIN spread s USING (name)
+"""
+
+ANALYTICS_QUERY_SQL["interlocking_officers"] = INTERLOCKING_OFFICERS_SQL

@@ -28,8 +28,10 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     The written Parquet table keeps column pruning for every branch.
     """
     store = RunStore(spark, f"{_base(spark)}/current_sheet")
-    out = jobs.write_tables({"current_sheet": sheet.current_sheet(read_sheet(spark, data_dir))}, store)
-    return out["current_sheet"]
+    run = new_run_id()
+    # A private intermediate of this job: written to a fresh folder, not committed.
+    store.write(sheet.current_sheet(read_sheet(spark, data_dir)), "current_sheet", run)
+    return store.read("current_sheet", run)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
@@ -455,3 +457,8 @@ def learn_entity_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level industry predicted for held-out and industry-less companies."""
     return learning.infer_missing_industry(sheet.current_sheet(read_sheet(spark, data_dir)))
+
+
+def interlocking_officers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officer names serving at two or more listed companies, with their roles at each."""
+    return analytics.interlocking_officers(_graph(spark, data_dir).staging["keydirector_info"])
