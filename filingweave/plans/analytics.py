@@ -107,3 +107,33 @@ def interlocking_officers(keydirectors: DataFrame, min_companies: int = 2) -> Da
     spread = per_company.groupBy("name").agg(F.count(F.lit(1)).alias("companies")).filter(
         F.col("companies") >= min_companies)
     return per_company.join(spread, "name").select("name", "gpdm", "roles", "companies")
+
+
+def counterparty_churn(cleaned: DataFrame) -> DataFrame:
+    """How each company's disclosed counterparties change from one report year to the next.
+
+    For every company, role and pair of consecutive years in which the
+    company disclosed that role in both years, one row per counterparty name
+    seen in either year: ``change`` is ``appeared``, ``disappeared``,
+    ``rank_changed`` or ``unchanged``, with the best rank in each year
+    (``from_order``, ``to_order``; null where absent). One full outer join
+    on (company, role, name, year): no pairs are formed within a company.
+    """
+    ranked = cleaned.groupBy("gpdm", "role", "bgnd", "mc").agg(F.min("order").alias("order"))
+    years = ranked.select("gpdm", "role", "bgnd").distinct()
+    pairs = years.select("gpdm", "role", F.col("bgnd").alias("from_year")).join(
+        years.select("gpdm", "role", (F.col("bgnd") - 1).alias("from_year")), ["gpdm", "role", "from_year"])
+    before = ranked.select("gpdm", "role", "mc", F.col("bgnd").alias("from_year"),
+                           F.col("order").alias("from_order"))
+    after = ranked.select("gpdm", "role", "mc", (F.col("bgnd") - 1).alias("from_year"),
+                          F.col("order").alias("to_order"))
+    both = before.join(after, ["gpdm", "role", "mc", "from_year"], "full_outer").join(
+        pairs, ["gpdm", "role", "from_year"])
+    change = (F.when(F.col("from_order").isNull(), F.lit("appeared"))
+              .when(F.col("to_order").isNull(), F.lit("disappeared"))
+              .when(F.col("from_order") != F.col("to_order"), F.lit("rank_changed"))
+              .otherwise(F.lit("unchanged")))
+    return both.select(
+        "gpdm", "role", F.col("from_year").cast("int").alias("from_year"),
+        (F.col("from_year") + 1).cast("int").alias("to_year"), "mc", change.alias("change"),
+        "from_order", "to_order")

@@ -7,7 +7,7 @@ as subqueries, and states what one analysis returns.
 from __future__ import annotations
 
 from filingweave.plans.sql_checks import (
-    COMPANY_CUSTOMEROF_COMPANY_SQL, COMPANY_NODES_SQL, COMPANY_SHAREHOLDEROF_COMPANY_SQL,
+    CLEAN_COUNTERPARTIES_SQL, COMPANY_CUSTOMEROF_COMPANY_SQL, COMPANY_NODES_SQL, COMPANY_SHAREHOLDEROF_COMPANY_SQL,
     COMPANY_SUPPLIEROF_COMPANY_SQL, CUSTOMER_INFO_SQL, KEYDIRECTOR_INFO_SQL, SUPPLIER_INFO_SQL,
 )
 
@@ -75,3 +75,22 @@ SELECT p.name, p.gpdm, p.roles, s.companies FROM per_company p JOIN spread s USI
 """
 
 ANALYTICS_QUERY_SQL["interlocking_officers"] = INTERLOCKING_OFFICERS_SQL
+
+SUPPLIER_CHURN_SQL = f"""
+WITH c AS ({CLEAN_COUNTERPARTIES_SQL}),
+ranked AS (SELECT gpdm, role, bgnd, mc, min("order") AS o FROM c GROUP BY ALL),
+years AS (SELECT DISTINCT gpdm, role, bgnd FROM ranked),
+pairs AS (SELECT a.gpdm, a.role, a.bgnd AS y FROM years a
+          JOIN years b ON b.gpdm = a.gpdm AND b.role = a.role AND b.bgnd = a.bgnd + 1),
+names AS (SELECT DISTINCT p.gpdm, p.role, p.y, r.mc FROM pairs p
+          JOIN ranked r ON r.gpdm = p.gpdm AND r.role = p.role AND r.bgnd IN (p.y, p.y + 1))
+SELECT n.gpdm, n.role, CAST(n.y AS INTEGER) AS from_year, CAST(n.y + 1 AS INTEGER) AS to_year, n.mc,
+  CASE WHEN f.o IS NULL THEN 'appeared' WHEN t.o IS NULL THEN 'disappeared'
+       WHEN f.o <> t.o THEN 'rank_changed' ELSE 'unchanged' END AS change,
+  f.o AS from_order, t.o AS to_order
+FROM names n
+LEFT JOIN ranked f ON f.gpdm = n.gpdm AND f.role = n.role AND f.mc = n.mc AND f.bgnd = n.y
+LEFT JOIN ranked t ON t.gpdm = n.gpdm AND t.role = n.role AND t.mc = n.mc AND t.bgnd = n.y + 1
+"""
+
+ANALYTICS_QUERY_SQL["supplier_churn"] = SUPPLIER_CHURN_SQL

@@ -462,3 +462,8 @@ def infer_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 def interlocking_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Officer names serving at two or more listed companies, with their roles at each."""
     return analytics.interlocking_officers(_graph(spark, data_dir).staging["keydirector_info"])
+
+
+def supplier_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties that appear, disappear or change rank between consecutive report years."""
+    return analytics.counterparty_churn(_graph(spark, data_dir).cleaned)
