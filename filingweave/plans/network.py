@@ -81,3 +81,30 @@ def hops_from(graph: PropertyGraph, name: str) -> DataFrame:
     start = graph.nodes.filter((F.col("label") == "company") & (F.col("name") == name)).select("uid")
     hops = bfs_hops(_links(graph, TRADE + (HOLDING,)), start)
     return hops.select("uid", F.col("hops").cast("int").alias("hops"))
+
+
+def group_trade_exposure(graph: PropertyGraph) -> DataFrame:
+    """Share of each company's disclosed trade that stays inside its shareholding group.
+
+    Per disclosing company (the trade edge's end), role and report year:
+    ``total_ratio`` sums the disclosed percents, ``group_ratio`` those of
+    counterparties in the company's own corporate group, and ``group_share``
+    is their quotient (null when nothing was disclosed). Groups come from
+    ``corporate_groups``; both ends of a stored trade edge are company nodes.
+    """
+    groups = corporate_groups(graph).select("uid", "group_uid")
+    trade = graph.edges.filter(F.col("relation").isin(list(TRADE))).select(
+        F.when(F.col("relation") == TRADE[0], F.lit("supplier")).otherwise(F.lit("customer")).alias("role"),
+        "startnode", "endnode", "reportdate", "ratio")
+    joined = trade.join(groups.select(F.col("uid").alias("startnode"), F.col("group_uid").alias("g_start")),
+                        "startnode").join(
+        groups.select(F.col("uid").alias("endnode"), F.col("group_uid").alias("g_end")), "endnode")
+    inside = F.col("g_start") == F.col("g_end")
+    out = joined.groupBy(F.col("endnode").alias("uid"), "role", "reportdate").agg(
+        F.sum("ratio").alias("total_ratio"),
+        F.coalesce(F.sum(F.when(inside, F.col("ratio"))), F.lit(0.0)).alias("group_ratio"),
+        F.count_if(inside).alias("group_edges"),
+        F.count(F.lit(1)).alias("edges"))
+    share = F.when(F.col("total_ratio") > 0, F.col("group_ratio") / F.col("total_ratio"))
+    return out.select("uid", "role", "reportdate", "edges", "group_edges", "total_ratio",
+                      "group_ratio", share.alias("group_share"))

@@ -467,3 +467,8 @@ def interlocking_officers(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counterparties that appear, disappear or change rank between consecutive report years."""
     return analytics.counterparty_churn(_graph(spark, data_dir).cleaned)
+
+
+def group_trade_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each company's disclosed trade inside its own shareholding group."""
+    return network.group_trade_exposure(_stored(spark, data_dir))

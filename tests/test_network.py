@@ -6,6 +6,7 @@ import math
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from filingweave import tasks
 from filingweave.operators.algorithms import bfs_hops, connected_components, follow_parents, pagerank
@@ -43,8 +44,7 @@ def graph(sf):
     return duck(sf, STORED_GRAPH_SQL), duck(sf, NODES_SQL)
 
 
-def test_corporate_groups_match_union_find(spark, sf, graph):
-    edges, nodes = graph
+def _union_find_groups(edges, nodes):
     companies = {uid for label, uid, _ in nodes if label == "company"}
     parent = {c: c for c in companies}
 
@@ -62,6 +62,11 @@ def test_corporate_groups_match_union_find(spark, sf, graph):
     members = defaultdict(list)
     for c in companies:
         members[find(c)].append(c)
+    return members
+
+
+def test_corporate_groups_match_union_find(spark, sf, graph):
+    members = _union_find_groups(*graph)
     expected = []
     for group in members.values():
         for c in group:
@@ -183,3 +188,31 @@ def test_parent_walk_stops_before_a_loop(spark):
     got = {r[0]: (r[1], r[2], r[3]) for r in rows(follow_parents(parents))}
     assert got == {"a": ("c", "company", 2), "b": ("c", "company", 1),
                    "c": ("b", "company", 1), "d": ("p", "person", 1)}
+
+
+def test_group_trade_exposure_matches_groups(spark, sf, graph):
+    edges, nodes = graph
+    group = {c: min(g) for g in _union_find_groups(edges, nodes).values() for c in g}
+    sums = defaultdict(lambda: [0, 0, None, 0.0])
+    for _, rel, s, e, ratio, _ in edges:
+        if rel not in ("company_supplierof_company", "company_customerof_company"):
+            continue
+        role = "supplier" if rel.startswith("company_supplierof") else "customer"
+        acc = sums[(e, role)]
+        acc[0] += 1
+        inside = group[s] == group[e]
+        acc[1] += inside
+        if ratio is not None:
+            acc[2] = (acc[2] or 0.0) + ratio
+            if inside:
+                acc[3] += ratio
+    got = rows(tasks.group_trade_exposure(spark, sf).groupBy("uid", "role").agg(
+        F.sum("edges"), F.sum("group_edges"), F.sum("total_ratio"), F.sum("group_ratio")))
+    assert len(got) == len(sums)
+    for uid, role, n, inside, total, in_group in got:
+        exp = sums[(uid, role)]
+        assert (n, inside) == (exp[0], exp[1])
+        assert (total is None) == (exp[2] is None)
+        if total is not None:
+            assert math.isclose(total, exp[2], rel_tol=1e-9)
+        assert math.isclose(in_group, exp[3], rel_tol=1e-9, abs_tol=1e-9)
