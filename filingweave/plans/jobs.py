@@ -35,9 +35,19 @@ CLEANED_TABLES = ("cleaned_supplier", "cleaned_customer")
 GRAPH_TABLES = CLEANED_TABLES + build.LABELS + build.RELATIONS
 
 
-def _counted(store: RunStore, table: str, run_id: str, path: str) -> tuple[int, str]:
-    # Parquet row counts come from file footers; no data pages are read.
-    return store.read(table, run_id).count(), path
+def _counted(store: RunStore, tables: Mapping[str, str], run_id: str) -> dict[str, tuple[int, str]]:
+    """Row counts of several written tables of one run, in one Spark job.
+
+    The scans select no data columns, so only row-group metadata is read.
+    """
+    spark = store.spark
+    parts = [store.read(name, run_id).select(F.lit(name).alias("table_name")) for name in tables]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {r["table_name"]: r["n"] for r in union.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    return {name: (int(counts.get(name, 0)), path) for name, path in tables.items()}
 
 
 def _summary(manifest: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -55,16 +65,12 @@ def stage_disclosures(sheet: DataFrame, store: RunStore, run_id: str | None = No
     row per staging table: ``table_name, row_count``.
     """
     run_id = run_id or new_run_id()
-    written: dict[str, tuple[int, str]] = {}
-    path = store.write(validate_sheet(sheet), "quarantine", run_id)
-    written["quarantine"] = _counted(store, "quarantine", run_id, path)
-    path = store.write(current_sheet(sheet), "current_sheet", run_id)
-    written["current_sheet"] = _counted(store, "current_sheet", run_id, path)
+    paths = {"quarantine": store.write(validate_sheet(sheet), "quarantine", run_id),
+             "current_sheet": store.write(current_sheet(sheet), "current_sheet", run_id)}
     current = store.read("current_sheet", run_id)
     for name in STAGING_TABLES:
-        path = store.write(staging.STAGING_BUILDERS[name](current), name, run_id)
-        written[name] = _counted(store, name, run_id, path)
-    return _summary(store.commit(run_id, written), STAGING_TABLES)
+        paths[name] = store.write(staging.STAGING_BUILDERS[name](current), name, run_id)
+    return _summary(store.commit(run_id, _counted(store, paths, run_id)), STAGING_TABLES)
 
 
 def staged_tables(store: RunStore, run_id: str) -> dict[str, DataFrame]:
@@ -89,20 +95,17 @@ def build_graph_tables(staged: Mapping[str, DataFrame], store: RunStore,
     """
     run_id = run_id or new_run_id()
     tables = build.graph_tables(staged, options)
-    written: dict[str, tuple[int, str]] = {}
+    paths: dict[str, str] = {}
     for name in CLEANED_TABLES:
         role = name.split("_", 1)[1]
-        path = store.write(tables.cleaned_role(role), name, run_id)
-        written[name] = _counted(store, name, run_id, path)
+        paths[name] = store.write(tables.cleaned_role(role), name, run_id)
     cleaned = store.read(CLEANED_TABLES[0], run_id).unionByName(store.read(CLEANED_TABLES[1], run_id))
     tables = build.graph_tables(staged, options, cleaned=cleaned)
     for label in build.LABELS:
-        path = store.write(tables.nodes[label], label, run_id)
-        written[label] = _counted(store, label, run_id, path)
+        paths[label] = store.write(tables.nodes[label], label, run_id)
     for relation in build.RELATIONS:
-        path = store.write(tables.edges[relation], relation, run_id)
-        written[relation] = _counted(store, relation, run_id, path)
-    return _summary(store.commit(run_id, written), GRAPH_TABLES)
+        paths[relation] = store.write(tables.edges[relation], relation, run_id)
+    return _summary(store.commit(run_id, _counted(store, paths, run_id)), GRAPH_TABLES)
 
 
 def graph_table_frames(store: RunStore, run_id: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -202,8 +205,8 @@ def stores(spark: SparkSession, base: str) -> tuple[RunStore, RunStore, RunStore
 # Export ------------------------------------------------------------------------
 
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets of rows (nulls equal to nulls); one shuffle per side."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal as multisets of rows (nulls equal to nulls), checked in one Spark job."""
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).isEmpty()
 
 
 def export_graph_tsv(tables: Mapping[str, DataFrame], schemas_by_name: Mapping[str, object],
@@ -233,11 +236,9 @@ def export_graph_tsv(tables: Mapping[str, DataFrame], schemas_by_name: Mapping[s
 def write_graph(graph: PropertyGraph, store: RunStore, run_id: str | None = None) -> PropertyGraph:
     """Write a graph version (nodes by label, edges by relation), commit it, and read it back."""
     run_id = run_id or new_run_id()
-    written = {}
-    for table, df, part in (("nodes", graph.nodes, "label"), ("edges", graph.edges, "relation")):
-        path = store.write(df, table, run_id, partition_by=[part])
-        written[table] = (store.read(table, run_id).count(), path)
-    store.commit(run_id, written)
+    paths = {table: store.write(df, table, run_id, partition_by=[part])
+             for table, df, part in (("nodes", graph.nodes, "label"), ("edges", graph.edges, "relation"))}
+    store.commit(run_id, _counted(store, paths, run_id))
     return PropertyGraph(store.read("nodes", run_id), store.read("edges", run_id))
 
 
@@ -253,9 +254,6 @@ def write_tables(tables: Mapping[str, DataFrame], store: RunStore,
                  run_id: str | None = None) -> dict[str, DataFrame]:
     """Write named tables as one committed run; returns each table read back."""
     run_id = run_id or new_run_id()
-    written = {}
-    for name, df in tables.items():
-        path = store.write(df, name, run_id)
-        written[name] = (store.read(name, run_id).count(), path)
-    store.commit(run_id, written)
+    paths = {name: store.write(df, name, run_id) for name, df in tables.items()}
+    store.commit(run_id, _counted(store, paths, run_id))
     return {name: store.read(name, run_id) for name in tables}

@@ -121,3 +121,12 @@ def test_load_graph_counts_rejects(spark, tmp_path):
                    "company_supplierof_company": ("edge", 1, 2)}
     rejected = {r["uid"]: r["status"] for r in jobs.rejected_edges(store, store.latest_run()).collect()}
     assert rejected == {"e2": "missing_start", "e4": "missing_end", "e5": "missing_both"}
+
+
+def test_export_of_all_sixteen_tables_reads_back_unchanged(spark, data_root):
+    from filingweave import tasks
+    out = rows(tasks.export_graph_tsv(spark, f"{data_root}/sf0.001"))
+    assert len(out) == 16
+    assert all(same for _, _, same in out)
+    built = dict(rows(tasks.build_graph_tables(spark, f"{data_root}/sf0.001")))
+    assert all(built[name] == count for name, count, _ in out)
