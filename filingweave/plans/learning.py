@@ -1,5 +1,5 @@
 """Learned classifiers: person or company from a name, and a company's industry
-from its products and business scope.
+from its product list.
 
 Both are Spark ML pipelines. Features are built with built-in column
 functions (characters, character pairs, name endings and lengths; product
@@ -93,11 +93,13 @@ def learn_entity_kind(graph_nodes: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _industry_tokens(sheet: DataFrame) -> DataFrame:
+def _industry_tokens(sheet: DataFrame, use_scope: bool = False) -> DataFrame:
     """Tokens of the product list: each product, its head noun and its last two characters.
 
     Product names are a short modifier followed by a noun (``节能泵``,
     ``精密芯片``); the noun carries the industry, the modifier mostly not.
+    With ``use_scope`` the distinct items of the business scope (split on
+    ``；``) are added as tokens too.
     """
     products = F.filter(F.split(F.coalesce(F.col("zycp"), F.lit("")), "、"), lambda p: p != "")
     tokens = F.flatten(F.transform(products, lambda p: F.array(
@@ -105,7 +107,10 @@ def _industry_tokens(sheet: DataFrame) -> DataFrame:
         F.concat(F.lit("$noun:"), F.substring(p, 3, 1 << 20)),
         F.concat(F.lit("$tail:"), F.substring(p, -2, 2)),
     )))
-    return sheet.withColumn("tokens", tokens)
+    scope = F.transform(
+        F.array_distinct(F.filter(F.split(F.coalesce(F.col("jyfw"), F.lit("")), "；"), lambda x: x != "")),
+        lambda x: F.concat(F.lit("$scope:"), x))
+    return sheet.withColumn("tokens", F.concat(tokens, scope) if use_scope else tokens)
 
 
 def industry_model() -> Pipeline:
@@ -117,8 +122,12 @@ def industry_model() -> Pipeline:
     ])
 
 
-def infer_missing_industry(current: DataFrame) -> DataFrame:
-    """Predict a company's top-level industry from its products and business scope.
+def infer_missing_industry(current: DataFrame, use_scope: bool = False) -> DataFrame:
+    """Predict a company's top-level industry from its product list.
+
+    Business-scope items are mostly the same boilerplate activities across
+    industries and lowered held-out accuracy, so they are used only with
+    ``use_scope``.
 
     Labelled rows have a two-level ``hymc`` (a ``-`` and not ``--``); the
     label is the part before the first ``-``. Held-out labelled rows are
@@ -131,12 +140,12 @@ def infer_missing_industry(current: DataFrame) -> DataFrame:
         "label", F.substring_index(hymc, "-", 1)).withColumn("_test", held_out(F.col("gpdm")))
     train = labelled.filter(~F.col("_test"))
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(train)
-    model = industry_model().fit(_industry_tokens(indexer.transform(train)))
+    model = industry_model().fit(_industry_tokens(indexer.transform(train), use_scope))
     labels = indexer.labelsArray[0]
     test = labelled.filter(F.col("_test")).select(
         "gpdm", "zycp", "jyfw", F.lit("test").alias("split"), F.col("label").alias("truth"))
     apply = rows.filter(hymc.isNull() | (hymc == "--")).select(
         "gpdm", "zycp", "jyfw", F.lit("apply").alias("split"), F.lit(None).cast("string").alias("truth"))
-    scored = model.transform(_industry_tokens(test.unionByName(apply)))
+    scored = model.transform(_industry_tokens(test.unionByName(apply), use_scope))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
     return named.select("gpdm", "split", "truth", "predicted")
