@@ -73,6 +73,24 @@ def stage_disclosures(sheet: DataFrame, store: RunStore, run_id: str | None = No
     return _summary(store.commit(run_id, _counted(store, paths, run_id)), STAGING_TABLES)
 
 
+def stage_workbooks(spark: SparkSession, folder: str, store: RunStore,
+                    headers: Mapping[str, str] | None = None, skip_footer: int = 3,
+                    run_id: str | None = None) -> DataFrame:
+    """Stage a folder of workbook exports: decode them, then ``stage_disclosures``.
+
+    ``headers`` maps workbook header text to sheet column names. Export and
+    arrival times are the workbook files' modification times.
+    """
+    from pyspark.sql import types as T
+
+    from filingweave.sources.workbooks import read_workbooks
+    timed = ("source_file", "exported_at", "received_at")
+    cells = T.StructType([f for f in schemas.SHEET_SCHEMA.fields if f.name not in timed])
+    sheet = read_workbooks(spark, folder, cells, headers, skip_footer,
+                           file_time_columns=("exported_at", "received_at"))
+    return stage_disclosures(sheet, store, run_id)
+
+
 def staged_tables(store: RunStore, run_id: str) -> dict[str, DataFrame]:
     """The seven staging tables of a committed staging run, typed as declared."""
     return {

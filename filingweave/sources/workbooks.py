@@ -12,11 +12,12 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -94,20 +95,26 @@ def _typed(value, dtype: T.DataType):
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
                    headers: Mapping[str, str] | None = None, skip_footer: int = 3,
-                   source_column: str = "source_file") -> DataFrame:
+                   source_column: str = "source_file",
+                   file_time_columns: Sequence[str] = ()) -> DataFrame:
     """Read every ``.xlsx`` under ``path`` into ``schema`` plus the workbook's path.
 
     ``headers`` maps header text to a schema column (default: the header is
     the column name); a schema column whose header is missing is an error.
-    The last ``skip_footer`` rows of each workbook are dropped.
+    The last ``skip_footer`` rows of each workbook are dropped. Each column
+    named in ``file_time_columns`` (for instance ``exported_at`` and
+    ``received_at`` of the disclosure sheet) gets the workbook file's
+    modification time, so the result can go straight to staging.
     """
     mapping = dict(headers) if headers else {f.name: f.name for f in schema.fields}
-    out_schema = T.StructType(list(schema.fields) + [T.StructField(source_column, T.StringType())])
+    out_schema = T.StructType(list(schema.fields) + [T.StructField(source_column, T.StringType())]
+                              + [T.StructField("_file_time", T.TimestampType())])
     fields = [(f.name, f.dataType) for f in schema.fields]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for file_path, content in zip(batch["path"], batch["content"]):
+            for file_path, content, mtime in zip(batch["path"], batch["content"],
+                                                 batch["modificationTime"]):
                 rows = decode_workbook(bytes(content))
                 if not rows:
                     continue
@@ -123,9 +130,12 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
                 records = []
                 for r in body:
                     records.append([_typed(r[position[name]] if position[name] < len(r) else None, dtype)
-                                    for name, dtype in fields] + [file_path])
+                                    for name, dtype in fields] + [file_path, mtime])
                 yield pd.DataFrame(records, columns=[f.name for f in out_schema.fields])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(decode, out_schema)
+             .option("recursiveFileLookup", "true").load(path)
+             .select("path", "content", "modificationTime"))
+    decoded = files.mapInPandas(decode, out_schema)
+    times = [F.col("_file_time").cast("timestamp_ntz").alias(c) for c in file_time_columns]
+    return decoded.select(*[f.name for f in schema.fields], source_column, *times)

@@ -65,6 +65,11 @@ def test_workbooks_drop_footers_and_rename(spark, tmp_path):
     got = sorted((r[0], r[1], r[2], r[3].rsplit("/", 1)[-1]) for r in rows(df))
     assert got == [("000001.SZ", "甲公司", 19910403.0, "a.xlsx"), ("000002.SZ", None, None, "a.xlsx"),
                    ("600000.SH", "乙公司", 20000101.0, "b.xlsx")]
+    timed = read_workbooks(spark, str(folder), schema,
+                           headers={"证券代码": "gpdm", "公司名称": "gsmc", "成立日期": "clrq"},
+                           skip_footer=1, file_time_columns=("exported_at", "received_at"))
+    assert timed.columns == ["gpdm", "gsmc", "clrq", "source_file", "exported_at", "received_at"]
+    assert timed.filter("exported_at IS NULL OR received_at IS NULL").count() == 0
 
 
 def test_tsv_round_trip_is_lossless(spark, tmp_path):
