@@ -1,12 +1,17 @@
 """Reference SQL (DuckDB dialect) for the jobs over the stored graph.
 
 Each constant states, over the raw ``graph_nodes`` and ``graph_edges``
-tables, what one job of ``filingweave.plans.stored`` returns with its
-default parameters. The tests run both and compare the results as multisets.
+tables (and, for the jobs that add a newly built graph, ``disclosure_sheet``),
+what one job of ``filingweave.plans.stored`` returns with its default
+parameters. The tests run both and compare the results as multisets.
 """
 
 from __future__ import annotations
 
+from filingweave.plans import sql_checks
+from filingweave.plans.sql_checks import (
+    COMPANY_NODES_SQL, INDUSTRY_NODES_SQL, PERSON_NODES_SQL, PRODUCT_NODES_SQL,
+)
 from filingweave.plans.stored import HUB
 
 _NODE_PROPS = ("name, isipo, code, exchange, type, opendate, scope, regcapamount, regcapcurrency, "
@@ -149,3 +154,90 @@ STORED_QUERY_SQL = {
     "merge_nodes": MERGE_NODES_SQL,
     "merge_edges": MERGE_EDGES_SQL,
 }
+
+
+# Jobs that combine the stored graph with the graph built from the sheet.
+
+def _built_sightings() -> str:
+    nulls = ", ".join(f"NULL AS {p}" for p in ("isipo", "code", "exchange", "type"))
+    rest = ("CAST(NULL AS DATE) AS opendate, NULL AS scope, CAST(NULL AS DOUBLE) AS regcapamount, "
+            "NULL AS regcapcurrency, NULL AS enterprisestatus, NULL AS province, NULL AS city, "
+            "NULL AS regaddress, NULL AS oaaddress")
+    batch = "CAST(5 AS BIGINT) AS load_batch, TIMESTAMP '2021-01-01 00:00:00' AS loaded_at"
+    return f"""
+SELECT uid, 'company' AS label, {_NODE_PROPS.replace(", upper_name, upper_code", "")},
+  NULL AS upper_name, NULL AS upper_code, {batch} FROM ({COMPANY_NODES_SQL})
+UNION ALL
+SELECT uid, 'person', name, {nulls}, {rest}, NULL, NULL, {batch} FROM ({PERSON_NODES_SQL})
+UNION ALL
+SELECT uid, 'product', name, {nulls}, {rest}, NULL, NULL, {batch} FROM ({PRODUCT_NODES_SQL})
+UNION ALL
+SELECT uid, 'industry', name, NULL, code, NULL, NULL, {rest}, upper_name, upper_code, {batch}
+FROM ({INDUSTRY_NODES_SQL})
+"""
+
+
+def _built_links() -> str:
+    parts = []
+    for relation in ("person_shareholderof_company", "person_supplierof_company",
+                     "person_customerof_company", "person_legalof_company",
+                     "company_shareholderof_company", "company_supplierof_company",
+                     "company_customerof_company", "company_hasproductof_product",
+                     "company_hasindustryof_industry"):
+        sql = getattr(sql_checks, relation.upper() + "_SQL")
+        parts.append(f"SELECT '{relation}' AS relation, startnode, endnode, reportdate FROM ({sql})")
+    for relation in ("person_chairmanof_company", "person_executiveof_company",
+                     "person_managerof_company"):
+        sql = getattr(sql_checks, relation.upper() + "_SQL")
+        parts.append(f"SELECT '{relation}' AS relation, startnode, endnode, "
+                     f"CAST(NULL AS VARCHAR) AS reportdate FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _merged(sightings: str) -> str:
+    return f"""
+SELECT label, uid,
+  {", ".join(f"arg_max({p}, {{'t': loaded_at, 'b': load_batch}}) FILTER (WHERE {p} IS NOT NULL) AS {p}"
+             for p in _NODE_PROPS.split(", "))},
+  max(loaded_at) AS last_seen
+FROM ({sightings}) GROUP BY label, uid
+"""
+
+
+ADD_NODES_SQL = f"""
+SELECT * FROM graph_nodes
+UNION ALL
+SELECT * FROM ({_built_sightings()}) WHERE label = 'company'
+"""
+
+MERGE_GRAPH_UPDATE_SQL = _merged(f"SELECT * FROM graph_nodes UNION ALL {_built_sightings()}")
+
+CHANGE_COUNTS_SQL = f"""
+WITH before AS ({_merged("SELECT * FROM graph_nodes")}),
+after AS ({MERGE_GRAPH_UPDATE_SQL}),
+nodes AS (
+  SELECT count(*) FILTER (WHERE b.uid IS NULL) AS nodes_created,
+         count(*) FILTER (WHERE a.uid IS NULL) AS nodes_deleted,
+         sum(CASE WHEN a.uid IS NOT NULL AND b.uid IS NOT NULL THEN
+           {" + ".join(f"CAST(a.{p} IS DISTINCT FROM b.{p} AS INTEGER)" for p in _NODE_PROPS.split(", "))}
+           ELSE 0 END) AS properties_set
+  FROM before b FULL OUTER JOIN after a ON a.label = b.label AND a.uid = b.uid
+),
+old_links AS (SELECT DISTINCT relation, startnode, endnode, reportdate FROM graph_edges),
+new_links AS (SELECT DISTINCT * FROM ({_built_links()})),
+links AS (
+  SELECT count(*) AS relationships_created FROM new_links n
+  WHERE NOT EXISTS (SELECT 1 FROM old_links o WHERE o.relation = n.relation
+    AND o.startnode = n.startnode AND o.endnode = n.endnode
+    AND o.reportdate IS NOT DISTINCT FROM n.reportdate)
+)
+SELECT nodes_created, nodes_deleted, CAST(coalesce(properties_set, 0) AS BIGINT) AS properties_set,
+  relationships_created, CAST(0 AS BIGINT) AS relationships_deleted
+FROM nodes, links
+"""
+
+STORED_QUERY_SQL.update({
+    "add_nodes": ADD_NODES_SQL,
+    "merge_graph_update": MERGE_GRAPH_UPDATE_SQL,
+    "change_counts": CHANGE_COUNTS_SQL,
+})
