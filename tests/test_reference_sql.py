@@ -10,6 +10,7 @@ import pytest
 
 from filingweave import tasks
 from filingweave.plans.analytics_sql import ANALYTICS_QUERY_SQL
+from filingweave.plans.jobs_sql import JOB_QUERY_SQL
 from filingweave.plans.sql_checks import QUERY_SQL as BUILD_SQL
 from filingweave.plans.stored_sql import STORED_QUERY_SQL
 from support import assert_same, duck, rows
@@ -23,3 +24,10 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     got = rows(getattr(tasks, name)(spark, data_dir))
     assert_same(got, duck(data_dir, QUERY_SQL[name]), f"{name} on {folder}")
+
+
+@pytest.mark.parametrize("name", sorted(JOB_QUERY_SQL))
+def test_job_summary_matches_reference_sql(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    got = rows(getattr(tasks, name)(spark, data_dir))
+    assert_same(got, duck(data_dir, JOB_QUERY_SQL[name]), name)
