@@ -94,3 +94,16 @@ LEFT JOIN ranked t ON t.gpdm = n.gpdm AND t.role = n.role AND t.mc = n.mc AND t.
 """
 
 ANALYTICS_QUERY_SQL["supplier_churn"] = SUPPLIER_CHURN_SQL
+
+SIMILAR_SUPPLY_BASES_SQL = f"""
+WITH e AS ({COMPANY_SUPPLIEROF_COMPANY_SQL}),
+m AS (SELECT DISTINCT endnode AS c, startnode AS s FROM e),
+sizes AS (SELECT c, count(*) AS n FROM m GROUP BY c HAVING count(*) >= 3),
+k AS (SELECT m.c, m.s, sizes.n FROM m JOIN sizes USING (c)),
+shared AS (
+  SELECT x.c AS a, y.c AS b, count(*) AS inter, any_value(x.n) AS na, any_value(y.n) AS nb
+  FROM k x JOIN k y ON x.s = y.s AND x.c < y.c GROUP BY x.c, y.c)
+SELECT a, b, inter / (na + nb - inter) AS jaccard FROM shared WHERE inter / (na + nb - inter) >= 0.5
+"""
+
+ANALYTICS_QUERY_SQL["similar_supply_bases"] = SIMILAR_SUPPLY_BASES_SQL
