@@ -35,12 +35,12 @@ WITH nodes AS (
 """
 
 
-def _stored(body: str, hub: str = HUB) -> str:
+def with_stored_graph(body: str, hub: str = HUB) -> str:
     return _STORED.replace("{hub}", hub.replace("'", "''")) + body
 
 
 def _members(node_filter: str, edge_filter: str) -> str:
-    return _stored(f"""
+    return with_stored_graph(f"""
 SELECT label AS name, 'node' AS kind, count(*) AS count FROM nodes WHERE {node_filter} GROUP BY label
 UNION ALL
 SELECT relation, 'edge', count(*) FROM edges WHERE {edge_filter} GROUP BY relation
@@ -67,7 +67,7 @@ DELETE_NODES_DETACH_SQL = _members(
 
 DELETE_EDGES_BY_TYPE_SQL = _members("TRUE", "relation <> 'company_hasproductof_product'")
 
-DELETE_NODES_GUARDED_SQL = _stored("""
+DELETE_NODES_GUARDED_SQL = with_stored_graph("""
 , counts AS (
   SELECT count(*) AS nodes,
     count(*) FILTER (WHERE EXISTS (
@@ -79,12 +79,12 @@ SELECT 'industry' AS label, nodes, attached, CASE WHEN attached = 0 THEN nodes E
 FROM counts
 """)
 
-SCAN_NODES_SQL = _stored("""
+SCAN_NODES_SQL = with_stored_graph("""
 SELECT uid, name AS company_name, code AS stock_code FROM nodes WHERE label = 'company'
 ORDER BY uid LIMIT 100
 """)
 
-TRIPLETS_SQL = _stored("""
+TRIPLETS_SQL = with_stored_graph("""
 SELECT e.uid, s.uid AS src_uid, s.name AS src_name, s.isipo AS src_isipo, 'shareholderof' AS type,
   t.uid AS dst_uid, t.name AS dst_name, t.code AS dst_code, e."order", e.ratio
 FROM edges e
@@ -93,14 +93,14 @@ JOIN nodes t ON t.label = 'company' AND t.uid = e.endnode
 WHERE e.relation = 'company_shareholderof_company'
 """)
 
-NEIGHBORS_SQL = _stored("""
+NEIGHBORS_SQL = with_stored_graph("""
 SELECT n.uid, n.name, count(*) AS edges
 FROM edges e JOIN nodes n ON n.label = 'company' AND n.uid = e.endnode
 WHERE e.relation = 'company_customerof_company' AND e.startnode IN (SELECT uid FROM hub)
 GROUP BY n.uid, n.name
 """)
 
-PATHS_SQL = _stored("""
+PATHS_SQL = with_stored_graph("""
 SELECT e1.startnode AS start, e2.startnode AS finish,
   [e1.startnode, e1.endnode, e2.startnode] AS nodes, [e1.uid, e2.uid] AS edges, 2 AS length
 FROM edges e1 JOIN edges e2 ON e2.endnode = e1.endnode
@@ -108,7 +108,7 @@ WHERE e1.relation = 'company_customerof_company' AND e1.startnode IN (SELECT uid
   AND e2.relation = 'company_supplierof_company' AND e2.uid <> e1.uid
 """)
 
-SUBGRAPH_SQL = _stored("""
+SUBGRAPH_SQL = with_stored_graph("""
 , x AS (SELECT uid FROM nodes WHERE label = 'company' AND name = '中原重型装备集团有限公司'),
 touching AS (
   SELECT * FROM edges
