@@ -107,3 +107,12 @@ SELECT a, b, inter / (na + nb - inter) AS jaccard FROM shared WHERE inter / (na
 """
 
 ANALYTICS_QUERY_SQL["similar_supply_bases"] = SIMILAR_SUPPLY_BASES_SQL
+
+HEAVY_COUNTERPARTIES_SQL = f"""
+WITH c AS ({CLEAN_COUNTERPARTIES_SQL}),
+f AS (SELECT role, mc, count(*) AS f FROM c GROUP BY role, mc),
+n AS (SELECT role, count(*) AS n FROM c GROUP BY role)
+SELECT role, mc, f / n AS share FROM f JOIN n USING (role) WHERE f / n >= 0.01
+"""
+
+ANALYTICS_QUERY_SQL["approx_heavy_counterparties"] = HEAVY_COUNTERPARTIES_SQL
