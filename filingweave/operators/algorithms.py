@@ -124,6 +124,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
     join and aggregation as the shares it sends. Each iteration is
     checkpointed, then one small aggregation measures the change and the
     rank held by nodes without out-links (spread by the next iteration).
+
+    The links are deliberately not kept partitioned by source between
+    iterations: that would save their shuffle, but a hub source (a customer
+    group behind a tenth or more of all links) would then sit in one task
+    every iteration. Shuffling them lets adaptive execution split the hub's
+    partition; the ranks they meet hold one row per node.
     """
     links = edges.select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
