@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from filingweave.functions.identity import counterparty_is_company, kind, shareholder_is_company
