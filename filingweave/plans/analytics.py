@@ -7,7 +7,7 @@ partition before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingweave.plans.build import GraphTables
@@ -137,3 +137,27 @@ def counterparty_churn(cleaned: DataFrame) -> DataFrame:
         "gpdm", "role", F.col("from_year").cast("int").alias("from_year"),
         (F.col("from_year") + 1).cast("int").alias("to_year"), "mc", change.alias("change"),
         "from_order", "to_order")
+
+
+def shareholder_concentration(shareholders: DataFrame) -> DataFrame:
+    """How concentrated each listed company's ownership is among its disclosed top holders.
+
+    Per ``gpdm`` with at least one named holder: ``holders`` (named list
+    entries), ``with_percent`` (those with a percent), ``top1``, ``top3`` and
+    ``top10`` (sums of the largest one, three and ten percents) and ``hhi``,
+    the Herfindahl index of the disclosed percents as fractions (sum of
+    squares, 0 to 1). Percent sums are null when no percent is disclosed.
+    The ranking window is per company and holds at most its listed holders.
+    """
+    named = shareholders.filter(F.col("name").isNotNull() & (F.col("name") != ""))
+    w = Window.partitionBy("gpdm").orderBy(F.col("gdcgbl").desc_nulls_last(), F.col("order").asc())
+    ranked = named.withColumn("_rank", F.row_number().over(w))
+    pct = F.col("gdcgbl")
+    return ranked.groupBy("gpdm").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.count(pct).alias("with_percent"),
+        F.max(pct).alias("top1"),
+        F.sum(F.when(F.col("_rank") <= 3, pct)).alias("top3"),
+        F.sum(F.when(F.col("_rank") <= 10, pct)).alias("top10"),
+        F.sum((pct / 100.0) * (pct / 100.0)).alias("hhi"),
+    )

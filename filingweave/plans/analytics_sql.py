@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from filingweave.plans.sql_checks import (
     CLEAN_COUNTERPARTIES_SQL, COMPANY_CUSTOMEROF_COMPANY_SQL, COMPANY_NODES_SQL, COMPANY_SHAREHOLDEROF_COMPANY_SQL,
-    COMPANY_SUPPLIEROF_COMPANY_SQL, CUSTOMER_INFO_SQL, KEYDIRECTOR_INFO_SQL, SUPPLIER_INFO_SQL,
+    COMPANY_SUPPLIEROF_COMPANY_SQL, CUSTOMER_INFO_SQL, KEYDIRECTOR_INFO_SQL, SHAREHOLDER_INFO_SQL,
+    SUPPLIER_INFO_SQL,
 )
 
 _TRADE = f"""
@@ -116,3 +117,14 @@ SELECT role, mc, f / n AS share FROM f JOIN n USING (role) WHERE f / n >= 0.01
 """
 
 ANALYTICS_QUERY_SQL["approx_heavy_counterparties"] = HEAVY_COUNTERPARTIES_SQL
+
+SHAREHOLDER_CONCENTRATION_SQL = f"""
+WITH s AS (SELECT * FROM ({SHAREHOLDER_INFO_SQL}) WHERE name IS NOT NULL AND name <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY gpdm ORDER BY gdcgbl DESC NULLS LAST, "order") AS rk FROM s)
+SELECT gpdm, count(*) AS holders, count(gdcgbl) AS with_percent, max(gdcgbl) AS top1,
+  sum(gdcgbl) FILTER (WHERE rk <= 3) AS top3, sum(gdcgbl) FILTER (WHERE rk <= 10) AS top10,
+  sum((gdcgbl / 100.0) * (gdcgbl / 100.0)) AS hhi
+FROM r GROUP BY gpdm
+"""
+
+ANALYTICS_QUERY_SQL["shareholder_concentration"] = SHAREHOLDER_CONCENTRATION_SQL

@@ -472,3 +472,8 @@ def supplier_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_trade_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each company's disclosed trade inside its own shareholding group."""
     return network.group_trade_exposure(_stored(spark, data_dir))
+
+
+def shareholder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-1, top-3 and top-10 holdings and the Herfindahl index per listed company."""
+    return analytics.shareholder_concentration(_staged(spark, data_dir, "shareholder_info"))
