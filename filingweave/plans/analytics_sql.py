@@ -128,3 +128,13 @@ FROM r GROUP BY gpdm
 """
 
 ANALYTICS_QUERY_SQL["shareholder_concentration"] = SHAREHOLDER_CONCENTRATION_SQL
+
+HOLDER_OVERLAP_SQL = f"""
+WITH e AS ({COMPANY_SHAREHOLDEROF_COMPANY_SQL}),
+m AS (SELECT DISTINCT endnode AS c, startnode AS s FROM e WHERE ratio >= 5)
+SELECT x.c AS a, y.c AS b, count(*) AS shared
+FROM m x JOIN m y ON x.s = y.s AND x.c < y.c
+GROUP BY x.c, y.c HAVING count(*) >= 2
+"""
+
+ANALYTICS_QUERY_SQL["holder_overlap"] = HOLDER_OVERLAP_SQL

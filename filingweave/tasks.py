@@ -477,3 +477,8 @@ def group_trade_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def shareholder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1, top-3 and top-10 holdings and the Herfindahl index per listed company."""
     return analytics.shareholder_concentration(_staged(spark, data_dir, "shareholder_info"))
+
+
+def holder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listed companies sharing two or more company holders of 5% or more."""
+    return statistics.shared_holder_pairs(_graph(spark, data_dir).edges["company_shareholderof_company"])

@@ -94,3 +94,19 @@ def test_similarity_join_with_a_hub_supplier(spark):
     expected = _all_pairs({c: s for c, s in sets.items() if len(s) >= 3}, 0.5)
     assert got == pytest.approx(expected)
     assert ("c1", "c2") in got and ("c4", "c5") in got
+
+
+def test_shared_holders_with_a_custodian_in_every_company(spark):
+    from filingweave.plans.statistics import shared_holder_pairs
+    # Invented holders: a custodian in every company, plus a few shared others.
+    holdings = {"c1": {"cust", "x", "y"}, "c2": {"cust", "x", "y"}, "c3": {"cust", "x"},
+                "c4": {"cust", "z"}, "c5": {"cust"}, "c6": {"x", "y", "z"}}
+    data = [(h, c, 10.0) for c, hs in holdings.items() for h in hs] + [("y", "c3", 1.0)]
+    edges = spark.createDataFrame(data, "startnode string, endnode string, ratio double")
+    got = {(r[0], r[1]): r[2] for r in rows(shared_holder_pairs(edges))}
+    expected = {}
+    for a, b in combinations(sorted(holdings), 2):
+        shared = len(holdings[a] & holdings[b])
+        if shared >= 2:
+            expected[(a, b)] = shared
+    assert got == expected
