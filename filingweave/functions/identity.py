@@ -1,4 +1,4 @@
-"""Entity kinds and identifiers (K1-K7) as built-in column expressions."""
+"""Entity kinds and identifiers as built-in column expressions."""
 
 from __future__ import annotations
 
@@ -12,12 +12,16 @@ PERSON = "person"
 
 
 def counterparty_is_company(name: Column, rules: KindRules = KindRules()) -> Column:
-    """K1: a counterparty is a company when its name exceeds the byte limit."""
+    """A counterparty is a company when its name exceeds the byte limit."""
     return F.octet_length(name) > F.lit(rules.max_person_bytes)
 
 
 def shareholder_is_company(name: Column, rules: KindRules = KindRules()) -> Column:
-    """K2: K1, or a company-like ending, word or exact name. Case-sensitive."""
+    """A shareholder is a company under the byte rule, or by a company-like name.
+
+    Company-like means a listed ending, a listed word inside the name, or a
+    listed exact name. All tests are case-sensitive.
+    """
     cond = counterparty_is_company(name, rules)
     for suffix in rules.company_suffixes:
         cond = cond | name.endswith(suffix)
@@ -31,12 +35,12 @@ def kind(is_company: Column) -> Column:
 
 
 def entity_id(name: Column) -> Column:
-    """K3: companies, products and industries are identified by md5 of the name."""
+    """Companies, products and industries are identified by md5 of the name."""
     return F.md5(name)
 
 
 def scoped_id(scope: Column, name: Column) -> Column:
-    """K4: people are identified within a listed company: md5(gpdm || name).
+    """People are identified within a listed company: md5(gpdm || name).
 
     ``concat`` is null when either side is null, so a missing name gives no id.
     """
@@ -44,13 +48,13 @@ def scoped_id(scope: Column, name: Column) -> Column:
 
 
 def edge_id(relation: str, *keys: Column) -> Column:
-    """K5: a stable 32-hex-digit edge id from the relation and its dedupe key."""
+    """A stable 32-hex-digit edge id from the relation and its dedupe key."""
     parts = [F.coalesce(k.cast("string"), F.lit("\u0002")) for k in keys]
     return F.md5(F.concat_ws("\u0001", F.lit(relation), *parts))
 
 
 def exchange_of(code: Column) -> Column:
-    """K6: exchange name from the stock-code suffix; null for other suffixes."""
+    """Exchange name from the stock-code suffix; null for other suffixes."""
     out = None
     for suffix, exchange in EXCHANGES:
         out = (F.when if out is None else out.when)(code.endswith(suffix), F.lit(exchange))
@@ -58,7 +62,7 @@ def exchange_of(code: Column) -> Column:
 
 
 def decode(c: Column, mapping: tuple[tuple[str, str], ...]) -> Column:
-    """K7: map codes to labels; null when the code is unknown."""
+    """Map codes to labels; null when the code is unknown."""
     out = None
     for key, value in mapping:
         out = (F.when if out is None else out.when)(c == F.lit(key), F.lit(value))

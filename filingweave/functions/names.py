@@ -1,4 +1,4 @@
-"""Counterparty name cleaning (steps C1-C9) as built-in column expressions.
+"""Counterparty name cleaning as built-in column expressions.
 
 Every step is a plain ``Column`` transform, so the whole cleaning runs inside
 whole-stage codegen with no Python on the executors and no shuffle. The steps
@@ -16,53 +16,53 @@ from filingweave.rules import NameRules
 
 
 def is_missing(c: Column) -> Column:
-    """C1: null or the literal text ``null``."""
+    """Null or the literal text ``null``."""
     return c.isNull() | (c == F.lit("null"))
 
 
 def has_letters(c: Column, rules: NameRules) -> Column:
-    """C2: contains an ASCII letter or a CJK ideograph."""
+    """Contains an ASCII letter or a CJK ideograph."""
     return c.rlike(rules.letters)
 
 
 def is_masked_name(c: Column, rules: NameRules) -> Column:
-    """C3: an anonymised name such as ``A公司``."""
+    """An anonymised name such as ``A公司``."""
     return c.rlike(rules.masked)
 
 
 def is_rank_placeholder(c: Column, rules: NameRules) -> Column:
-    """C4: starts with an "n-th largest" or "top n" placeholder."""
+    """Starts with an "n-th largest" or "top n" placeholder."""
     return c.rlike(rules.rank_placeholder)
 
 
 def truncate_at(c: Column, markers: tuple[str, ...]) -> Column:
-    """C5: cut the text at the first occurrence of each marker, in turn."""
+    """Cut the text at the first occurrence of each marker, in turn."""
     for marker in markers:
         c = F.substring_index(c, marker, 1)
     return c
 
 
 def after_label(c: Column, separators: tuple[str, ...]) -> Column:
-    """C6: when a separator occurs, keep the text between its first and second occurrence."""
+    """When a separator occurs, keep the text between its first and second occurrence."""
     for sep in separators:
         c = F.when(c.contains(sep), F.split_part(c, F.lit(sep), F.lit(2))).otherwise(c)
     return c
 
 
 def remove_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
-    """C7: delete each boilerplate word everywhere, one word after another."""
+    """Delete each boilerplate word everywhere, one word after another."""
     for token in tokens:
         c = F.replace(c, F.lit(token), F.lit(""))
     return c
 
 
 def split_pattern(rules: NameRules) -> str:
-    """C8: one regex alternation of all splitters, in their order of precedence."""
+    """One regex alternation of all splitters, in their order of precedence."""
     return "|".join(re.escape(s) for s in rules.splitters)
 
 
 def clean_names(df: DataFrame, col: str, rules: NameRules) -> DataFrame:
-    """Apply C1-C9 to ``col`` and emit one row per surviving entity name.
+    """Apply the cleaning steps to ``col`` and emit one row per surviving entity name.
 
     The other columns of a row are carried to every name split from it. Each
     stage gets its own projection so the expression tree stays small.

@@ -1,4 +1,4 @@
-"""Set operations and deduplication (K8-K10).
+"""Set operations and deduplication.
 
 ``dedupe`` keeps one row per key with a total order, so results never depend
 on partitioning. It is a ``row_number() == 1`` window: Spark plans a partial
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def union_sources(*dfs: DataFrame) -> DataFrame:
-    """K8: bag union by column name; absent columns become null."""
+    """Bag union by column name; absent columns become null."""
     out = dfs[0]
     for df in dfs[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
@@ -23,13 +23,13 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
 
 
 def dedupe(df: DataFrame, keys: Sequence[str | Column], prefer: Sequence[Column]) -> DataFrame:
-    """K9: one row per key, the first by ``prefer`` (which should be a total order)."""
+    """One row per key, the first by ``prefer`` (which should be a total order)."""
     w = Window.partitionBy(*keys).orderBy(*prefer)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def attach_company(df: DataFrame, basic: DataFrame, cols: Sequence[str] = ("gsmc",)) -> DataFrame:
-    """K10: inner equi-join on ``gpdm`` with listed companies that have a legal name.
+    """Inner equi-join on ``gpdm`` with listed companies that have a legal name.
 
     The join strategy is left to the planner: with AQE the runtime size of
     the company side decides between broadcast and a sort-merge join.

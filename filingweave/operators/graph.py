@@ -1,4 +1,4 @@
-"""A property graph held as two DataFrames, and the operators on it (G1-G14).
+"""A property graph held as two DataFrames, and the operators on it.
 
 Nodes are one table keyed by ``(label, uid)``; edges are one table keyed by
 ``uid`` with a ``relation`` named ``<from>_<type>_<to>``, whose first and last
@@ -123,15 +123,15 @@ class PropertyGraph:
         return e.withColumn("status", status).drop(
             "_sl", "_su", "_el", "_eu", "_has_start", "_has_end", "_start_label", "_end_label")
 
-    # Loading (G1, G2) ----------------------------------------------------------
+    # Loading ----------------------------------------------------------
 
     def add_nodes(self, label: str, df: DataFrame) -> "PropertyGraph":
-        """G1: append a label's rows as nodes, without deduplicating."""
+        """Append a label's rows as nodes, without deduplicating."""
         return PropertyGraph(self.nodes.unionByName(node_rows(label, df), allowMissingColumns=True),
                              self.edges)
 
     def add_edges(self, relation: str, df: DataFrame) -> tuple["PropertyGraph", DataFrame]:
-        """G2: load a relation's rows, keeping those whose endpoints exist.
+        """Load a relation's rows, keeping those whose endpoints exist.
 
         Returns the new graph and the rejected rows with their ``status``.
         """
@@ -141,10 +141,10 @@ class PropertyGraph:
         return (PropertyGraph(self.nodes, self.edges.unionByName(loaded, allowMissingColumns=True)),
                 rejected)
 
-    # Deletes (G3-G5) -----------------------------------------------------------
+    # Deletes -----------------------------------------------------------
 
     def delete_nodes(self, label: str | None = None, detach: bool = True) -> "PropertyGraph":
-        """G3/G4: remove a label's nodes (all nodes when ``label`` is None).
+        """Remove a label's nodes (all nodes when ``label`` is None).
 
         With ``detach`` the edges that touch them go too; without it the call
         fails when any of those nodes still has an edge.
@@ -174,7 +174,7 @@ class PropertyGraph:
         return nodes.select("label", "uid").join(ends.distinct(), ["label", "uid"], "left_semi")
 
     def delete_edges(self, relation: str) -> "PropertyGraph":
-        """G5: remove every edge of one relation; nodes stay."""
+        """Remove every edge of one relation; nodes stay."""
         return PropertyGraph(self.nodes, self.edges.filter(F.col("relation") != relation))
 
     # Lookup ----------------------------------------------------------------------
@@ -187,7 +187,7 @@ class PropertyGraph:
             e.select("name", F.lit("edge").alias("kind"), "count"))
 
     def scan(self, label: str, columns: dict[str, str], limit: int) -> DataFrame:
-        """G6: the ``limit`` nodes of a label with the smallest uid, projected and renamed.
+        """The ``limit`` nodes of a label with the smallest uid, projected and renamed.
 
         ``orderBy().limit()`` plans as a distributed top-k: every partition keeps
         its own best ``limit`` rows and only those reach the final merge.
@@ -197,7 +197,7 @@ class PropertyGraph:
 
     def triplets(self, relation: str, start_cols: Sequence[str], end_cols: Sequence[str],
                  edge_cols: Sequence[str]) -> DataFrame:
-        """G8: each edge with its start node's and end node's properties."""
+        """Each edge with its start node's and end node's properties."""
         e = self.edges.filter(F.col("relation") == relation)
         s = self.nodes.filter(F.col("label") == relation.split("_")[0]).select(
             F.col("uid").alias("startnode"), *[F.col(c).alias(f"src_{c}") for c in start_cols])
@@ -211,7 +211,7 @@ class PropertyGraph:
         )
 
     def neighbors(self, start: DataFrame, relation: str, direction: str = "out") -> DataFrame:
-        """G9: distinct nodes one typed hop from ``start`` (a frame of uids), with edge counts."""
+        """Distinct nodes one typed hop from ``start`` (a frame of uids), with edge counts."""
         near, far = ("startnode", "endnode") if direction == "out" else ("endnode", "startnode")
         far_label = relation.split("_")[-1 if direction == "out" else 0]
         e = self.edges.filter(F.col("relation") == relation)
@@ -221,7 +221,7 @@ class PropertyGraph:
         return reached.join(names, "uid").select("uid", "name", "edges").orderBy("name", "uid")
 
     def paths(self, start: DataFrame, steps: Sequence[tuple[str, str]]) -> DataFrame:
-        """G10: walk a fixed list of (relation, direction) steps from ``start``; no edge twice.
+        """Walk a fixed list of (relation, direction) steps from ``start``; no edge twice.
 
         One join per step between the frontier (keyed by its last node) and the
         step's edges. Paths are arrays of node and edge uids in walk order.
@@ -246,7 +246,7 @@ class PropertyGraph:
         )
 
     def subgraph(self, edges: DataFrame) -> "PropertyGraph":
-        """G12: the distinct edges of a result and the nodes at their ends."""
+        """The distinct edges of a result and the nodes at their ends."""
         e = edges.dropDuplicates(["uid"])
         ends = e.select(start_label(F.col("relation")).alias("label"),
                         F.col("startnode").alias("uid")).unionByName(
@@ -257,7 +257,7 @@ class PropertyGraph:
 
 def merge_sightings(sightings: DataFrame, properties: Sequence[str] = schemas.NODE_PROPERTIES,
                     ) -> DataFrame:
-    """G11: one row per ``(label, uid)``; each property from its latest non-null sighting.
+    """One row per ``(label, uid)``; each property from its latest non-null sighting.
 
     One aggregation with map-side combine: ``max_by`` over the load order,
     taken only where the property is set. Merging the output again is a no-op.
@@ -273,7 +273,10 @@ def merge_sightings(sightings: DataFrame, properties: Sequence[str] = schemas.NO
 
 
 def merge_links(edges: DataFrame) -> DataFrame:
-    """G11 for edges: one row per link, the first-loaded edge (then smallest uid) kept."""
+    """The edge counterpart of ``merge_sightings``: one row per link.
+
+    The first-loaded edge of a link (then the smallest uid) is kept.
+    """
     cols = [c for c in edges.columns if c not in LINK_KEY and c != "load_batch"]
     first = F.min_by(F.struct(*cols), F.struct("loaded_at", "uid")).alias("_first")
     merged = edges.groupBy(*LINK_KEY).agg(first, F.count_distinct("uid").alias("loads"))

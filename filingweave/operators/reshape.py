@@ -1,4 +1,4 @@
-"""Reshaping operators behind the staging tables (R1-R8).
+"""Reshaping operators behind the staging tables.
 
 All of them are narrow transformations: projections and generators
 (``explode``, ``posexplode``, ``inline``) that run per partition, so none of
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 
 def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """R1: keep and rename columns by exact header; a missing header is an error."""
+    """Keep and rename columns by exact header; a missing header is an error."""
     missing = [src for src in mapping if src not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
@@ -31,7 +31,7 @@ def split_literal(c: Column, sep: str, limit: int = -1) -> Column:
 def split_to_rows(
     df: DataFrame, col: str, sep: str, keep: Sequence[str], pos: str | None = None
 ) -> DataFrame:
-    """R3: one row per delimited piece of ``col``, optionally with its position.
+    """One row per delimited piece of ``col``, optionally with its position.
 
     A null cell gives no rows; pieces are not trimmed and empty ones stay.
     """
@@ -45,7 +45,7 @@ def melt_lists(
     df: DataFrame, ids: Sequence[str], cols: Sequence[str], sep: str,
     name_col: str = "variable", value_col: str = "value",
 ) -> DataFrame:
-    """R4: unpivot list-valued columns and split them, tagging each piece with its column."""
+    """Unpivot list-valued columns and split them, tagging each piece with its column."""
     tagged = F.array(*[
         F.struct(F.lit(c).alias(name_col), split_literal(F.col(c), sep).alias("_pieces"))
         for c in cols
@@ -58,7 +58,7 @@ def zip_list_with_columns(
     df: DataFrame, ids: Sequence[str], col: str, sep: str,
     families: Mapping[str, Sequence[str]], pos: str = "pos",
 ) -> DataFrame:
-    """R5: pair the i-th list item with the i-th column of each numbered family.
+    """Pair the i-th list item with the i-th column of each numbered family.
 
     Alignment is by position: a null in a family column is null for that item
     only and never shifts later items; items beyond the family are null.
@@ -77,7 +77,7 @@ def zip_list_with_columns(
 def unpivot_families(
     df: DataFrame, ids: Sequence[str], slots: Sequence[tuple[dict, dict]], anchor: str,
 ) -> DataFrame:
-    """R6: emit a row per slot of column families, keeping slots whose anchor is not null.
+    """Emit a row per slot of column families, keeping slots whose anchor is not null.
 
     ``slots`` lists, per slot, its constant fields (such as year and rank) and
     the columns its measures come from. One ``inline`` over an array of
@@ -93,13 +93,13 @@ def unpivot_families(
 
 
 def split_hierarchy(c: Column, sep: str) -> tuple[Column, Column]:
-    """R7: split at the first separator into parent and child (null child without one)."""
+    """Split at the first separator into parent and child (null child without one)."""
     parts = split_literal(c, sep, 2)
     return F.get(parts, 0), F.get(parts, 1)
 
 
 def conform(df: DataFrame, schema: T.StructType, constants: Mapping[str, object] = {}) -> DataFrame:
-    """R8: project onto a schema, filling constants and typed nulls for absent columns."""
+    """Project onto a schema, filling constants and typed nulls for absent columns."""
     cols = []
     for f in schema.fields:
         if f.name in constants:

@@ -1,4 +1,4 @@
-"""Cleaned counterparties (C10) and the person/company split of names (K1, K2)."""
+"""Cleaned counterparties and the person/company split of names."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def clean_trade(trade: DataFrame, role: str, rules: NameRules = NameRules()) ->
 def clean_counterparties(
     customers: DataFrame, suppliers: DataFrame, rules: NameRules = NameRules()
 ) -> DataFrame:
-    """C10: both raw trade tables cleaned, tagged with their role."""
+    """Both raw trade tables cleaned, tagged with their role."""
     return clean_trade(customers, "customer", rules).unionByName(
         clean_trade(suppliers, "supplier", rules)
     )

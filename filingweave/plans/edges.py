@@ -1,9 +1,10 @@
-"""Edge tables (E1-E12): one builder per relation ``<from>_<type>_<to>``.
+"""Edge tables: one builder per relation ``<from>_<type>_<to>``.
 
 Every builder follows the same shape: filter the staging rows, attach the
-disclosing company's legal name (K10), derive the endpoint ids (K3, K4),
-keep one edge per dedupe key with a total order (K9) and give it a stable id
-(K5). Edges E1-E10 point to the disclosing company; E11 and E12 point from it.
+disclosing company's legal name, derive the endpoint ids, keep one edge per
+dedupe key with a total order and give it a stable id. Person and company
+edges point to the disclosing company; product and industry edges point
+from it.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def _to_company() -> Column:
 def person_shareholderof_company(
     shareholders: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E1: person holders (K2) to the companies they hold; lowest position per pair."""
+    """Person holders to the companies they hold; lowest position per pair."""
     rows = shareholders.filter(
         F.col("name").isNotNull() & ~shareholder_is_company(F.col("name"), options.kinds)
     )
@@ -66,7 +67,7 @@ def person_shareholderof_company(
 def company_shareholderof_company(
     shareholders: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E8: company holders (K2) to the companies they hold, loops included."""
+    """Company holders to the companies they hold, loops included."""
     rows = shareholders.filter(
         F.col("name").isNotNull() & shareholder_is_company(F.col("name"), options.kinds)
     )
@@ -97,14 +98,14 @@ def _person_trade(
 def person_supplierof_company(
     cleaned: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E2: person suppliers (K1), collapsed across years: the latest year wins."""
+    """Person suppliers, collapsed across years: the latest year wins."""
     return _person_trade(cleaned, basic, "supplier", "person_supplierof_company", options)
 
 
 def person_customerof_company(
     cleaned: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E3: person customers (K1), collapsed across years: the latest year wins."""
+    """Person customers, collapsed across years: the latest year wins."""
     return _person_trade(cleaned, basic, "customer", "person_customerof_company", options)
 
 
@@ -126,14 +127,14 @@ def _company_trade(
 def company_supplierof_company(
     cleaned: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E9: company suppliers (K1), one edge per report year."""
+    """Company suppliers, one edge per report year."""
     return _company_trade(cleaned, basic, "supplier", "company_supplierof_company", options)
 
 
 def company_customerof_company(
     cleaned: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E10: company customers (K1), one edge per report year."""
+    """Company customers, one edge per report year."""
     return _company_trade(cleaned, basic, "customer", "company_customerof_company", options)
 
 
@@ -154,7 +155,7 @@ def _office(
 def person_chairmanof_company(
     keydirectors: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E4: the whole board; a chair also listed as director is titled chair.
+    """The whole board; a chair also listed as director is titled chair.
 
     Current independent directors get no edge unless
     ``include_current_independent`` is set.
@@ -168,19 +169,19 @@ def person_chairmanof_company(
 def person_executiveof_company(
     keydirectors: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E5: supervisors (the relation keeps its established name, executive)."""
+    """Supervisors (the relation keeps its established name, executive)."""
     return _office(keydirectors, basic, "person_executiveof_company", SUPERVISOR_TITLES)
 
 
 def person_managerof_company(
     keydirectors: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E6: general manager, board secretary and senior managers, in that precedence."""
+    """General manager, board secretary and senior managers, in that precedence."""
     return _office(keydirectors, basic, "person_managerof_company", MANAGER_TITLES)
 
 
 def person_legalof_company(basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """E7: legal representative to company, from the same sheet row; no join."""
+    """Legal representative to company, from the same sheet row; no join."""
     rows = basic.filter(F.col("fddbr").isNotNull() & F.col("gsmc").isNotNull()).select(
         scoped_id(F.col("gpdm"), F.col("fddbr")).alias("startnode"), _to_company(),
     )
@@ -190,7 +191,7 @@ def person_legalof_company(basic: DataFrame, options: BuildOptions = DEFAULT_OPT
 def company_hasproductof_product(
     products: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E11: listed company to each product it names; repeats give one edge."""
+    """Listed company to each product it names; repeats give one edge."""
     rows = attach_company(products.filter(F.col("zycp").isNotNull()), basic).select(
         entity_id(F.col("gsmc")).alias("startnode"), entity_id(F.col("zycp")).alias("endnode"),
     )
@@ -200,7 +201,7 @@ def company_hasproductof_product(
 def company_hasindustryof_industry(
     industries: DataFrame, basic: DataFrame, options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """E12: listed company to its child industry."""
+    """Listed company to its child industry."""
     rows = attach_company(industries.filter(F.col("hymc2").isNotNull()), basic).select(
         entity_id(F.col("gsmc")).alias("startnode"), entity_id(F.col("hymc2")).alias("endnode"),
     )

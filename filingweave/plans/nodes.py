@@ -1,6 +1,6 @@
-"""Node tables (V1-V4), one DataFrame per label, unique on ``uid``.
+"""Node tables, one DataFrame per label, unique on ``uid``.
 
-Kinds are pure functions of a name (K1, K2), so no join against a kinds
+Kinds are pure functions of a name, so no join against a kinds
 table is needed: each candidate row is classified where it stands.
 """
 
@@ -46,7 +46,7 @@ def company_nodes(
     basic: DataFrame, cleaned: DataFrame, shareholders: DataFrame,
     options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """V1: listed companies plus name-only companies met as counterparties or holders.
+    """Listed companies plus name-only companies met as counterparties or holders.
 
     Name-only candidates are reduced to distinct names first (partial
     aggregation), then an anti-join drops those that are listed.
@@ -71,7 +71,7 @@ def person_nodes(
     keydirectors: DataFrame, basic: DataFrame, cleaned: DataFrame, shareholders: DataFrame,
     options: BuildOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """V2: officers, legal representatives, person counterparties and holders.
+    """Officers, legal representatives, person counterparties and holders.
 
     A person is scoped to one listed company (``md5(gpdm || name)``). Person
     shareholders keep only their lowest ``gpdm`` per name unless
@@ -97,13 +97,13 @@ def person_nodes(
 
 
 def product_nodes(products: DataFrame) -> DataFrame:
-    """V3: one node per distinct product name (the empty name included)."""
+    """One node per distinct product name (the empty name included)."""
     names = products.filter(F.col("zycp").isNotNull()).select(F.col("zycp").alias("name")).distinct()
     return conform(names.select(entity_id(F.col("name")).alias("uid"), "name"), schemas.PRODUCT)
 
 
 def industry_nodes(industries: DataFrame) -> DataFrame:
-    """V4: one node per child industry; parents are properties, not nodes."""
+    """One node per child industry; parents are properties, not nodes."""
     rows = industries.filter(F.col("hymc2").isNotNull()).select(
         entity_id(F.col("hymc2")).alias("uid"),
         F.col("hymc2").alias("name"),

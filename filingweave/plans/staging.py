@@ -1,4 +1,4 @@
-"""Stage 1: the seven staging tables (T1-T7), each ``f(current sheet) -> DataFrame``.
+"""Stage 1: the seven staging tables, each ``f(current sheet) -> DataFrame``.
 
 Every function here is a projection plus at most one generator over the
 current sheet, so staging adds no shuffle beyond the current-sheet
@@ -18,19 +18,19 @@ from filingweave.schemas import BASIC_COLUMNS, HOLDER_SLOTS, RANKS, ROLE_COLUMNS
 
 
 def company_basic_info(sheet: DataFrame) -> DataFrame:
-    """T1: nineteen company attributes, with the founding date parsed."""
+    """Nineteen company attributes, with the founding date parsed."""
     return sheet.select(
         [parse_compact_date("clrq").alias(c) if c == "clrq" else F.col(c) for c in BASIC_COLUMNS]
     )
 
 
 def keydirector_info(sheet: DataFrame) -> DataFrame:
-    """T2: one row per company, role column and name split on the ASCII comma."""
+    """One row per company, role column and name split on the ASCII comma."""
     return melt_lists(sheet, ["gpdm"], ROLE_COLUMNS, ",", name_col="zwdm", value_col="name")
 
 
 def shareholder_info(sheet: DataFrame) -> DataFrame:
-    """T3: top-ten holders split on ``;``, paired by position with shares and percent."""
+    """Top-ten holders split on ``;``, paired by position with shares and percent."""
     families = {
         "gdcg": [f"gdcg{i}" for i in range(1, HOLDER_SLOTS + 1)],
         "gdcgbl": [f"gdcgbl{i}" for i in range(1, HOLDER_SLOTS + 1)],
@@ -52,17 +52,17 @@ def _trade_info(sheet: DataFrame, name_prefix: str, pct_prefix: str) -> DataFram
 
 
 def customer_info(sheet: DataFrame) -> DataFrame:
-    """T4: top five customers per year 2017-2019 with percent of revenue."""
+    """Top five customers per year 2017-2019 with percent of revenue."""
     return _trade_info(sheet, "kh", "khbl")
 
 
 def supplier_info(sheet: DataFrame) -> DataFrame:
-    """T5: top five suppliers per year 2017-2019 with percent of purchases."""
+    """Top five suppliers per year 2017-2019 with percent of purchases."""
     return _trade_info(sheet, "gys", "gysbl")
 
 
 def industry_info(sheet: DataFrame) -> DataFrame:
-    """T6: two-level industry name and code; ``--`` is removed from the code first."""
+    """Two-level industry name and code; ``--`` is removed from the code first."""
     hymc1, hymc2 = split_hierarchy(F.col("hymc"), "-")
     hydm1, hydm2 = split_hierarchy(F.replace(F.col("hydm"), F.lit("--"), F.lit("")), "-")
     return sheet.select(
@@ -72,7 +72,7 @@ def industry_info(sheet: DataFrame) -> DataFrame:
 
 
 def product_info(sheet: DataFrame) -> DataFrame:
-    """T7: one row per product named in the ``、``-joined product list."""
+    """One row per product named in the ``、``-joined product list."""
     return split_to_rows(sheet, "zycp", "、", keep=["gpdm"])
 
 

@@ -17,37 +17,37 @@ STOCK_CODE_PATTERN = r"^[0-9]{6}\.(SZ|SH|BJ)$"
 
 @dataclass(frozen=True)
 class NameRules:
-    """Rules that turn a raw counterparty cell into entity names (steps C2-C9)."""
+    """Rules that turn a raw counterparty cell into entity names."""
 
-    # C2: a name must contain an ASCII letter or a CJK ideograph U+4E00-U+9FA5.
+    # A name must contain an ASCII letter or a CJK ideograph U+4E00-U+9FA5.
     letters: str = "[a-zA-Z一-龥]"
-    # C3: masked names such as "A公司": one letter, then only CJK, spaces or pipes.
+    # Masked names such as "A公司": one letter, then only CJK, spaces or pipes.
     masked: str = "\\A[a-zA-Z][ |一-龥]+\\z"
-    # C4: rank placeholders at the start ("n-th largest", "top n", "n-th place").
+    # Rank placeholders at the start ("n-th largest", "top n", "n-th place").
     rank_placeholder: str = (
         "\\A(第[一二三四五六七八九十][大名]|前[一二三四五六七八九十]名)"
     )
-    # C5: annotation markers; the text from the first one onwards is cut off,
+    # Annotation markers; the text from the first one onwards is cut off,
     # applied one marker after another in this order.
     cut_markers: tuple[str, ...] = (
         "（原", "（含", "（同", "（购", "（不", "（总", "（关联", "（注", "注", "（合并", "（包",
     )
-    # C6: label separators; if present, the second field is kept (ASCII, then full-width).
+    # Label separators; if present, the second field is kept (ASCII, then full-width).
     label_separators: tuple[str, ...] = (":", "：")
-    # C7: boilerplate words deleted one after another, in this order.
+    # Boilerplate words deleted one after another, in this order.
     boilerplate: tuple[str, ...] = (
         "供应商一", "供应商", "供货商", "医药商", "实际控制人", "同一实际控制人", "军工", "军品",
         "排名第", "客户", "单位", "收入", "销售商", "经销商", "自然人", "同一控制", "所属", "下属",
         "名称", "合计",
     )
-    # C8: "and its affiliates" phrases and delimiters that split joint names,
+    # "and its affiliates" phrases and delimiters that split joint names,
     # tried in this order at each position.
     splitters: tuple[str, ...] = (
         "及其分子公司", "及其关联方", "及其子公司", "及其关联公司", "及其附属公司", "及子公司",
         "子公司", "及单位", "及其企业", "及其实际控制的公司", "及同一控制", "及控股公司",
         "及关联方", "及企业", "及其研究所", "及其主要关联企业", "与", ";", "、", "/",
     )
-    # C9: junk names removed by exact, case-sensitive match.
+    # Junk names removed by exact, case-sensitive match.
     stoplist: tuple[str, ...] = (
         "-1", "-2", "-3", "-4", "-5", "-6", "-7", "-8",
         "A", "B", "C", "D", "E", "-A", "-B", "-C", "-D", "-E",
@@ -56,17 +56,17 @@ class NameRules:
         "B1", "B2", "B3", "b4", "B5", "AA", "AI", "AR", "AU", "BG", "BJ", "GE", "Ec", "3M",
         "1造船厂", "2造船厂", "ABB小计", "FI美国", "(下同)", "()", ",", "=-E",
     )
-    # Q1: trim spaces before the stoplist instead of after it.
+    # Trim spaces before the stoplist instead of after it.
     trim_first: bool = False
 
 
 @dataclass(frozen=True)
 class KindRules:
-    """Rules that tell people from companies (K1 and K2)."""
+    """Rules that tell people from companies."""
 
-    # K1: a name longer than this many UTF-8 bytes is a company.
+    # A name longer than this many UTF-8 bytes is a company.
     max_person_bytes: int = 12
-    # K2: shareholder names with these endings, containing these words, or
+    # Shareholder names with these endings, containing these words, or
     # equal to these names are companies too. All tests are case-sensitive.
     company_suffixes: tuple[str, ...] = ("limited", "公司", ".", "大学", "宾馆")
     company_words: tuple[str, ...] = ("bank",)

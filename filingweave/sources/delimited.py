@@ -1,4 +1,4 @@
-"""Tab-separated datasets with a header, for bulk graph loaders (S3, S4).
+"""Tab-separated datasets with a header, for bulk graph loaders.
 
 Spark's CSV writer quotes every field here, so tabs, quotes, line breaks and
 leading or trailing spaces survive. A text null and an empty text would

@@ -78,6 +78,6 @@ def test_kinds_split_every_name_in_two(spark, names):
                          F.octet_length(name)))
     for k1, k2, size in got:
         assert k1 in (True, False) and k2 in (True, False)
-        # Whatever K1 calls a company, K2 does too.
+        # Whatever the byte rule calls a company, the shareholder rule does too.
         assert not k1 or k2
         assert k1 == (size > 12)
