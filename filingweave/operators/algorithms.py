@@ -114,10 +114,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
 
     Nodes are the endpoints. Teleport is uniform, the rank of nodes without
     out-links is spread uniformly, and ranks sum to 1. Iterates the power
-    method until the L1 change falls below ``tol``. The default, ``1e-6 / n``,
-    bounds the remaining error of every rank below 1e-4 of its value: the
-    L1 error is at most ``tol * damping / (1 - damping)`` and no rank is
-    below ``(1 - damping) / n``.
+    method until the L1 change falls below ``tol``. The default bounds the
+    remaining error of every rank below 1e-4 of its value: the L1 error is
+    at most ``tol * damping / (1 - damping)`` and no rank is below
+    ``(1 - damping) / n``, so ``tol = 0.75e-4 * (1 - damping) ** 2 / (damping * n)``
+    (about ``2e-6 / n`` for damping 0.85) keeps a margin under that bound.
 
     Each iteration reads the previous ranks once: every node also has a
     self-link that carries its old rank and out-degree through the same
@@ -140,7 +141,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
     n = nodes.count()
     if n == 0:
         return nodes.select("uid", F.lit(0.0).alias("rank"))
-    tol = 1e-6 / n if tol is None else tol
+    tol = 0.75e-4 * (1.0 - damping) ** 2 / (damping * n) if tol is None else tol
     routes = _cut(
         links.select("src", "dst", F.lit(False).alias("own")).unionByName(
             nodes.select(F.col("uid").alias("src"), F.col("uid").alias("dst"), F.lit(True).alias("own"))))
