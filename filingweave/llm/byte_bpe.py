@@ -36,10 +36,11 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 16_000_000
 #: Words that an encoding task remembers; beyond them it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _TEXTS = -1
+_OPTIONS = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=7))
 _PACKED = T.StructType([T.StructField("block", T.LongType()), T.StructField("part", T.IntegerType()),
                         T.StructField("check", T.LongType()), T.StructField("payload", T.BinaryType())])
 
@@ -69,10 +70,14 @@ def _token_bytes(rank_file: str) -> list[bytes]:
     return table
 
 
+def _joined(ids: bytes, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def _dump(**columns: pa.Array) -> bytes:
     """Columns as one compressed Arrow stream."""
     batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=_OPTIONS) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -81,6 +86,22 @@ def _load(payload: bytes) -> pa.Table:
     return pa.ipc.open_stream(payload).read_all()
 
 
+def _dump_ids(words: list[bytes]) -> bytes:
+    """The ids of each word, in as few bytes as the largest id allows."""
+    ids = np.frombuffer(b"".join(words), "<u4")
+    counts = np.fromiter(map(len, words), np.uint32, len(words)) // 4
+    small = np.uint16 if len(ids) and ids.max() < 1 << 16 else np.uint32
+    return _dump(counts=pa.array([counts.tobytes()]), ids=pa.array([ids.astype(small).tobytes()]),
+                 wide=pa.array([small is np.uint32]))
+
+
+def _load_ids(payload: bytes) -> list[bytes]:
+    counts, ids, wide = (column[0].as_py() for column in _load(payload).columns)
+    ids = np.frombuffer(ids, np.uint32 if wide else np.uint16).astype("<u4").tobytes()
+    ends = (4 * np.frombuffer(counts, np.uint32).cumsum()).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
 def _by_part(texts: Iterable[str], parts: int) -> list[list[str]]:
     """The distinct words, in order of first occurrence, by the part that owns them."""
     out: list[list[str]] = [[] for _ in range(parts)]
@@ -114,9 +135,13 @@ def _row(block: int, part: int, check: int, payload: bytes) -> pa.RecordBatch:
                                        pa.array([check], pa.int64()), pa.array([payload], pa.binary())], names=_PACKED.names)
 
 
-def encode(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """``key, ids``: each text's ids as little-endian unsigned 32-bit integers.
 
+    ``with_decoded`` adds ``decoded``, the bytes that the ids stand for, as
+    :func:`decoded` would, without another pass through Python.
+
     ``rank_path``: a file of base64 tokens and their ranks, read here and sent to
     the tasks. Words are dealt to as many parts as ``spark.sql.shuffle.partitions``
     names, at least 64.
@@ -146,9 +171,10 @@ def encode(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "te
                 for word in own:
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                yield _row(block, part, check, _dump(ids=pa.array([known[w] for w in own], pa.binary())))
+                yield _row(block, part, check, _dump_ids([known[w] for w in own]))
 
-    schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("ids", T.BinaryType()),
+                           *[T.StructField("decoded", T.BinaryType())] * with_decoded])
 
     def placed(group: pa.Table) -> pa.Table:
         """One block: its texts, and the ids of its words from every part."""
@@ -159,11 +185,14 @@ def encode(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "te
         for part, own in enumerate(_by_part(lines, parts)):
             check, payload = rows.pop(part, (None, b""))
             if own and check == _check(own):
-                known.update(zip(own, _load(payload)["ids"].to_pylist(), strict=True))
+                known.update(zip(own, _load_ids(payload), strict=True))
             else:
                 known.update((w, np.array(_encoding(rank_file).encode_ordinary(w), "<u4").tobytes()) for w in own)
         ids = [b"".join(map(known.__getitem__, words_of(line))) for line in lines]
-        return pa.table({key: block["key"], "ids": pa.array(ids, pa.binary())})
+        columns = [block["key"], pa.array(ids, pa.binary())]
+        if with_decoded:
+            columns.append(pa.array((_joined(x, _token_bytes(rank_file)) for x in ids), pa.binary()))
+        return pa.table(columns, names=schema.names)
 
     answers = given.mapInArrow(words, _PACKED).repartition(parts, "part").mapInArrow(encoded, _PACKED)
     return given.mapInArrow(texts, _PACKED).unionByName(answers).groupBy("block").applyInArrow(placed, schema)
@@ -176,7 +205,6 @@ def decoded(ids: Column, rank_path: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def join(column: pa.Array) -> pa.Array:
         table = _token_bytes(rank_file)
-        return pa.array((None if x is None else b"".join(map(table.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                         for x in (v.as_py() for v in column)), pa.binary())
+        return pa.array((None if x is None else _joined(x, table) for x in (v.as_py() for v in column)), pa.binary())
 
     return join(ids)

@@ -131,4 +131,6 @@ def ablation(rows: DataFrame, policy: Policy) -> DataFrame:
 def keep_passing(docs: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
     """The documents that pass ``policy``, with all their columns."""
     whole = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return ledger(whole, ("row",)).where(passes(policy)).select("row.*")
+    # A filter would be pushed below the measurements and repeat them; a generator stays above.
+    kept = ledger(whole, ("row",)).select(F.explode(F.when(passes(policy), F.array("row"))).alias("row"))
+    return kept.select("row.*")

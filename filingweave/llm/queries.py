@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingweave.llm import byte_bpe, packing, quality_rules, secret_scan, sharding, url_filter
+from filingweave.llm import (
+    byte_bpe, language_id, near_duplicates, packing, quality_rules, resampling, secret_scan, sharding, url_filter, vector_graph,
+)
 
 SHARDS = 8
 
@@ -52,10 +54,15 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids and the bytes they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = byte_bpe.encode(_table(spark, sf_dir, "documents"), ranks)
+    ids = byte_bpe.encode(_table(spark, sf_dir, "documents"), ranks, with_decoded=True)
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: 85 per cent of their three-word shingles or more in common."""
+    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"), shingle=3, percent=85)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +79,37 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's host, path, deciding URL rule and verdict."""
     return url_filter.judge_urls(_table(spark, sf_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, among all."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return vector_graph.search(vector_graph.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language from its text, its declared language and its source."""
+    docs = _table(spark, sf_dir, "documents")
+    return language_id.identify(docs, language_id.fit_profiles(docs), declared="lang", host="source")
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's language from its text, markup, host and address suffix."""
+    host = url_filter.host_of(F.col("url"))
+    pages = _table(spark, sf_dir, "pages").select(
+        "page_id", F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1).alias("declared"), host.alias("host"),
+        F.substring_index(host, ".", -1).alias("suffix"),
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ").alias("text"))
+    profiles = language_id.fit_profiles(_table(spark, sf_dir, "documents"))
+    return language_id.identify(pages, profiles, "page_id", declared="declared", host="host", suffix="suffix")
+
+
+def document_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's importance weight for good text, and the share of documents drawn by it.
+
+    The share drawn is that of good documents among the labelled ones.
+    """
+    labels = _table(spark, sf_dir, "labels")
+    good = F.col("quality") == 1
+    share = labels.agg(F.avg(F.when(good, 1.0).otherwise(0.0)).alias("share")).first()["share"] or 0.0
+    return resampling.importance(_table(spark, sf_dir, "documents"), labels.where(good & (F.col("toxic") == 0)), share)

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingweave.llm.joins import sized
+
 IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4
 #: What must stand near a weak candidate of each role.
 NEEDS = {IDENTIFIER: ((SECRET,),), SECRET: ((IDENTIFIER,), (ENDPOINT,)), ENDPOINT: ((IDENTIFIER, SECRET),)}
@@ -129,3 +131,16 @@ def masked(text: Column, spans: Column, mark: str) -> Column:
     rest = F.aggregate(F.sort_array(spans), zero, add, lambda seen: F.concat(
         F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "<SECRET>") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all other columns stay."""
+    found = find_secrets(docs, key, text).where(F.size("linked") > 0).select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), "linked").distinct()
+    whole = docs.select(F.struct("*").alias("_row"))
+    raw = F.coalesce(F.col(f"_row.`{text}`"), F.lit(""))
+    joined = whole.join(sized(found), F.col(f"_row.`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(raw) == F.col("_hash")), "left")
+    spans = F.concat(*(_matches(raw, k) for k in STRONG), F.coalesce("linked", F.array().cast(f"array<{_SPAN}>")))
+    marked = joined.select("_row", spans.alias("_spans"))
+    clean = masked(F.col(f"_row.`{text}`"), F.col("_spans"), mark)
+    return marked.select(*(clean.alias(text) if c == text else F.col(f"_row.`{c}`") for c in docs.columns))
