@@ -96,13 +96,19 @@ def trees_for(similarity: float, recall: float, depth: int) -> int:
 
 def _near(signatures: np.ndarray, least: int, most: int) -> tuple[list[int], list[int], list[int]]:
     """Leaders and links among signatures: whatever differs in ``most - least`` tokens or fewer ends up connected."""
-    left, leaders, a, b = np.arange(len(signatures)), [], [], []
+    left, group, leaders, a, b = np.arange(len(signatures)), np.arange(len(signatures)), [], [], []
     while len(left):
-        apart = (signatures[left] != signatures[left[0]]).sum(axis=1)
-        near = left[apart <= most][1:]
-        leaders.append(int(left[0]))
-        a += [int(left[0])] * len(near)
-        b += near.tolist()
+        leader = int(left[0])
+        apart = (signatures[left] != signatures[leader]).sum(axis=1)
+        near = left[apart <= most]
+        # One link to each group that is not joined yet.
+        groups, first = np.unique(group[near], return_index=True)
+        new = near[first[groups != group[leader]]]
+        leaders.append(leader)
+        a += [leader] * len(new)
+        b += new.tolist()
+        if len(new):
+            group[np.isin(group, groups)] = group[leader]
         left = left[apart > least]
     return leaders, a, b
 
