@@ -76,8 +76,9 @@ def clean_names(df: DataFrame, col: str, rules: NameRules) -> DataFrame:
     df = df.select(*others, truncate_at(c, rules.cut_markers).alias(col))
     df = df.select(*others, after_label(F.col(col), rules.label_separators).alias(col))
     df = df.select(*others, remove_tokens(F.col(col), rules.boilerplate).alias(col))
-    df = df.filter(has_letters(F.col(col), rules))
-    df = df.select(*others, F.explode(F.split(F.col(col), split_pattern(rules), -1)).alias(col))
+    # As a filter, this test would be pushed below the steps above and repeat them.
+    pieces = F.when(has_letters(F.col(col), rules), F.split(F.col(col), split_pattern(rules), -1))
+    df = df.select(*others, F.explode(pieces).alias(col))
     piece = F.col(col)
     if rules.trim_first:
         df = df.select(*others, F.trim(piece, F.lit(" ")).alias(col))

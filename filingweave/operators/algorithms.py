@@ -12,6 +12,8 @@ whole loop. Only scalars (counts, sums) reach the driver.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def bfs_hops(edges: DataFrame, start: DataFrame, max_hops: int | None = None) ->
     frontier with the edges on ``src`` and keeps destinations not reached
     before (an anti-join), so every edge is followed once.
     """
-    links = edges.select("src", "dst").distinct()
+    links = _cut(edges.select("src", "dst").distinct())
     reached = _cut(start.select("uid").distinct().select("uid", F.lit(0).alias("hops")))
     frontier = reached
     level = 0
@@ -132,7 +134,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
     every iteration. Shuffling them lets adaptive execution split the hub's
     partition; the ranks they meet hold one row per node.
     """
-    links = edges.select("src", "dst").distinct()
+    links = _cut(edges.select("src", "dst").distinct())
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = links.select(F.col("src").alias("uid")).unionByName(
         links.select(F.col("dst").alias("uid"))).distinct()
@@ -167,6 +169,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
         dangling = stats["dangling"] or 0.0
         if (stats["change"] or 0.0) < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     return ranks.select("uid", "rank")
 
 
@@ -183,25 +187,23 @@ def follow_parents(parents: DataFrame, max_steps: int = 10_000) -> DataFrame:
     nodes; a walk leaves the loop as soon as it ends, so each round touches
     only walks still running.
     """
-    p = parents.select("child", "parent", "parent_label")
+    p = _cut(parents.select("child", "parent", "parent_label"))
     # A node that is its own parent cannot take a first step, so it has no walk.
     active = p.filter(F.col("child") != F.col("parent")).select(
         F.col("child").alias("uid"), F.col("parent").alias("at"), F.col("parent_label").alias("at_label"),
         F.lit(1).alias("depth"), F.array("child", "parent").alias("seen"))
-    done = None
+    done: list[DataFrame] = []
     for _ in range(max_steps):
-        step = active.join(p.withColumnRenamed("child", "at"), "at", "left")
+        step = _cut(active.join(p.withColumnRenamed("child", "at"), "at", "left"))
         ends = F.col("parent").isNull() | F.array_contains("seen", F.col("parent"))
-        finished = step.filter(ends).select("uid", F.col("at").alias("last"),
-                                            F.col("at_label").alias("last_label"), "depth")
-        finished = _cut(finished)
-        done = finished if done is None else _cut(done.unionByName(finished))
-        active = _cut(step.filter(~ends).select(
+        done.append(step.filter(ends).select("uid", F.col("at").alias("last"),
+                                             F.col("at_label").alias("last_label"), "depth"))
+        active = step.filter(~ends).select(
             "uid", F.col("parent").alias("at"), F.col("parent_label").alias("at_label"),
-            (F.col("depth") + 1).alias("depth"), F.array_append("seen", F.col("parent")).alias("seen")))
+            (F.col("depth") + 1).alias("depth"), F.array_append("seen", F.col("parent")).alias("seen"))
         if active.isEmpty():
             break
     else:
         raise RuntimeError(f"parent walks did not end in {max_steps} steps")
-    return done
+    return functools.reduce(DataFrame.unionByName, done)
 

@@ -46,18 +46,20 @@ def edge_type(relation: Column) -> Column:
 
 
 def node_rows(label: str, df: DataFrame) -> DataFrame:
-    """Conform one label's node table to the shared node layout."""
+    """One label's node table in the shared node layout, followed by any further properties it has."""
     props = schemas.T.StructType([f for f in schemas.STORED_NODES.fields
                                   if f.name in ("uid",) + schemas.NODE_PROPERTIES])
-    body = conform(df, props)
-    return body.select("uid", F.lit(label).alias("label"), *schemas.NODE_PROPERTIES)
+    further = [c for c in df.columns if c not in (*props.names, "label")]
+    body = conform(df, schemas.T.StructType([*props, *(df.schema[c] for c in further)]))
+    return body.select("uid", F.lit(label).alias("label"), *schemas.NODE_PROPERTIES, *further)
 
 
 def edge_rows(relation: str, df: DataFrame) -> DataFrame:
-    """Conform one relation's edge table to the shared edge layout."""
+    """One relation's edge table in the shared edge layout, followed by any further properties it has."""
     layout = schemas.T.StructType([f for f in schemas.STORED_EDGES.fields
                                    if f.name not in ("load_batch", "loaded_at")])
-    return conform(df.withColumn("relation", F.lit(relation)), layout)
+    further = [df.schema[c] for c in df.columns if c not in (*layout.names, "load_batch", "loaded_at")]
+    return conform(df.withColumn("relation", F.lit(relation)), schemas.T.StructType([*layout, *further]))
 
 
 def latest_sightings(nodes: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def load_graph(nodes: Mapping[str, DataFrame], edges: Mapping[str, DataFrame], s
     node_frames = [node_rows(label, df) for label, df in nodes.items()]
     all_nodes = node_frames[0]
     for df in node_frames[1:]:
-        all_nodes = all_nodes.unionByName(df)
+        all_nodes = all_nodes.unionByName(df, allowMissingColumns=True)
     written: dict[str, tuple[int, str]] = {}
     path = store.write(all_nodes, "nodes", run_id, partition_by=["label"])
     graph_nodes = store.read("nodes", run_id)
@@ -162,8 +162,9 @@ def load_graph(nodes: Mapping[str, DataFrame], edges: Mapping[str, DataFrame], s
     edge_frames = [edge_rows(rel, df) for rel, df in edges.items()]
     all_edges = edge_frames[0]
     for df in edge_frames[1:]:
-        all_edges = all_edges.unionByName(df)
+        all_edges = all_edges.unionByName(df, allowMissingColumns=True)
     checked = PropertyGraph(graph_nodes.select("label", "uid"), all_edges).edge_status(all_edges)
+    checked = checked.hint("rebalance", "status", "relation")  # else every task writes a file for each of them
     path = store.write(checked, "edges", run_id, partition_by=["status", "relation"])
     written["edges"] = (store.read("edges", run_id).count(), path)
     store.commit(run_id, written)

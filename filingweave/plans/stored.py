@@ -28,7 +28,7 @@ def sightings_batch(tables: GraphTables, labels: Sequence[str], batch: int,
         rows = node_rows(label, tables.nodes[label]).select(
             *[c for c in ("uid", "label", *schemas.NODE_PROPERTIES)],
             F.lit(batch).cast("long").alias("load_batch"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -153,7 +153,7 @@ def new_links(tables: GraphTables, loaded_at: dt.datetime = DEFAULT_LOADED_AT,
                            ("ratio", "double"), ("title", "string"), ("startdate", "string"),
                            ("enddate", "string"))],
             F.lit(batch).cast("long").alias("load_batch"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz").alias("loaded_at"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out

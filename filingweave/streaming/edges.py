@@ -2,10 +2,9 @@
 
 Edge rows may be delivered more than once (equal ``uid``, identical rows).
 The first query drops repeats with Spark's streaming deduplication and
-counts distinct edges per relation and load. Its state is the set of uids
-seen within the watermark: copies of one edge share ``loaded_at``, so a
-watermark on ``loaded_at`` lets Spark forget old uids instead of keeping
-every uid forever.
+counts distinct edges per relation and load. Its state is the set of all
+uids seen: an edge that is first delivered late still counts, and a repeat
+never does.
 
 The second query keeps, per link ``(relation, startnode, endnode,
 reportdate)``, the earliest ``(loaded_at, load_batch)`` seen; a link counts
@@ -28,7 +27,6 @@ from filingweave import schemas
 from filingweave.streaming.sheet import _append_changes, latest_of_changes
 
 LINK = ("relation", "startnode", "endnode", "reportdate")
-DEFAULT_DUPLICATE_WINDOW = "1 day"
 
 
 def read_edge_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,19 +37,17 @@ def read_edge_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     return reader.parquet(folder)
 
 
-def distinct_edges(rows: DataFrame, window: str = DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
-    """Rows with repeated uids dropped; uids are remembered for ``window`` of event time.
+def distinct_edges(rows: DataFrame) -> DataFrame:
+    """Rows with repeated uids dropped.
 
-    Watermarks need a ``timestamp``; ``loaded_at`` is a local time without
-    zone, so the event time is its cast, used only to order and expire state.
+    Every uid is remembered, without a watermark: an edge may be delivered for
+    the first time long after newer ones, and it still counts.
     """
-    timed = rows.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    return timed.withWatermark("_event_time", window).dropDuplicatesWithinWatermark(["uid"]).drop(
-        "_event_time")
+    return rows.dropDuplicates(["uid"])
 
 
-def edges_per_load(rows: DataFrame, window: str = DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
-    return distinct_edges(rows, window).groupBy("relation", "load_batch").agg(
+def edges_per_load(rows: DataFrame) -> DataFrame:
+    return distinct_edges(rows).groupBy("relation", "load_batch").agg(
         F.count(F.lit(1)).alias("edges"))
 
 
@@ -64,10 +60,9 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def start_edge_sightings(rows: DataFrame, out: str, checkpoint: str,
-                         window: str = DEFAULT_DUPLICATE_WINDOW,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     trigger = trigger or {"availableNow": True}
-    counts = (edges_per_load(rows, window).writeStream.outputMode("update")
+    counts = (edges_per_load(rows).writeStream.outputMode("update")
               .foreachBatch(_append_changes(f"{out}/edges"))
               .option("checkpointLocation", f"{checkpoint}/edges").trigger(**trigger).start())
     links = (first_sightings(rows).writeStream.outputMode("update")

@@ -87,7 +87,7 @@ def current_basic_records(spark: SparkSession, out: str) -> DataFrame:
 # Late-row audit -------------------------------------------------------------------
 
 def delay_seconds(received: Column, exported: Column) -> Column:
-    return F.unix_timestamp(received.cast("timestamp")) - F.unix_timestamp(exported.cast("timestamp"))
+    return F.timestamp_diff("SECOND", exported, received)
 
 
 def late_rows(rows: DataFrame, late_after: str = DEFAULT_LATE_AFTER) -> DataFrame:

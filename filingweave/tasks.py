@@ -17,36 +17,20 @@ from filingweave.plans import (
     analytics, build, cleaning, jobs, learning, network, sheet, staging, statistics, stored,
 )
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
-from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet, table_path
-
-
-_CURRENT_SHEETS: dict[tuple, str] = {}
-
-
-def _input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Paths, sizes and modification times of the sheet's files (no file contents read)."""
-    files = spark.read.format("binaryFile").load(table_path(data_dir, "disclosure_sheet")).select(
-        "path", "length", "modificationTime")
-    return tuple(sorted(tuple(r) for r in files.collect()))
+from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current sheet, written once to the shared folder and read back.
+    """The current sheet, written once for this job to the shared folder and read back.
 
-    Staging branches each need different columns, so without this every
-    branch would repeat the reduction (a shuffle of the sheet on ``gpdm``).
-    The written Parquet table keeps column pruning for every branch. Within
-    one application the written table is reused while the sheet's files are
-    unchanged (same paths, sizes and modification times).
+    Staging branches each need different columns, so without this every branch
+    would repeat the reduction (a shuffle of the sheet on ``gpdm``). The written
+    Parquet table keeps column pruning for every branch.
     """
-    store = RunStore(spark, f"{_base(spark)}/current_sheet")
-    key = (spark.sparkContext.applicationId, store.root, _input_fingerprint(spark, data_dir))
-    if key not in _CURRENT_SHEETS:
-        run = new_run_id()
-        # A private intermediate: written to a fresh folder, not committed.
-        store.write(sheet.current_sheet(read_sheet(spark, data_dir)), "current_sheet", run)
-        _CURRENT_SHEETS[key] = run
-    return store.read("current_sheet", _CURRENT_SHEETS[key])
+    store, run = RunStore(spark, f"{_base(spark)}/current_sheet"), new_run_id()
+    # A private intermediate: written to a fresh folder, not committed.
+    store.write(sheet.current_sheet(read_sheet(spark, data_dir)), "current_sheet", run)
+    return store.read("current_sheet", run)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:

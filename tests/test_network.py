@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filingweave import tasks
 from filingweave.operators.algorithms import bfs_hops, connected_components, follow_parents, pagerank
+from filingweave.operators.graph import edge_rows, node_rows
 from filingweave.plans.stored import HUB
 from support import duck, rows
 
@@ -216,3 +217,18 @@ def test_group_trade_exposure_matches_groups(spark, sf, graph):
         if total is not None:
             assert math.isclose(total, exp[2], rel_tol=1e-9)
         assert math.isclose(in_group, exp[3], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_pagerank_that_does_not_converge_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(edges, max_iter=2)
+
+
+def test_node_and_edge_rows_keep_further_properties(spark):
+    people = spark.createDataFrame([("u1", "Ann", "f")], "uid string, name string, sex string")
+    node = node_rows("person", people).first()
+    assert (node["uid"], node["label"], node["name"], node["sex"]) == ("u1", "person", "Ann", "f")
+    links = spark.createDataFrame([("e1", "u1", "u2", 7)], "uid string, startnode string, endnode string, votes int")
+    edge = edge_rows("person_legalof_company", links).first()
+    assert (edge["relation"], edge["startnode"], edge["votes"]) == ("person_legalof_company", "u1", 7)

@@ -72,6 +72,7 @@ def test_edge_sightings_count_each_uid_once(spark, tmp_path):
         [edge("u1", "a", "b", 1), edge("u1", "a", "b", 1), edge("u2", "a", "c", 1, reportdate="2018")],
         [edge("u3", "a", "b", 2), edge("u4", "d", "b", 2, hours=1)],
         [edge("u4", "d", "b", 2, hours=1), edge("u5", "a", "c", 3, reportdate="2019")],
+        [edge("late", "e", "f", 1)],  # first delivered long after newer edges
     ]
     source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     for i, batch in enumerate(batches):
@@ -80,4 +81,4 @@ def test_edge_sightings_count_each_uid_once(spark, tmp_path):
         sheet_streams.run_until_caught_up(edge_streams.start_edge_sightings(stream, out, ckpt))
     got = {(r[0], r[1]): (r[2], r[3]) for r in rows(edge_streams.current_sightings(spark, out))}
     rel = "company_supplierof_company"
-    assert got == {(rel, 1): (2, 2), (rel, 2): (2, 1), (rel, 3): (1, 1)}
+    assert got == {(rel, 1): (3, 3), (rel, 2): (2, 1), (rel, 3): (1, 1)}
