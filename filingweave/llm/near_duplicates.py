@@ -45,6 +45,8 @@ from filingweave.sources.store import ensure_checkpoint_dir
 TOKENS = 128
 #: Members of a node, and of a cluster, that one group compares.
 NODE_ROWS, CLUSTER_ROWS = 2_000, 600
+#: Links that one task joins in memory.
+TASK_LINKS = 500_000
 #: Rows of many small nodes, or clusters, that are handed to Python at once.
 GROUP_ROWS = 10_000
 
@@ -201,10 +203,40 @@ def _confirmed(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     return rows.groupBy("group").applyInArrow(confirm, _FOUND)
 
 
+def _grouped(edges: DataFrame) -> DataFrame:
+    """``uid, component``: the least node that each node of ``edges`` (``src, dst``) reaches.
+
+    Each task first joins up to :data:`TASK_LINKS` links by itself. Only where they
+    need several tasks do rounds of distributed joins connect what the tasks found.
+    """
+    written = edges.select("src", "dst").checkpoint()
+    tasks = max(1, -(-written.count() // TASK_LINKS))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while parent.setdefault(x, x) != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        for batch in batches:
+            for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist(), strict=True):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+        yield pa.RecordBatch.from_arrays([pa.array(list(parent), pa.int64()), pa.array([root(x) for x in parent], pa.int64())],
+                                         names=["uid", "component"])
+
+    joined = written.coalesce(tasks).mapInArrow(join, "uid long, component long")
+    if tasks == 1:
+        return joined
+    joined = joined.checkpoint()
+    return connected_components(joined, joined.select(F.col("component").alias("src"), F.col("uid").alias("dst")))
+
+
 def _joined(found: DataFrame) -> DataFrame:
     """``uid, component`` from members whose components were found in several cells."""
-    edges = found.select(F.col("component").alias("src"), F.col("member").alias("dst"))
-    return connected_components(edges.select(F.col("dst").alias("uid")), edges.where("src != dst"))
+    return _grouped(found.select(F.col("component").alias("src"), F.col("member").alias("dst")))
 
 
 def _large_clusters(members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -287,8 +319,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     across = _compared(leaders.join(signatures, "member"), groups, apart // 2, 2 * (apart // 2) + apart)
     edges = links.where("node IS NULL").unionByName(across).select("src", "dst").distinct()
 
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("uid"))
-    clusters = connected_components(ends, edges).select(
+    clusters = _grouped(edges).select(
         F.col("uid").alias("member"), F.col("component").alias("cluster")).checkpoint()
     sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster")
     members = given.join(sized, "member").dropDuplicates(["member"])

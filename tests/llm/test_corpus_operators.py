@@ -42,6 +42,7 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowded):
     if crowded:  # small limits send the same documents through the paths for large groups
         monkeypatch.setattr(near_duplicates, "NODE_ROWS", 6)
         monkeypatch.setattr(near_duplicates, "CLUSTER_ROWS", 8)
+        monkeypatch.setattr(near_duplicates, "TASK_LINKS", 40)
     texts = [*_copies(3, 30, 7), None, "", "one two", "ONE two", "one"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, shingle=3, percent=85).collect()}
