@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingweave.llm.joins import looked_up
 from filingweave.sources.store import ensure_checkpoint_dir
 
 BINS = 1 << 15
@@ -115,8 +116,8 @@ def identify(rows: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
     scored = given.mapInArrow(score, schema).checkpoint()
     counts = F.array(*(F.count(F.when(_best(F.col("scores")) == k, 1)).cast("double") for k in range(len(names))))
     even = F.array(*[F.lit(1 / len(names))] * len(names))
-    told = scored.where("scores IS NOT NULL")
-    hosts = told.groupBy("host", "suffix").agg(counts.alias("counts"))
+    borne = F.count("*").alias("borne")
+    hosts = scored.groupBy("host", "suffix").agg(counts.alias("counts"), borne)
 
     def summed(*by: str) -> DataFrame:
         return hosts.groupBy(*by).agg(F.array(*(F.sum(F.col("counts")[k]) for k in range(len(names)))).alias("wide"))
@@ -125,13 +126,13 @@ def identify(rows: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
     prior = (everywhere + 1) / (everywhere.sum() + len(names))
     corpus = F.array(*(F.lit(float(p)) for p in prior))
     by_suffix = summed("suffix").select("suffix", F.when(F.col("suffix") == "", corpus).otherwise(_shares(F.col("wide"), corpus)).alias("wider"))
-    priors = hosts.join(by_suffix, "suffix").select("host", "suffix", F.when(
+    priors = hosts.join(by_suffix, "suffix").select("host", "suffix", "borne", F.when(
         F.col("host") == "", F.col("wider")).otherwise(_shares(F.col("counts"), F.col("wider"))).alias("prior"))
     # How likely each language's texts are to declare this value.
-    declares = told.groupBy("declared").agg(counts.alias("counts")).select("declared", F.when(
+    declares = scored.groupBy("declared").agg(counts.alias("counts"), borne).select("declared", "borne", F.when(
         F.col("declared") == "", even).otherwise(F.zip_with("counts", F.array(*(F.lit(float(n)) for n in everywhere)),
                                                              lambda n, all_: (n + 1) / (all_ + len(names)))).alias("says"))
-    joined = scored.join(priors, ["host", "suffix"], "left").join(declares, "declared", "left")
+    joined = looked_up(looked_up(scored, priors, ["host", "suffix"], "borne"), declares, ["declared"], "borne")
     weights = F.zip_with(F.transform("scores", F.exp), F.zip_with("prior", "says", lambda a, b: a * b), lambda a, b: a * b)
     fused = joined.select("key", weights.alias("weights"))
     sure = F.coalesce(F.array_max("weights") / F.aggregate("weights", F.lit(0.0), lambda a, x: a + x), F.lit(0.0))
