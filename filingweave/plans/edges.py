@@ -207,3 +207,18 @@ def company_hasindustryof_industry(
     )
     return finish(rows, "company_hasindustryof_industry", ["startnode", "endnode"], None)
 
+
+
+def product_hasindustryof_industry(products: DataFrame, industries: DataFrame) -> DataFrame:
+    """Product to the child industry most common among the companies that name it.
+
+    Each company has one vote per product; ties go to the industry whose name sorts first.
+    """
+    known = industries.filter(F.col("hymc2").isNotNull() & (F.col("hymc2") != "-")).select("gpdm", "hymc2")
+    votes = products.filter(F.col("zycp").isNotNull()).distinct().join(known, "gpdm").groupBy("zycp", "hymc2").agg(
+        F.count("*").alias("votes"))
+    # The least of (minus votes, name) has the most votes and then the first name.
+    best = votes.groupBy("zycp").agg(F.min(F.struct((-F.col("votes")).alias("votes"), "hymc2")).alias("best"))
+    rows = best.select(entity_id(F.col("zycp")).alias("startnode"), entity_id(F.col("best.hymc2")).alias("endnode"))
+    return rows.select(edge_id("product_hasindustryof_industry", F.col("startnode")).alias("uid"), "startnode", "endnode",
+                       F.lit(None).cast("string").alias("reportdate"))

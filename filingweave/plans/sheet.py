@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filingweave.functions.dates import is_bad_compact_date
 from filingweave.operators.dedupe import dedupe
 from filingweave.rules import STOCK_CODE_PATTERN
-from filingweave.schemas import RANKS, YEARS
+from filingweave.schemas import RANKS, SHEET_SCHEMA, YEARS
 
 
 def is_stock_code(c: Column | str = "gpdm") -> Column:
@@ -81,3 +81,27 @@ def validate_sheet(sheet: DataFrame) -> DataFrame:
         reasons.alias("reasons"),
     )
     return out.filter(F.size("reasons") > 0)
+
+
+def sheet_revisions(sheet: DataFrame) -> DataFrame:
+    """What each later export changed about a company: one row per changed value.
+
+    A row is compared with the company's row just before it, by export time and workbook.
+    Copies within a workbook are neighbours without a difference, so they add nothing.
+    """
+    compared = [f for f in SHEET_SCHEMA if f.name not in ("gpdm", "source_file", "exported_at", "received_at")]
+    order = Window.partitionBy("gpdm").orderBy("exported_at", "source_file")
+    rows = sheet.filter(is_stock_code("gpdm")).select(
+        "gpdm", "source_file", "exported_at", F.struct(*(f.name for f in compared)).alias("new"))
+    pairs = rows.withColumn("old", F.lag("new").over(order)).filter(F.col("old").isNotNull())
+
+    def change(name: str, is_text: bool) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+        return F.when(~old.eqNullSafe(new), F.struct(
+            F.lit(name).alias("column_name"),
+            (old if is_text else no_text).alias("old_text"), (new if is_text else no_text).alias("new_text"),
+            (no_number if is_text else old).alias("old_number"), (no_number if is_text else new).alias("new_number")))
+
+    changes = F.array_compact(F.array(*(change(f.name, f.dataType.typeName() == "string") for f in compared)))
+    return pairs.select("gpdm", "source_file", "exported_at", F.inline(changes))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from filingweave.rules import (
     BOARD_TITLES, MANAGER_TITLES, STOCK_CODE_PATTERN, SUPERVISOR_TITLES, KindRules, NameRules,
 )
-from filingweave.schemas import HOLDER_SLOTS, RANKS, ROLE_COLUMNS, YEARS
+from filingweave.schemas import HOLDER_SLOTS, RANKS, ROLE_COLUMNS, SHEET_SCHEMA, YEARS
 
 
 def _q(s: str) -> str:
@@ -324,6 +324,29 @@ FROM flagged
 WHERE NOT ok OR copies > 1 OR superseded OR no_name OR bad_date OR orphan
 """
 
+PRODUCT_HASINDUSTRYOF_INDUSTRY_SQL = _with("""
+, votes AS (
+  SELECT zycp, hymc2, count(DISTINCT gpdm) AS votes FROM product_info JOIN industry_info_final USING (gpdm)
+  WHERE hymc2 IS NOT NULL AND hymc2 <> '-' GROUP BY ALL)
+SELECT md5('product_hasindustryof_industry' || chr(1) || md5(zycp)) AS uid, md5(zycp) AS startnode,
+  md5(hymc2) AS endnode, CAST(NULL AS VARCHAR) AS reportdate
+FROM votes QUALIFY row_number() OVER (PARTITION BY zycp ORDER BY votes DESC, hymc2) = 1
+""")
+
+_COMPARED = [(f.name, f.dataType.typeName() == "string") for f in SHEET_SCHEMA
+             if f.name not in ("gpdm", "source_file", "exported_at", "received_at")]
+SHEET_REVISIONS_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT ON (gpdm, source_file) * FROM disclosure_sheet WHERE regexp_matches(gpdm, {_q(STOCK_CODE_PATTERN)})
+), pairs AS (
+  SELECT gpdm, source_file, exported_at, kept AS new, lag(kept) OVER (PARTITION BY gpdm ORDER BY exported_at, source_file) AS old
+  FROM kept)
+""" + " UNION ALL ".join(
+    f"SELECT gpdm, source_file, exported_at, '{c}' AS column_name, "
+    + (f"old.{c} AS old_text, new.{c} AS new_text, NULL::DOUBLE AS old_number, NULL::DOUBLE AS new_number" if is_text
+       else f"NULL::VARCHAR, NULL::VARCHAR, old.{c}, new.{c}")
+    + f" FROM pairs WHERE old IS NOT NULL AND old.{c} IS DISTINCT FROM new.{c}" for c, is_text in _COMPARED)
+
 QUERY_SQL = {
     "company_basic_info": COMPANY_BASIC_INFO_SQL,
     "keydirector_info": KEYDIRECTOR_INFO_SQL,
@@ -351,4 +374,6 @@ QUERY_SQL = {
     "company_hasproductof_product": COMPANY_HASPRODUCTOF_PRODUCT_SQL,
     "company_hasindustryof_industry": COMPANY_HASINDUSTRYOF_INDUSTRY_SQL,
     "validate_sheet": VALIDATE_SHEET_SQL,
+    "product_hasindustryof_industry": PRODUCT_HASINDUSTRYOF_INDUSTRY_SQL,
+    "sheet_revisions": SHEET_REVISIONS_SQL,
 }

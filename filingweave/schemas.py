@@ -158,3 +158,9 @@ STORED_EDGES = T.StructType(
         T.StructField("load_batch", L), T.StructField("loaded_at", TS),
     ]
 )
+OFFICER_RECORDS = T.StructType([
+    T.StructField("record_id", L), T.StructField("gpdm", S), T.StructField("name", S),
+    T.StructField("sex", S), T.StructField("birthdate", DATE), T.StructField("title", S),
+    T.StructField("startdate", DATE), T.StructField("enddate", DATE), T.StructField("resume", S),
+    T.StructField("announced_at", TS),
+])

@@ -44,3 +44,8 @@ def read_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges of earlier graph loads."""
     return read_declared(spark, table_path(data_dir, "graph_edges"), schemas.STORED_EDGES)
+
+
+def read_officer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced terms of office."""
+    return read_declared(spark, table_path(data_dir, "officer_records"), schemas.OFFICER_RECORDS)

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph
 from filingweave.plans import (
-    analytics, build, cleaning, jobs, learning, network, sheet, staging, statistics, stored,
+    analytics, build, cleaning, jobs, learning, network, officers, sheet, staging, statistics, stored,
 )
+from filingweave.plans.edges import product_hasindustryof_industry as industry_of_products
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
-from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
+from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_officer_records, read_sheet
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +191,19 @@ def company_hasindustryof_industry(spark: SparkSession, data_dir: str) -> DataFr
     return _edge(spark, data_dir, "company_hasindustryof_industry")
 
 
+def product_hasindustryof_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to the child industry most common among the companies that name them."""
+    current = sheet.current_sheet(read_sheet(spark, data_dir).select("gpdm", "zycp", "hymc", "hydm", "exported_at", "source_file"))
+    return industry_of_products(staging.product_info(current), staging.industry_info(current))
+
+
 # Sheet checks --------------------------------------------------------------
 
+def sheet_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later export changed about a listed company, old and new."""
+    return sheet.sheet_revisions(read_sheet(spark, data_dir))
+
+
 def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sheet rows that break an export rule, with their reasons.
 
@@ -481,3 +493,20 @@ def shareholder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def holder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of listed companies sharing two or more company holders of 5% or more."""
     return statistics.shared_holder_pairs(_graph(spark, data_dir).edges["company_shareholderof_company"])
+
+
+# Officers ------------------------------------------------------------------------
+
+def officer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers in office at each year's end per listed company, and those who joined and left."""
+    return officers.officer_turnover(read_officer_records(spark, data_dir))
+
+
+def date_officer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored officer edges with start and end dates from the announced terms."""
+    return officers.dated_officer_edges(read_graph_edges(spark, data_dir), read_officer_records(spark, data_dir))
+
+
+def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person nodes with sex, age and resume from the officer announcements."""
+    return officers.person_profiles(person_nodes(spark, data_dir), read_officer_records(spark, data_dir))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("disclosure_sheet", "graph_nodes", "graph_edges")
+TABLES = ("disclosure_sheet", "graph_nodes", "graph_edges", "officer_records")
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

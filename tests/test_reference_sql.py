@@ -12,11 +12,12 @@ from filingweave import tasks
 from filingweave.plans.analytics_sql import ANALYTICS_QUERY_SQL
 from filingweave.plans.jobs_sql import JOB_QUERY_SQL
 from filingweave.plans.network_sql import NETWORK_QUERY_SQL
+from filingweave.plans.officers_sql import OFFICER_QUERY_SQL
 from filingweave.plans.sql_checks import QUERY_SQL as BUILD_SQL
 from filingweave.plans.stored_sql import STORED_QUERY_SQL
 from support import assert_same, duck, rows
 
-QUERY_SQL = {**BUILD_SQL, **STORED_QUERY_SQL, **ANALYTICS_QUERY_SQL, **NETWORK_QUERY_SQL}
+QUERY_SQL = {**BUILD_SQL, **STORED_QUERY_SQL, **ANALYTICS_QUERY_SQL, **NETWORK_QUERY_SQL, **OFFICER_QUERY_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
