@@ -66,12 +66,17 @@ def shingle_set(text: str | None, shingle: int) -> np.ndarray:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    """16 bits of the least element under each of 128 hash orders."""
+    """16 bits of the least element under each of 128 hash orders: first all upper bytes, then all lower ones."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(short), 2048):
         np.minimum(least, np.multiply.outer(_FACTORS, short[at:at + 2048]).min(axis=1), out=least)
-    return least.astype(np.uint16).tobytes()
+    return (least >> np.uint32(8)).astype(np.uint8).tobytes() + least.astype(np.uint8).tobytes()
+
+
+def _tokens(signatures: list[bytes]) -> np.ndarray:
+    halves = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, 2, TOKENS).astype(np.uint16)
+    return halves[:, 0] << np.uint16(8) | halves[:, 1]
 
 
 def _paths(signatures: np.ndarray, trees: int, depth: int) -> np.ndarray:
@@ -124,7 +129,7 @@ def _compared(rows: DataFrame, groups: int, least: int, most: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         node, deal, member = (table[c].to_numpy() for c in ("node", "deal", "member"))
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, TOKENS)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, TOKENS)
         order = np.lexsort((member, deal, node))
         node, deal, member, signatures = node[order], deal[order], member[order], signatures[order]
         first = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (deal[1:] != deal[:-1])])
@@ -299,8 +304,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = _paths(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, TOKENS),
-                           trees, depth).view(np.int64)
+            paths = _paths(_tokens(batch.column("signature").to_pylist()), trees, depth).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(batch.column("member").to_numpy(), paths.shape[1])), pa.array(paths.ravel())],
                 names=["member", "node"])
@@ -310,7 +314,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     deals = F.ceil(F.col("count") / NODE_ROWS)
     met = reached.join(crowds, "node").select("member", "node", F.when(
         F.col("count") > NODE_ROWS, F.pmod(F.xxhash64("member"), deals)).otherwise(F.lit(-1)).alias("deal"))
-    signatures = sets.select("member", "signature")
+    # One byte of a token tells nearly all unequal ones apart, and never equal ones.
+    signatures = sets.select("member", F.substring("signature", 1, TOKENS).alias("signature"))
     # Similar sets differ in few tokens: the mean and five deviations.
     apart = math.ceil(TOKENS * (1 - percent / 100) + 5 * math.sqrt(TOKENS * percent / 100 * (1 - percent / 100)))
     groups = max(1, total * trees * 2 ** depth // (4 * GROUP_ROWS))
