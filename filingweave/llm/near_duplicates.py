@@ -327,15 +327,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     clusters = _grouped(edges).select(
         F.col("uid").alias("member"), F.col("component").alias("cluster")).checkpoint()
     sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster")
-    members = given.join(sized, "member").dropDuplicates(["member"])
+    # Texts are shuffled once; only those of clustered documents are kept for both kinds of clusters.
+    members = given.join(sized, "member").dropDuplicates(["member"]).checkpoint()
     cells = max(1, total // 1_000)
     small = _confirmed(members.where(F.col("size") <= CLUSTER_ROWS).select(
         "cluster", F.lit(0).alias("cell"), "member", "text", F.pmod(F.xxhash64("cluster"), F.lit(cells)).alias("group")),
         shingle, percent).select("member", "component")
-    large = sized.where(F.col("size") > CLUSTER_ROWS)
+    large = members.where(F.col("size") > CLUSTER_ROWS)
     if not large.isEmpty():
-        held = given.join(large, "member").dropDuplicates(["member"]).checkpoint()
-        small = small.unionByName(_large_clusters(held, shingle, percent).withColumnRenamed("uid", "member"))
+        small = small.unionByName(_large_clusters(large, shingle, percent).withColumnRenamed("uid", "member"))
 
     named = sets.select("digest", "member").join(small, "member", "left").select(
         "digest", F.coalesce("component", "member").alias("component"))
