@@ -17,6 +17,7 @@ Store roots under one ``base`` folder:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,14 @@ from pyspark.sql import types as T
 
 from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph, edge_rows, node_rows
-from filingweave.plans import build, staging
-from filingweave.plans.sheet import current_sheet, validate_sheet
+from filingweave.plans import build, staging, stored
+from filingweave.plans.sheet import current_sheet, passed_rows, validate_sheet
 from filingweave.rules import DEFAULT_OPTIONS, BuildOptions
 from filingweave.sources.delimited import read_tsv, write_tsv
 from filingweave.sources.store import RunStore, new_run_id
 from filingweave.sources.workbooks import read_workbooks
 
+LOG = logging.getLogger(__name__)
 STAGING_TABLES = tuple(staging.STAGING_BUILDERS)
 CLEANED_TABLES = ("cleaned_supplier", "cleaned_customer")
 GRAPH_TABLES = CLEANED_TABLES + build.LABELS + build.RELATIONS
@@ -58,6 +60,17 @@ def _summary(manifest: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 # Stage 1 ---------------------------------------------------------------------
 
+def check_sheet(sheet: DataFrame, store: RunStore, run_id: str | None = None) -> dict[str, DataFrame]:
+    """Write ``quarantine`` (rows that break a rule) and ``passed`` (current rows that break none); read back."""
+    run_id = run_id or new_run_id()
+    paths = {"quarantine": store.write(validate_sheet(sheet), "quarantine", run_id)}
+    quarantine = store.read("quarantine", run_id)
+    paths["passed"] = store.write(passed_rows(sheet, quarantine), "passed", run_id)
+    store.commit(run_id, _counted(store, paths, run_id))
+    return {"quarantine": quarantine, "passed": store.read("passed", run_id)}
+
+
+
 def stage_disclosures(sheet: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
     """Write the current sheet, its quarantine list and the seven staging tables.
 
@@ -260,6 +273,20 @@ def write_graph(graph: PropertyGraph, store: RunStore, run_id: str | None = None
     return PropertyGraph(store.read("nodes", run_id), store.read("edges", run_id))
 
 
+def delete_unattached(graph: PropertyGraph, label: str, store: RunStore) -> DataFrame:
+    """Remove a label's nodes and write the graph, unless any of them has an edge: ``label, nodes, attached, deleted``.
+
+    A refusal is logged as an error and writes nothing.
+    """
+    report = stored.delete_nodes_guarded(graph, label)
+    found = report.first()
+    if found["attached"]:
+        LOG.error("%s nodes not deleted: %d of %d have edges", label, found["attached"], found["nodes"])
+    else:
+        write_graph(graph.delete_nodes(label, detach=True), store)
+    return graph.nodes.sparkSession.createDataFrame([found], report.schema)
+
+
 def write_checked_edges(checked: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
     """Write edges with their load ``status`` (loaded ones and rejects side by side); read back."""
     run_id = run_id or new_run_id()

@@ -1,11 +1,11 @@
 """Learned classifiers: person or company from a name, and a company's industry
-from its product list.
+from its product list and business scope.
 
 Both are Spark ML pipelines. Features are built with built-in column
 functions (characters, character pairs, name endings and lengths; product
-names and their head nouns) and hashed into a fixed-width sparse vector, so the feature space never grows
-with the data and nothing is collected to the driver; training and scoring
-are distributed. Held-out rows are chosen by a hash of the key, never used
+names, their endings and scope items) and hashed into a fixed-width sparse
+vector, so the feature space never grows with the data and nothing is
+collected to the driver; training and scoring are distributed. Held-out rows are chosen by a hash of the key, never used
 for training, and scored with the rest.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,41 +93,39 @@ def learn_entity_kind(graph_nodes: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _industry_tokens(sheet: DataFrame, use_scope: bool = False) -> DataFrame:
-    """Tokens of the product list: each product, its head noun and its last two characters.
+def _industry_tokens(sheet: DataFrame) -> DataFrame:
+    """Tokens of the product list and the business scope.
 
-    Product names are a short modifier followed by a noun (``节能泵``,
-    ``精密芯片``); the noun carries the industry, the modifier mostly not.
-    With ``use_scope`` the distinct items of the business scope (split on
-    ``；``) are added as tokens too.
+    A product counts as a whole and by its last one to three characters, which
+    mostly name the kind of product; a scope counts by its distinct items.
     """
-    products = F.filter(F.split(F.coalesce(F.col("zycp"), F.lit("")), "、"), lambda p: p != "")
-    tokens = F.flatten(F.transform(products, lambda p: F.array(
+    def items(text: str, separator: str) -> Column:
+        parts = F.split(F.coalesce(F.rtrim(F.col(text), F.lit("。")), F.lit("")), separator)
+        return F.array_distinct(F.filter(parts, lambda part: part != ""))
+
+    products = F.flatten(F.transform(items("zycp", "、"), lambda p: F.array(
         F.concat(F.lit("$product:"), p),
-        F.concat(F.lit("$noun:"), F.substring(p, 3, 1 << 20)),
-        F.concat(F.lit("$tail:"), F.substring(p, -2, 2)),
+        *(F.concat(F.lit(f"$end{n}:"), F.substring(p, -n, n)) for n in (1, 2, 3)),
     )))
-    scope = F.transform(
-        F.array_distinct(F.filter(F.split(F.coalesce(F.col("jyfw"), F.lit("")), "；"), lambda x: x != "")),
-        lambda x: F.concat(F.lit("$scope:"), x))
-    return sheet.withColumn("tokens", F.concat(tokens, scope) if use_scope else tokens)
+    scope = F.transform(items("jyfw", "；"), lambda x: F.concat(F.lit("$scope:"), x))
+    return sheet.withColumn("tokens", F.concat(products, scope))
 
 
 def industry_model() -> Pipeline:
-    """Hashed product tokens, then multinomial naive Bayes."""
+    """Hashed tokens, weighted down where most companies share them, then multinomial naive Bayes."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=INDUSTRY_FEATURES),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=INDUSTRY_FEATURES),
+        IDF(inputCol="counts", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0,
                    modelType="multinomial"),
     ])
 
 
-def infer_missing_industry(current: DataFrame, use_scope: bool = False) -> DataFrame:
-    """Predict a company's top-level industry from its product list.
+def infer_missing_industry(current: DataFrame) -> DataFrame:
+    """Predict a company's top-level industry from its product list and business scope.
 
-    Business-scope items are mostly the same boilerplate activities across
-    industries and lowered held-out accuracy, so they are used only with
-    ``use_scope``.
+    Many activities in a scope are boilerplate of all industries; their weight
+    is low. A company without products is judged by its scope alone.
 
     Labelled rows have a two-level ``hymc`` (a ``-`` and not ``--``); the
     label is the part before the first ``-``. Held-out labelled rows are
@@ -140,12 +138,12 @@ def infer_missing_industry(current: DataFrame, use_scope: bool = False) -> DataF
         "label", F.substring_index(hymc, "-", 1)).withColumn("_test", held_out(F.col("gpdm")))
     train = labelled.filter(~F.col("_test"))
     indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(train)
-    model = industry_model().fit(_industry_tokens(indexer.transform(train), use_scope))
+    model = industry_model().fit(_industry_tokens(indexer.transform(train)))
     labels = indexer.labelsArray[0]
     test = labelled.filter(F.col("_test")).select(
         "gpdm", "zycp", "jyfw", F.lit("test").alias("split"), F.col("label").alias("truth"))
     apply = rows.filter(hymc.isNull() | (hymc == "--")).select(
         "gpdm", "zycp", "jyfw", F.lit("apply").alias("split"), F.lit(None).cast("string").alias("truth"))
-    scored = model.transform(_industry_tokens(test.unionByName(apply), use_scope))
+    scored = model.transform(_industry_tokens(test.unionByName(apply)))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
     return named.select("gpdm", "split", "truth", "predicted")

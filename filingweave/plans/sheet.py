@@ -51,7 +51,8 @@ def validate_sheet(sheet: DataFrame) -> DataFrame:
     Rows equal in ``gpdm`` and ``source_file`` are exact copies, so distinct
     rows are groups on those two columns (partial aggregation absorbs repeated
     rows before the shuffle). Supersession is a window over ``gpdm`` on the
-    already-grouped rows, which reuses the same partitioning.
+    already-grouped rows. Footer notes are the same in every workbook, so each
+    workbook's notes are windows of their own; else one note would fill a task.
     """
     checks = sheet.select(
         "gpdm", "source_file", "exported_at",
@@ -66,8 +67,9 @@ def validate_sheet(sheet: DataFrame) -> DataFrame:
         F.max("bad_date").alias("bad_date"),
         F.max("orphan_percent").alias("orphan_percent"),
     )
-    latest = F.max(F.struct("exported_at", "source_file")).over(Window.partitionBy("gpdm"))
     footer = ~is_stock_code("gpdm")
+    latest = F.max(F.struct("exported_at", "source_file")).over(
+        Window.partitionBy("gpdm", F.when(footer, F.col("source_file"))))
     superseded = latest > F.struct("exported_at", "source_file")
     reasons = F.when(footer, F.array(F.lit("footer"))).otherwise(F.filter(F.array(
         F.when(F.col("copies") > 1, F.lit("repeated")),
@@ -83,6 +85,16 @@ def validate_sheet(sheet: DataFrame) -> DataFrame:
     return out.filter(F.size("reasons") > 0)
 
 
+def passed_rows(sheet: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The current sheet without the rows that ``quarantine`` (of :func:`validate_sheet`) lists.
+
+    A company's only row that is not superseded is its current one, so the
+    stock code alone tells which current rows are quarantined.
+    """
+    failed = quarantine.filter(~F.array_contains("reasons", "superseded")).select("gpdm")
+    return current_sheet(sheet).join(failed, "gpdm", "left_anti")
+
+
 def sheet_revisions(sheet: DataFrame) -> DataFrame:
     """What each later export changed about a company: one row per changed value.
 

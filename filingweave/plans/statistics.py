@@ -101,32 +101,23 @@ def similar_supply_bases(supplier_edges: DataFrame, threshold: float = 0.5,
 
 def shared_holder_pairs(holding_edges: DataFrame, min_ratio: float = 5.0,
                         min_shared: int = 2) -> DataFrame:
-    """Pairs of companies with at least ``min_shared`` large holders in common.
+    """Pairs of companies with at least ``min_shared`` (two or more) large holders in common.
 
     A large holder of a company holds at least ``min_ratio`` percent of it
-    (``holding_edges``: ``startnode`` holder, ``endnode`` company, ``ratio``).
-    Exact, with prefix filtering for an overlap threshold: holders are
-    ordered rarest first, and two sets sharing ``k`` holders must share one
-    among the first ``|S| - k + 1`` of each. A custodian that is a large
-    holder of very many companies sorts last and stays out of the prefixes
-    of all but the smallest sets, so no quadratic pairing of its companies
-    takes place; pairs are still found through their other holders.
-    Returns ``a, b, shared`` with ``a < b``.
+    (``holding_edges``: ``startnode`` holder, ``endnode`` company, ``ratio``),
+    so a company has at most ``100 / min_ratio`` of them and few pairs of
+    them. Companies are joined on such pairs of holders: whatever meets is a
+    result, and a custodian that many companies share adds no work by itself.
+    Companies with ``n`` holders in common meet ``n * (n - 1) / 2`` times,
+    which gives ``n``. Returns ``a, b, shared`` with ``a < b``.
     """
-    members = holding_edges.filter(F.col("ratio") >= F.lit(min_ratio)).select(
-        F.col("endnode").alias("c"), F.col("startnode").alias("s")).distinct()
-    sizes = members.groupBy("c").agg(F.count(F.lit(1)).alias("size")).filter(
-        F.col("size") >= min_shared)
-    members = members.join(sizes, "c")
-    freq = members.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
-    ranked = members.join(freq, "s").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("c").orderBy("df", "s")))
-    prefix = ranked.filter(F.col("pos") <= F.col("size") - F.lit(min_shared) + 1).select("c", "s")
-    candidates = prefix.select(F.col("c").alias("a"), "s").join(
-        prefix.select(F.col("c").alias("b"), "s"), "s").filter(F.col("a") < F.col("b")).select(
-        "a", "b").distinct()
-    sets = members.groupBy("c").agg(F.array_sort(F.collect_set("s")).alias("set"))
-    pairs = candidates.join(sets.select(F.col("c").alias("a"), F.col("set").alias("set_a")), "a") \
-        .join(sets.select(F.col("c").alias("b"), F.col("set").alias("set_b")), "b")
-    out = pairs.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).cast("long").alias("shared"))
-    return out.filter(F.col("shared") >= F.lit(min_shared))
+    if min_shared < 2:
+        raise ValueError("min_shared must be 2 or more")
+    members = holding_edges.filter(F.col("ratio") >= F.lit(min_ratio)).groupBy(F.col("endnode").alias("c")).agg(
+        F.array_sort(F.collect_set("startnode")).alias("holders"))
+    duos = members.select("c", F.posexplode("holders").alias("at", "first"), "holders").select(
+        "c", "first", F.explode(F.slice("holders", F.col("at") + 2, F.size("holders"))).alias("second"))
+    met = duos.withColumnRenamed("c", "a").join(duos.withColumnRenamed("c", "b"), ["first", "second"]).filter(
+        F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    shared = F.round((1 + F.sqrt(1 + 8 * F.col("n"))) / 2).cast("long")
+    return met.select("a", "b", shared.alias("shared")).filter(F.col("shared") >= F.lit(min_shared))

@@ -21,24 +21,19 @@ from filingweave.sources.store import RunStore, new_run_id, shared_dir
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_officer_records, read_sheet
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current sheet, written once for this job to the shared folder and read back.
-
-    Staging branches each need different columns, so without this every branch
-    would repeat the reduction (a shuffle of the sheet on ``gpdm``). The written
-    Parquet table keeps column pruning for every branch.
-    """
-    store, run = RunStore(spark, f"{_base(spark)}/current_sheet"), new_run_id()
-    # A private intermediate: written to a fresh folder, not committed.
-    store.write(sheet.current_sheet(read_sheet(spark, data_dir)), "current_sheet", run)
-    return store.read("current_sheet", run)
+def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
+    """Every table of the graph build, as plans that read only the columns they need of the sheet."""
+    return build.graph_from_sheet(read_sheet(spark, data_dir))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
-    current = _current(spark, data_dir)
-    staged = build.LazyTables(tuple(staging.STAGING_BUILDERS),
-                              lambda name: staging.STAGING_BUILDERS[name](current))
-    return build.graph_tables(staged)
+def _whole_graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
+    """The same for jobs that use every table: the current sheet and the cleaned names are written once."""
+    store, run = RunStore(spark, f"{_base(spark)}/graph_inputs"), new_run_id()
+    # Private intermediates: written to fresh folders, not committed.
+    store.write(sheet.current_sheet(read_sheet(spark, data_dir)), "current_sheet", run)
+    staged = staging.staging_tables(store.read("current_sheet", run))
+    store.write(build.graph_tables(staged).cleaned, "cleaned", run)
+    return build.graph_tables(staged, cleaned=store.read("cleaned", run))
 
 
 def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -207,12 +202,10 @@ def sheet_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sheet rows that break an export rule, with their reasons.
 
-    Writes the quarantine list and returns it read back; ``stage_disclosures``
-    passes the current rows on to staging.
+    Writes the quarantine list, and beside it the current rows that break no
+    rule, ready for staging. Returns the list read back.
     """
-    out = jobs.write_tables({"quarantine": sheet.validate_sheet(read_sheet(spark, data_dir))},
-                            RunStore(spark, f"{_base(spark)}/quarantine"))
-    return out["quarantine"]
+    return jobs.check_sheet(read_sheet(spark, data_dir), RunStore(spark, f"{_base(spark)}/quarantine"))["quarantine"]
 
 
 # Stored graph ----------------------------------------------------------------
@@ -250,14 +243,10 @@ def delete_nodes_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guarded delete report for industry nodes.
 
     When no industry node has an edge the reduced graph is written;
-    otherwise nothing is written and the report shows ``deleted = 0``.
-    ``PropertyGraph.delete_nodes(label, detach=False)`` raises in that case.
+    otherwise an error is logged, nothing is written and the report shows
+    ``deleted = 0``.
     """
-    graph = _stored(spark, data_dir)
-    report = stored.delete_nodes_guarded(graph, "industry")
-    if report.first()["attached"] == 0:
-        jobs.write_graph(graph.delete_nodes("industry", detach=False), _graph_versions(spark))
-    return report
+    return jobs.delete_unattached(_stored(spark, data_dir), "industry", _graph_versions(spark))
 
 
 def delete_edges_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +301,7 @@ def merge_graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
     The merged nodes and edges are written as one committed run.
     """
     nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
-    tables = _graph(spark, data_dir)
+    tables = _whole_graph(spark, data_dir)
     out = jobs.write_tables({"nodes": stored.updated_nodes(nodes, tables),
                              "edges": stored.updated_edges(edges, tables)},
                             RunStore(spark, f"{_base(spark)}/merged_graph"))
@@ -322,7 +311,7 @@ def merge_graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What upserting the built graph changes in the stored graph."""
     nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
-    tables = _graph(spark, data_dir)
+    tables = _whole_graph(spark, data_dir)
     return stored.change_counts(
         stored.merge_nodes(nodes), stored.updated_nodes(nodes, tables),
         stored.merge_edges(edges), stored.updated_edges(edges, tables),

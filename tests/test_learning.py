@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingweave import tasks
+from filingweave.plans.learning import infer_missing_industry
 from filingweave.plans.sql_checks import CLEAN_COUNTERPARTIES_SQL
 from support import duck, rows
 
@@ -51,3 +52,16 @@ def test_industry_accuracy_and_coverage(spark, sf):
     assert all(t == labelled[g] for g, (t, _) in test.items())
     assert all(p in trained for _, _, _, p in out)
     assert sum(t == p for t, p in test.values()) / len(test) >= 0.6
+
+
+def test_industry_of_a_company_without_products_follows_its_scope(spark):
+    # Invented companies: the product or, without one, the scope tells the industry.
+    known = [(f"{i:06}.SZ", product, f"销售；{scope}。", f"{industry}-其他")
+             for i in range(40) for product, scope, industry in [
+                 [("水泵", "机械加工", "制造业"), ("稻米", "粮食种植", "农业"), (None, "粮食种植", "农业")][i % 3]]]
+    asked = [("900001.SZ", None, "销售；粮食种植。", None), ("900002.SZ", None, "销售；机械加工", "--"),
+             ("900003.SZ", "热水泵", None, None), ("900004.SZ", None, None, None)]
+    current = spark.createDataFrame(known + asked, "gpdm string, zycp string, jyfw string, hymc string")
+    found = {r["gpdm"]: r["predicted"] for r in infer_missing_industry(current).where("split = 'apply'").collect()}
+    assert [found[f"90000{i}.SZ"] for i in (1, 2, 3)] == ["农业", "制造业", "制造业"]
+    assert found["900004.SZ"] in ("农业", "制造业")

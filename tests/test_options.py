@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from filingweave import schemas, tasks
-from filingweave.operators.graph import GraphConstraintError
-from filingweave.plans import stored
+from filingweave.operators.graph import GraphConstraintError, PropertyGraph
+from filingweave.plans import jobs, stored
 from filingweave.plans.build import graph_from_sheet
+from filingweave.plans.sheet import current_sheet
 from filingweave.rules import BuildOptions
-from filingweave.sources.tables import read_graph_nodes, read_sheet
+from filingweave.sources.store import RunStore
+from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_sheet
 from support import rows
 
 
@@ -69,3 +72,32 @@ def test_records_hold_exactly_the_set_properties(spark, data_root):
         expected = {p: node[p] for p in schemas.NODE_PROPERTIES if node[p] is not None}
         expected = {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in expected.items()}
         assert parsed["properties"] == expected
+
+
+def test_refused_delete_is_logged_and_writes_nothing(spark, data_root, tmp_path, caplog):
+    graph = PropertyGraph.from_stored(read_graph_nodes(spark, f"{data_root}/sf0.001"),
+                                      read_graph_edges(spark, f"{data_root}/sf0.001"))
+    store = RunStore(spark, str(tmp_path / "graph"))
+    refused = jobs.delete_unattached(graph, "industry", store).first()
+    assert refused["attached"] > 0 and refused["deleted"] == 0
+    assert [r.levelname for r in caplog.records if "not deleted" in r.getMessage()] == ["ERROR"]
+    assert store.latest_run() is None
+    free = graph.delete_edges("company_hasindustryof_industry")
+    done = jobs.delete_unattached(free, "industry", store).first()
+    assert done["deleted"] == done["nodes"] > 0
+    assert store.read("nodes", store.latest_run()).where("label = 'industry'").count() == 0
+
+
+def test_sheet_check_passes_on_the_current_rows_that_break_no_rule(spark, data_root, tmp_path):
+    given = read_sheet(spark, f"{data_root}/odd")
+    out = jobs.check_sheet(given, RunStore(spark, str(tmp_path / "checked")))
+    failed = {(r["gpdm"], r["source_file"]) for r in out["quarantine"].collect()}
+    current = [(r["gpdm"], r["source_file"]) for r in current_sheet(given).collect()]
+    passed = [(r["gpdm"], r["source_file"]) for r in out["passed"].collect()]
+    assert passed and sorted(passed) == sorted(row for row in current if row not in failed)
+
+
+def test_one_table_reads_only_its_own_columns_of_the_sheet(spark, data_root):
+    plan = tasks.industry_nodes(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    read = {column for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    assert read == {"gpdm", "source_file", "exported_at", "hymc", "hydm"}

@@ -110,3 +110,15 @@ def test_shared_holders_with_a_custodian_in_every_company(spark):
         if shared >= 2:
             expected[(a, b)] = shared
     assert got == expected
+
+
+def test_two_custodians_make_a_result_of_every_pair_they_share(spark):
+    from filingweave.plans.statistics import shared_holder_pairs
+    # Invented holders: two custodians share every third company, a third one is in all of them.
+    holdings = {f"c{i:02}": {"all"} | ({"one", "two"} if i % 3 == 0 else {f"own{i}"}) for i in range(30)}
+    edges = spark.createDataFrame([(h, c, 5.0) for c, hs in holdings.items() for h in hs] * 2,
+                                  "startnode string, endnode string, ratio double")
+    every = {(a, b): len(holdings[a] & holdings[b]) for a, b in combinations(sorted(holdings), 2)}
+    for least in (2, 3, 4):
+        got = {(r[0], r[1]): r[2] for r in rows(shared_holder_pairs(edges, min_shared=least))}
+        assert got == {pair: n for pair, n in every.items() if n >= least}
