@@ -259,14 +259,17 @@ def _large_clusters(members: DataFrame, shingle: int, percent: int) -> DataFrame
     first = _confirmed(alone(dealt.withColumn("with", F.explode(cells)), "with"), shingle, percent).checkpoint()
     joined = _joined(first).checkpoint()
     placed = dealt.join(joined.withColumnRenamed("uid", "member"), "member")
-    sizes = placed.groupBy("cluster", "component").count()
-    main = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    apart = placed.join(main, "cluster").withColumn("stray", F.col("component") != F.col("main"))
-    homes = apart.where("stray AND block > 0").select("cluster", F.col("block").alias("home")).distinct()
+    sizes = placed.groupBy("cluster", "component", "blocks").count()
+    main = sizes.groupBy("cluster", "blocks").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    # Joined block by block, so that no cluster fills a task.
+    main = main.select("cluster", "main", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    apart = placed.join(main, ["cluster", "block"]).withColumn("stray", F.col("component") != F.col("main"))
+    homes = apart.where("stray AND block > 0").select("cluster", "blocks", F.col("block").alias("home")).distinct()
     if homes.isEmpty():
         return joined
     # Strays of each block meet all members of every other block.
-    met = apart.join(homes, "cluster").where("block != home OR stray").where("block > 0")
+    homes = homes.select("cluster", "home", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
+    met = apart.join(homes, ["cluster", "block"]).where("block != home OR stray")
     met = met.select("cluster", "member", "text", "home", F.explode(F.when(
         F.col("block") == F.col("home"), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))).alias("with"))
     second = _confirmed(alone(met.where("home != with"), "home", "with"), shingle, percent)
