@@ -295,27 +295,27 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.export_records(stored.merge_nodes(read_graph_nodes(spark, data_dir)))
 
 
+def _updated_graph(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Stored ``nodes`` and ``edges`` upserted with the built graph, written to ``folder`` as one committed run."""
+    tables = _whole_graph(spark, data_dir)
+    return jobs.write_tables({"nodes": stored.updated_nodes(read_graph_nodes(spark, data_dir), tables),
+                              "edges": stored.updated_edges(read_graph_edges(spark, data_dir), tables)},
+                             RunStore(spark, f"{_base(spark)}/{folder}"))
+
+
 def merge_graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored nodes upserted with the graph built from the sheet.
 
     The merged nodes and edges are written as one committed run.
     """
-    nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
-    tables = _whole_graph(spark, data_dir)
-    out = jobs.write_tables({"nodes": stored.updated_nodes(nodes, tables),
-                             "edges": stored.updated_edges(edges, tables)},
-                            RunStore(spark, f"{_base(spark)}/merged_graph"))
-    return out["nodes"]
+    return _updated_graph(spark, data_dir, "merged_graph")["nodes"]
 
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What upserting the built graph changes in the stored graph."""
-    nodes, edges = read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir)
-    tables = _whole_graph(spark, data_dir)
-    return stored.change_counts(
-        stored.merge_nodes(nodes), stored.updated_nodes(nodes, tables),
-        stored.merge_edges(edges), stored.updated_edges(edges, tables),
-    )
+    """What upserting the built graph changes in the stored graph, which stays as it is."""
+    after = _updated_graph(spark, data_dir, "graph_preview")
+    return stored.change_counts(stored.merge_nodes(read_graph_nodes(spark, data_dir)), after["nodes"],
+                                stored.merge_edges(read_graph_edges(spark, data_dir)), after["edges"])
 
 
 # Analyses --------------------------------------------------------------------

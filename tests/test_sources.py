@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import types as T
 
 from filingweave.plans import jobs
+from filingweave.schemas import SHEET_SCHEMA
 from filingweave.sources.delimited import read_tsv, write_tsv
 from filingweave.sources.store import RunStore, new_run_id
 from filingweave.sources.tables import read_sheet
@@ -32,11 +33,15 @@ def _cell(ref, value, shared):
     return f'<c r="{ref}"><v>{value}</v></c>'
 
 
+def _letters(column):
+    return (_letters(column // 26 - 1) if column >= 26 else "") + chr(65 + column % 26)
+
+
 def _xlsx(path, table):
     shared: list[str] = []
     body = []
     for i, row in enumerate(table, start=1):
-        cells = "".join(_cell(f"{chr(65 + j)}{i}", v, shared) for j, v in enumerate(row))
+        cells = "".join(_cell(f"{_letters(j)}{i}", v, shared) for j, v in enumerate(row))
         body.append(f'<row r="{i}">{cells}</row>')
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
              f'<sheetData>{"".join(body)}</sheetData></worksheet>')
@@ -72,6 +77,25 @@ def test_workbooks_drop_footers_and_rename(spark, tmp_path):
     assert timed.filter("exported_at IS NULL OR received_at IS NULL").count() == 0
 
 
+def test_workbooks_are_staged(spark, tmp_path):
+    # An invented company in a workbook with a footer note.
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    company = {"gpdm": "000001.SZ", "gsmc": "甲公司", "clrq": 19910403.0, "zycp": "水泵、阀门", "dsz": "王一",
+               "gdmc": "乙公司;孙四", "gdcg1": 10.0}
+    header = [name for name in SHEET_SCHEMA.names if name not in ("source_file", "exported_at", "received_at")]
+    _xlsx(folder / "a.xlsx", [header, [company.get(name) for name in header], ["数据来源：示例"]])
+    store, run = RunStore(spark, str(tmp_path / "staging")), new_run_id()
+    counts = dict(rows(jobs.stage_workbooks(spark, str(folder), store, skip_footer=1, run_id=run)))
+    assert counts == {"company_basic_info": 1, "keydirector_info": 1, "shareholder_info": 2, "customer_info": 0,
+                      "supplier_info": 0, "industry_info": 1, "product_info": 2}
+    staged = jobs.staged_tables(store, run)
+    assert rows(staged["company_basic_info"].select("gpdm", "gsmc", "clrq")) == [
+        ("000001.SZ", "甲公司", dt.date(1991, 4, 3))]
+    assert sorted(rows(staged["shareholder_info"])) == [
+        ("000001.SZ", 0, "乙公司", 10.0, None), ("000001.SZ", 1, "孙四", None, None)]
+
+
 def test_tsv_round_trip_is_lossless(spark, tmp_path):
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("s", T.StringType()),
                            T.StructField("x", T.DoubleType()), T.StructField("d", T.DateType())])
