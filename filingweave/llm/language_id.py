@@ -11,6 +11,12 @@ The posterior of each language is the product of
 Declarations and hosts are counted over all rows by grouped aggregation. Only the
 profiles are fitted on a bounded sample of labelled rows.
 
+These weigh the known languages against each other. Text in another language, or in
+none, fits all profiles badly: its trigrams are far less likely than those of labelled
+text, even under the best profile. Whatever surrounds it, it has no known language and
+is not kept. The shorter a text, the worse it may fit, and codes such as numbers and
+keys do not count against the words around them.
+
 A missing declaration, host or suffix says nothing. A null or blank text has no
 language and is not kept. Repeated rows each get their result; an empty table gives
 an empty one.
@@ -18,6 +24,7 @@ an empty one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +38,14 @@ from filingweave.llm.joins import looked_up
 from filingweave.sources.store import ensure_checkpoint_dir
 
 BINS = 1 << 15
+_CODE = re.compile(r"\S*\d\S*")
 #: Labelled rows that the profiles are fitted on, at most about.
 SAMPLE_ROWS = 20_000
 #: Trigrams overlap and repeat: a text counts as this many independent ones at most.
 EVIDENCE = 60
+#: How far a text's mean log-probability per trigram may lie below that of labelled text,
+#: and how much further in all, which matters in short texts.
+MISFIT, SHORT_MISFIT = 4.3, 30.0
 #: How many documents a wider prior weighs as.
 SMOOTHING = 20.0
 
@@ -47,10 +58,22 @@ def _bins(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Profiles:
-    """``weights``: the log-probability of each trigram bin in each language."""
+    """``weights``: the log-probability of each trigram bin in each language; ``usual``: its mean over labelled text."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    usual: np.ndarray
+
+    def fit(self, text: str) -> np.ndarray:
+        """The text's mean log-probability per trigram in each language."""
+        return self.weights[_bins(text)].mean(axis=0, dtype=np.float64)
+
+    def knows(self, text: str, fit: np.ndarray) -> bool:
+        """Whether the text, or what it holds besides codes, is like labelled text of some language."""
+        if (self.usual - fit).min() <= MISFIT + SHORT_MISFIT / len(text):
+            return True
+        words = _CODE.sub(" ", text).strip()
+        return 0 < len(words) < len(text) and self.knows(words, self.fit(words))
 
 
 def fit_profiles(rows: DataFrame, text: str = "text", label: str = "lang", sample: int = SAMPLE_ROWS) -> Profiles:
@@ -76,9 +99,12 @@ def fit_profiles(rows: DataFrame, text: str = "text", label: str = "lang", sampl
     found = chosen.mapInArrow(count, "label string, bin long, count long").groupBy("label", "bin").agg(
         F.sum("count").alias("count")).toPandas()
     languages = tuple(sorted(found["label"].unique()))
-    counts = np.full((BINS, len(languages)), 0.5)
-    counts[found["bin"].to_numpy(np.int64), [languages.index(x) for x in found["label"]]] += found["count"].to_numpy(np.float64)
-    return Profiles(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    counts = np.zeros((BINS, len(languages)))
+    counts[found["bin"].to_numpy(np.int64), [languages.index(x) for x in found["label"]]] = found["count"].to_numpy(np.float64)
+    # New trigrams are as likely as they were in the sample, so a language with little text does not attract all odd ones.
+    total, kinds = counts.sum(axis=0), (counts > 0).sum(axis=0)
+    weights = np.log((counts + kinds / BINS) / (total + kinds))
+    return Profiles(languages, weights.astype(np.float32), (counts * weights).sum(axis=0) / total)
 
 
 def _best(scores: Column) -> Column:
@@ -93,7 +119,7 @@ def _shares(counts: Column, wider: Column) -> Column:
 
 def identify(rows: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text", declared: str | None = None,
              host: str | None = None, suffix: str | None = None, least: float = 0.5) -> DataFrame:
-    """``key, language, confidence, kept``; ``kept`` where the confidence reaches ``least``."""
+    """``key, language, confidence, kept``; ``kept`` where the text's language is known and the confidence reaches ``least``."""
     ensure_checkpoint_dir(rows.sparkSession)
     names = profiles.languages
     if not names:
@@ -108,8 +134,9 @@ def identify(rows: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
             scores = []
             for value in batch.column("text"):
                 line = value.as_py()
-                sums = profiles.weights[_bins(line)].mean(axis=0, dtype=np.float64) if line and not line.isspace() else None
-                scores.append(None if sums is None else ((sums - sums.max()) * min(EVIDENCE, len(line))).tolist())
+                fit = profiles.fit(line) if line and not line.isspace() else None
+                known = fit is not None and profiles.knows(line, fit)
+                scores.append(((fit - fit.max()) * min(EVIDENCE, len(line))).tolist() if known else None)
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in schema.names[:-1]),
                                               pa.array(scores, pa.list_(pa.float64()))], names=schema.names)
 

@@ -88,6 +88,27 @@ def test_declaration_and_host_decide_where_the_text_does_not(spark):
     assert got[100]["language"] == "de" and not got[101]["kept"]
 
 
+def test_text_in_no_known_language_is_not_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(3)
+    # Made up for this test: random letters; the other texts open the Universal Declaration of Human Rights.
+    unknown = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for _ in range(5)] + [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。"]
+    known = ["All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience.",
+             "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt.",
+             "The order 4734663219866878 has the key 40d78a45c418324758e099eb7cb89bc0f5fa9f62d1", "Yes."]
+    rows = [(-1 - i, text, lang) for i, text in enumerate(unknown + known) for lang in [None if i % 2 else "en"]]
+    mixed = docs.unionByName(spark.createDataFrame(rows, docs.schema))
+    got = language_id.identify(mixed, language_id.fit_profiles(mixed), declared="lang").toPandas().set_index("doc_id")
+    assert not got.loc[[-1 - i for i in range(len(unknown))], "kept"].any()
+    assert got.loc[[-1 - i for i in range(len(unknown), len(rows))], "kept"].all()
+    written = docs.where("trim(text) != ''").toPandas()["doc_id"]
+    assert got.loc[written, "kept"].all()
+
+
 def test_resampling_prefers_wanted_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
