@@ -9,7 +9,8 @@ The posterior of each language is the product of
   turn is smoothed towards that of the whole corpus.
 
 Declarations and hosts are counted over all rows by grouped aggregation. Only the
-profiles are fitted on a bounded sample of labelled rows.
+profiles are fitted on a bounded sample of labelled rows, drawn language by language, so
+that rare ones have a profile too.
 
 These weigh the known languages against each other. Text in another language, or in
 none, fits all profiles badly: its trigrams are far less likely than those of labelled
@@ -77,12 +78,14 @@ class Profiles:
 
 
 def fit_profiles(rows: DataFrame, text: str = "text", label: str = "lang", sample: int = SAMPLE_ROWS) -> Profiles:
-    """Profiles of the languages in ``label``, from a random ``sample`` of the rows that have one."""
+    """Profiles of all languages in ``label``, each from an equal part of a random ``sample`` of the labelled rows."""
     labelled = rows.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
-    total = labelled.count()
-    share = int(min(1.0, sample / max(1, total)) * (1 << 30))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
+        F.col(label).alias("label"), F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 30)).alias("place"))
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("rows"), F.min("place").alias("first")).collect()
+    # At least the first text of each language.
+    most = [(r["label"], max(r["first"], int(sample / len(sizes) / r["rows"] * (1 << 30)))) for r in sizes]
+    limits = F.broadcast(rows.sparkSession.createDataFrame(most, "label string, most long"))
+    chosen = labelled.join(limits, "label").where("place <= most").select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}

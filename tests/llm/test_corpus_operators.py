@@ -79,6 +79,12 @@ def test_language_evidence_on_held_out_rows(spark, data_root):
     assert got.where("language = lang").count() >= 0.95 * got.count()
 
 
+def test_rare_languages_have_a_profile(spark):
+    rows = [(f"the cat and the dog {i}", "en") for i in range(3_000)] + [("de kat en de hond", "nl"), (None, "fr"), ("x", None)]
+    profiles = language_id.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert profiles.languages == ("en", "nl")
+
+
 def test_declaration_and_host_decide_where_the_text_does_not(spark):
     texts = [("the cat and the dog", "en", "a"), ("der hund und die katze", "de", "b")] * 40
     rows = [(i, *t) for i, t in enumerate(texts)] + [(100, "x1", "de", "b"), (101, None, "de", "b")]
