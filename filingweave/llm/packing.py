@@ -5,7 +5,8 @@ longer ones first fill whole windows of the longest tier. Each window starts wit
 a document of its own tier and is then filled from shorter ones, largest fitting
 first; only where nothing fits is a document cut. So every sequence is exactly as
 long as its tier, but for the last one of a block. Sequences of a tier are grouped
-into training steps that hold the same number of ids.
+into training steps that have room for the same number of ids. A step goes on from
+block to block; only the last step of each tier in a task may have fewer sequences.
 
 Blocks of a few million ids are packed as they stream through a task: no shuffle,
 bounded memory, and at most one short sequence a block.
@@ -124,8 +125,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", t
     given = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *(T.StructField(n, t) for n, t in SCHEMA)])
 
-    def packed(keys: list, ids: list[bytes], first: int, step: int) -> tuple[pa.RecordBatch, int, int]:
-        rows, steps = [], {}
+    def packed(keys: list, ids: list[bytes], first: int, step: int, steps: dict[int, list[int]]) -> tuple[pa.RecordBatch, int, int]:
+        """``steps``: each tier's open step and the sequences it still takes, carried on to the next block."""
+        rows = []
         for number, (tier, pieces) in enumerate(pack([len(x) // 4 for x in ids]), first):
             if tier not in steps or steps[tier][1] == 0:
                 steps[tier], step = [step, STEP_IDS // tier], step + 1
@@ -145,7 +147,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(vocabulary)
         number = step = TaskContext.get().partitionId() << 36
-        keys, ids, size = [], [], 0
+        keys, ids, size, steps = [], [], 0, {}
         for batch in batches:
             kinds[0] = batch.schema.field("key").type
             for at in range(0, len(batch), _SLICE):
@@ -155,10 +157,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", t
                 ids += new
                 size += sum(map(len, new)) // 4
                 if size >= BLOCK_IDS:
-                    out, number, step = packed(keys, ids, number, step)
+                    out, number, step = packed(keys, ids, number, step, steps)
                     keys, ids, size = [], [], 0
                     yield out
         if ids:
-            yield packed(keys, ids, number, step)[0]
+            yield packed(keys, ids, number, step, steps)[0]
 
     return given.mapInArrow(run, schema)
