@@ -81,11 +81,12 @@ def _linked(parts: DataFrame, keys: list[str], scope: int) -> DataFrame:
     spans = parts.select(*keys, F.inline(F.concat("strong", "weak"))).withColumn("role", role).withColumn(
         "bucket", F.floor(F.col("start") / scope))
     crowd = spans.groupBy(*keys, "bucket", "role").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    near = crowd.select(*keys, F.col("role").alias("other"), "first", "last",
-                        F.explode(F.array(*(F.col("bucket") + d for d in (-1, 0, 1)))).alias("bucket"))
+    near = crowd.select(*(F.col(k).alias(f"near_{k}") for k in keys), F.col("role").alias("other"), "first", "last",
+                        F.explode(F.array(*(F.col("bucket") + d for d in (-1, 0, 1)))).alias("near_bucket"))
     weak = spans.where(F.col("kind") >= len(STRONG))
     within = F.least(F.abs(F.col("first") - F.col("start")), F.abs(F.col("last") - F.col("start"))) <= scope
-    found = weak.join(near, [*keys, "bucket"]).where(within & (F.col("other") != F.col("role"))).groupBy(
+    same = [F.col(k).eqNullSafe(F.col(f"near_{k}")) for k in keys]  # a document may have no key
+    found = weak.join(near, [*same, F.col("bucket") == F.col("near_bucket")]).where(within & (F.col("other") != F.col("role"))).groupBy(
         *keys, "start", "kind", "end", "role").agg(F.bit_or("other").alias("others"))
     enough = F.lit(False)
     for own, choices in NEEDS.items():
