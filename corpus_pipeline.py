@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingweave.llm import language_id, near_duplicates, packing, quality_rules, secret_scan
-from filingweave.llm.joins import without
+from filingweave.llm.joins import sized, without
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
 
 
@@ -28,8 +28,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"), "doc_id")
+    """Keep one document of each group of near copies, and one row of each document.
+
+    Rows with the same id but different texts are different documents.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    repeated = sized(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    # Only repeated rows are shuffled.
+    single = keyed.join(repeated, "_key", "left_anti").unionByName(
+        keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return without(single, near_duplicates.near_duplicates(keyed, "_key").where("NOT kept"), "_key").drop("_key")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

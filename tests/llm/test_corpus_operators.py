@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from filingweave.llm import language_id, near_duplicates, resampling, vector_graph
 
 
@@ -50,6 +51,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowded):
     assert got[90]["n_shingles"] == 0 and got[92]["n_shingles"] == 1
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    first, copy, other, third = *_copies(1, 2, 2), *_copies(2, 1, 1)[1:], "a text of its own without an id"
+    rows = [(1, first), (1, first), (2, copy), (3, first), (3, other), (3, other), (None, third), (4, third + " and more of it")]
+    got = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(got) == 4 and len({r["text"] for r in got} & {first, copy}) == 1
+    assert {(3, other), (None, third), (4, third + " and more of it")} < {tuple(r) for r in got}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
