@@ -208,7 +208,7 @@ def _confirmed(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     return rows.groupBy("group").applyInArrow(confirm, _FOUND)
 
 
-def _grouped(edges: DataFrame) -> DataFrame:
+def grouped_links(edges: DataFrame) -> DataFrame:
     """``uid, component``: the least node that each node of ``edges`` (``src, dst``) reaches.
 
     Each task first joins up to :data:`TASK_LINKS` links by itself. Only where they
@@ -241,7 +241,7 @@ def _grouped(edges: DataFrame) -> DataFrame:
 
 def _joined(found: DataFrame) -> DataFrame:
     """``uid, component`` from members whose components were found in several cells."""
-    return _grouped(found.select(F.col("component").alias("src"), F.col("member").alias("dst")))
+    return grouped_links(found.select(F.col("component").alias("src"), F.col("member").alias("dst")))
 
 
 def _large_clusters(members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -327,7 +327,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     across = _compared(leaders.join(signatures, "member"), groups, apart // 2, 2 * (apart // 2) + apart)
     edges = links.where("node IS NULL").unionByName(across).select("src", "dst").distinct()
 
-    clusters = _grouped(edges).select(
+    clusters = grouped_links(edges).select(
         F.col("uid").alias("member"), F.col("component").alias("cluster")).checkpoint()
     sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster")
     # Texts are shuffled once; only those of clustered documents are kept for both kinds of clusters.

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingweave.llm import (
-    byte_bpe, language_id, near_duplicates, packing, quality_rules, resampling, secret_scan, sharding, url_filter, vector_graph,
+    byte_bpe, language_id, near_duplicates, packing, quality_rules, resampling, secret_scan, sharding, url_filter,
+    vector_duplicates, vector_graph,
 )
 
 SHARDS = 8
@@ -87,6 +88,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_graph.search(vector_graph.build_index(vectors), vectors.where("vec_id % 50 = 0"))
 
 
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's near copies under its label: how many, and the group that they form."""
+    return vector_duplicates.near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language from its text, its declared language and its source."""
     docs = _table(spark, sf_dir, "documents")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,11 +116,15 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
+def takes_part(vector: Column) -> Column:
+    """Whether a vector of doubles is finite throughout and not all zero; null for no vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(vector, lambda x: x != 0)
+
+
 def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """``key, vector`` (doubles) of the rows that take part."""
     vectors = rows.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
-    return vectors.where(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-                         & F.exists("vector", lambda x: x != 0))
+    return vectors.where(takes_part(F.col("vector")))
 
 
 def build_index(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", nearest: int = 5) -> DataFrame:
