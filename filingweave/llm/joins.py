@@ -20,10 +20,19 @@ def sized(side: DataFrame) -> DataFrame:
     return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as keep it apart from the columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``rejected``; rows without a key stay."""
-    gone = rejected.select(F.col(key).alias("_gone")).distinct()
-    return docs.join(sized(gone), F.col(key) == F.col("_gone"), "left_anti")
+    name = unused(docs, "gone")
+    gone = rejected.select(F.col(key).alias(name)).distinct()
+    return docs.join(sized(gone), F.col(key) == F.col(name), "left_anti")
 
 
 def looked_up(rows: DataFrame, table: DataFrame, by: list[str], bears: str) -> DataFrame:

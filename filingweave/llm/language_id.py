@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingweave.llm.joins import looked_up
+from filingweave.llm.workers import thrifty
 from filingweave.sources.store import ensure_checkpoint_dir
 
 BINS = 1 << 15
@@ -99,7 +100,7 @@ def fit_profiles(rows: DataFrame, text: str = "text", label: str = "lang", sampl
                                              names=["label", "bin", "count"])
 
     # At most BINS rows a language.
-    found = chosen.mapInArrow(count, "label string, bin long, count long").groupBy("label", "bin").agg(
+    found = chosen.mapInArrow(thrifty(count), "label string, bin long, count long").groupBy("label", "bin").agg(
         F.sum("count").alias("count")).toPandas()
     languages = tuple(sorted(found["label"].unique()))
     counts = np.zeros((BINS, len(languages)))
@@ -143,7 +144,7 @@ def identify(rows: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in schema.names[:-1]),
                                               pa.array(scores, pa.list_(pa.float64()))], names=schema.names)
 
-    scored = given.mapInArrow(score, schema).checkpoint()
+    scored = given.mapInArrow(thrifty(score), schema).checkpoint()
     counts = F.array(*(F.count(F.when(_best(F.col("scores")) == k, 1)).cast("double") for k in range(len(names))))
     even = F.array(*[F.lit(1 / len(names))] * len(names))
     borne = F.count("*").alias("borne")

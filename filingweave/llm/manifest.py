@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 from filingweave.sources.store import ensure_checkpoint_dir
 
+#: Levels that one plan hands proofs down.
+PLANNED = 4
+
+
 def leaf_digest(*values: Column) -> Column:
     """The digest of a row: each value as its length in UTF-8 bytes, a colon and itself; a null is ``-``."""
     texts = [v.cast("string") for v in values]
@@ -99,6 +103,8 @@ def _proven(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, run: in
         proof = F.when(F.col("around").isNull(), F.col("proof")).otherwise(F.concat(F.array("around"), "proof"))
         found = level.join(up, parent).withColumn("proof", proof).drop("around", "its_tree", "its_index")
         above = found.unionByName(tops.where(F.col("height") == height).drop("height")) if height else found
+        if height % PLANNED == PLANNED - 1:
+            above = above.checkpoint()
     return above if levels else leaves.join(above, ["tree", "index"])
 
 

@@ -17,7 +17,8 @@ Groups of copies do not multiply work. Equal sets are one member throughout. A n
 compares its members with a few leaders, which by the triangle inequality loses no
 pair, and a crowded node is dealt to several tasks whose leaders are compared
 afterwards. A large cluster is confirmed in blocks that all hold the same pivot
-block; only members that did not join the main group are then compared further.
+block; members of other blocks are then compared only if they are not joined yet and
+share one of their rarest shingles.
 
 Words are runs of characters other than space, tab and line breaks, with A-Z in
 lower case. A document with fewer words than a shingle has one shingle, all of them;
@@ -39,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingweave.llm.hashing import BASE, mixed, word_hashes, word_places
+from filingweave.llm.workers import thrifty, thrifty_group
 from filingweave.operators.algorithms import connected_components
 from filingweave.sources.store import ensure_checkpoint_dir
 
@@ -148,7 +150,7 @@ def _compared(rows: DataFrame, groups: int, least: int, most: int) -> DataFrame:
         return pa.table({"src": src, "dst": dst, "node": pa.array(of, mask=(of == -1))})
 
     return rows.withColumn("group", F.pmod(F.xxhash64("node", "deal"), F.lit(groups))).groupBy("group").applyInArrow(
-        compare, _LINKS)
+        thrifty_group(compare), _LINKS)
 
 
 def _components(linked: np.ndarray) -> np.ndarray:
@@ -205,7 +207,7 @@ def _confirmed(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
                 component[lo:hi] = member[lo:hi][_components(linked_sets(sets, percent))]
         return pa.table({"cluster": cluster, "member": member, "component": component})
 
-    return rows.groupBy("group").applyInArrow(confirm, _FOUND)
+    return rows.groupBy("group").applyInArrow(thrifty_group(confirm), _FOUND)
 
 
 def grouped_links(edges: DataFrame) -> DataFrame:
@@ -232,7 +234,7 @@ def grouped_links(edges: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(list(parent), pa.int64()), pa.array([root(x) for x in parent], pa.int64())],
                                          names=["uid", "component"])
 
-    joined = written.coalesce(tasks).mapInArrow(join, "uid long, component long")
+    joined = written.coalesce(tasks).mapInArrow(thrifty(join), "uid long, component long")
     if tasks == 1:
         return joined
     joined = joined.checkpoint()
@@ -244,36 +246,62 @@ def _joined(found: DataFrame) -> DataFrame:
     return grouped_links(found.select(F.col("component").alias("src"), F.col("member").alias("dst")))
 
 
+_MET = T.StructType([*_FOUND, T.StructField("block", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
+
+
+def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, as many as any set that is similar enough must share one of.
+
+    All sets have to use the same ``common`` shingles (sorted) and ``counts`` for their order.
+    """
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    order = np.lexsort((shingles, np.where(common[at] == shingles, counts[at], 0)))
+    return shingles[order[:len(shingles) + 1 + -percent * len(shingles) // 100]]
+
+
+def _met_pivots(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """What :func:`_confirmed` finds in cells of a block and the pivot block, with each member's ``block`` and ``prefix``."""
+
+    def confirm(table: pa.Table) -> pa.Table:
+        table = table.sort_by("member")
+        member, block = table["member"].to_numpy(), table["block"].to_numpy()
+        sets = [shingle_set(t.as_py(), shingle) for t in table["text"]]
+        component = member[_components(linked_sets(sets, percent))]
+        common, counts = np.unique(np.concatenate([np.zeros(1, np.uint64), *(sets[k] for k in np.flatnonzero(block == 0))]), return_counts=True)
+        found = [_prefix(s, common, counts, percent).view(np.int64) if b else np.empty(0, np.int64) for s, b in zip(sets, block, strict=True)]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.table({"cluster": table["cluster"], "member": member, "component": component, "block": block,
+                         "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))})
+
+    return rows.groupBy("cluster", "with").applyInArrow(thrifty_group(confirm), _MET)
+
+
 def _large_clusters(members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``uid, component`` for clusters of ``members`` (``cluster, size, member, text``) too large for one cell."""
-    half = CLUSTER_ROWS // 2
-    blocks = F.ceil(F.col("size") / half).cast("int")
+    """``uid, component`` for clusters of ``members`` (``cluster, size, member, text``) too large for one cell.
+
+    Every block of a cluster meets itself and the pivot block, number 0. That joins the
+    copies of a text. Members of other blocks meet only where they share one of their
+    rarest shingles and are not joined yet, so pages that share no more than a template don't.
+    """
+    blocks = F.ceil(F.col("size") / (CLUSTER_ROWS // 2)).cast("int")
     dealt = members.select("cluster", "member", "text", blocks.alias("blocks"),
                            F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"))
-    # Every block meets itself and the pivot block, number 0.
     cells = F.when(F.col("block") == 0, F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
-
-    def alone(rows: DataFrame, *cell: str) -> DataFrame:
-        return rows.withColumn("cell", F.xxhash64(*cell)).withColumn("group", F.xxhash64("cluster", "cell"))
-
-    first = _confirmed(alone(dealt.withColumn("with", F.explode(cells)), "with"), shingle, percent).checkpoint()
+    first = _met_pivots(dealt.select("cluster", "member", "text", "block", F.explode(cells).alias("with")), shingle, percent).checkpoint()
     joined = _joined(first).checkpoint()
-    placed = dealt.join(joined.withColumnRenamed("uid", "member"), "member")
-    sizes = placed.groupBy("cluster", "component", "blocks").count()
-    main = sizes.groupBy("cluster", "blocks").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    # Joined block by block, so that no cluster fills a task.
-    main = main.select("cluster", "main", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    apart = placed.join(main, ["cluster", "block"]).withColumn("stray", F.col("component") != F.col("main"))
-    homes = apart.where("stray AND block > 0").select("cluster", "blocks", F.col("block").alias("home")).distinct()
-    if homes.isEmpty():
+    tokens = first.where("block > 0").select("cluster", "member", "block", F.explode("prefix").alias("token")).join(
+        joined.withColumnRenamed("uid", "member"), "member")
+    spots = tokens.groupBy("cluster", "token", F.col("block").alias("with")).agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    contested = spots.groupBy("cluster", "token").agg(F.min("least").alias("low"), F.max("most").alias("high"), F.count("*").alias("spots")).where(
+        "low != high AND spots > 1").select("cluster", "token").checkpoint()
+    if contested.isEmpty():
         return joined
-    # Strays of each block meet all members of every other block.
-    homes = homes.select("cluster", "home", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
-    met = apart.join(homes, ["cluster", "block"]).where("block != home OR stray")
-    met = met.select("cluster", "member", "text", "home", F.explode(F.when(
-        F.col("block") == F.col("home"), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))).alias("with"))
-    second = _confirmed(alone(met.where("home != with"), "home", "with"), shingle, percent)
-    return _joined(first.unionByName(second))
+    apart = (F.col("with") != F.col("block")) & ((F.col("least") != F.col("component")) | (F.col("most") != F.col("component")))
+    meets = tokens.join(contested, ["cluster", "token"]).join(spots.join(contested, ["cluster", "token"]), ["cluster", "token"]).where(
+        apart).select("cluster", "member", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")).distinct()
+    cell = F.xxhash64("low", "high")
+    met = meets.join(dealt.select("member", "text"), "member").withColumn("cell", cell).withColumn("group", F.xxhash64("cluster", "cell"))
+    return _joined(first.select("cluster", "member", "component").unionByName(_confirmed(met, shingle, percent)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80,
@@ -297,7 +325,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.binary(), pa.binary())))],
                 names=schema.names)
 
-    signed = given.mapInArrow(sign, schema).withColumn(
+    signed = given.mapInArrow(thrifty(sign), schema).withColumn(
         "digest", F.when(F.col("member").isNotNull(), F.col("digest"))).checkpoint()
     sets = signed.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("member").alias("member"), F.min("signature").alias("signature")).checkpoint()
@@ -312,7 +340,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 pa.array(np.repeat(batch.column("member").to_numpy(), paths.shape[1])), pa.array(paths.ravel())],
                 names=["member", "node"])
 
-    reached = sets.select("member", "signature").mapInArrow(branch, "member long, node long")
+    reached = sets.select("member", "signature").mapInArrow(thrifty(branch), "member long, node long")
     crowds = reached.groupBy("node").count().where("count > 1")
     deals = F.ceil(F.col("count") / NODE_ROWS)
     met = reached.join(crowds, "node").select("member", "node", F.when(

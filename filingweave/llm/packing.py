@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingweave.llm.word_tokens import WordTokenizer
+from filingweave.llm.workers import thrifty
 
 TIERS = (256, 512, 1024, 2048, 4096)
 BLOCK_IDS = 4_000_000
@@ -160,7 +161,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", t
                     out, number, step = packed(keys, ids, number, step, steps)
                     keys, ids, size = [], [], 0
                     yield out
+        tokenizer.forget()
         if ids:
             yield packed(keys, ids, number, step, steps)[0]
 
-    return given.mapInArrow(run, schema)
+    return given.mapInArrow(thrifty(run), schema)

@@ -16,12 +16,14 @@ result. Only the named columns are read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingweave.llm.joins import sized
+from filingweave.sources.store import ensure_checkpoint_dir
 
 IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4
 #: What must stand near a weak candidate of each role.
@@ -53,25 +55,42 @@ WEAK = (
 )
 KINDS = STRONG + WEAK
 _SPAN = "struct<start:int,kind:int,end:int>"
+#: Matches, or spans, that are summed up or cut out together.
+RUN = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """The spans of a kind: match lengths and the lengths between them, summed up from the left."""
+    """The spans of a kind: match lengths and the lengths between them, summed up from the left.
+
+    Sums run within runs of :data:`RUN` matches and then over the runs, so that a text
+    with very many matches takes time in proportion.
+    """
     number = KINDS.index(kind)
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    steps = F.transform(found, lambda m, i: F.struct(F.get(between, i).alias("gap"), F.length(m).alias("length"), m.alias("text")))
+    steps = F.zip_with(F.transform(F.split(text, kind.pattern, -1), F.length), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+                       lambda gap, m: F.struct(gap.alias("gap"), F.coalesce(F.length(m), F.lit(0)).alias("length"), m.alias("text")))
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
     def add(seen: Column, m: Column) -> Column:
         start = seen["at"] + m["gap"]
         part = F.length(F.regexp_extract(m["text"], kind.pattern, kind.group)) if kind.group else m["length"]
-        right = (part >= kind.least) & (part <= kind.most if kind.most else F.lit(True))
+        right = m["text"].isNotNull() & (part >= kind.least) & (part <= kind.most if kind.most else F.lit(True))
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + m["length"]).alias("end"))
         return F.struct((start + m["length"]).alias("at"),
                         F.when(right, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
 
-    spans = F.aggregate(steps, zero, add, lambda seen: seen["spans"])
+    def moved(run: Column, by: Column) -> Column:
+        return F.transform(run["spans"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end")))
+
+    runs = _bound(steps, lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(RUN)), lambda first: F.aggregate(F.slice(all_, first, RUN), zero, add)))
+    spans = _bound(runs, lambda all_: F.flatten(F.transform(all_, lambda run, k: _bound(
+        F.aggregate(F.slice(all_, F.lit(1), k), F.lit(0), lambda sum_, r: sum_ + r["at"]), lambda by: moved(run, by)))))
     return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
@@ -100,11 +119,13 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
 
     ``scope``: the most characters between the starts of parts that belong together.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     raw = F.coalesce(F.col(text), F.lit(""))
     keys = [key, "text_hash"]
+    # The texts are read once; parts are linked from this short table.
     scanned = docs.select(F.col(key), F.xxhash64(raw).alias("text_hash"),
                           F.concat(*(_matches(raw, k) for k in STRONG)).alias("strong"),
-                          F.concat(*(_matches(raw, k) for k in WEAK)).alias("weak"))
+                          F.concat(*(_matches(raw, k) for k in WEAK)).alias("weak")).checkpoint()
     linked = _linked(scanned.where(F.size("weak") > 0), keys, scope)
     joined = scanned.alias("s").join(
         linked.alias("l"), F.col(f"s.{key}").eqNullSafe(F.col(f"l.{key}")) & (F.col("s.text_hash") == F.col("l.text_hash")), "left")
@@ -123,15 +144,26 @@ def masked(text: Column, spans: Column, mark: str) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mark``."""
     zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(seen: Column, s: Column) -> Column:
-        apart = s["start"] >= seen["at"]
-        before = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"),
-                        F.when(apart, F.concat(seen["parts"], F.array(before, F.lit(mark)))).otherwise(seen["parts"]).alias("parts"))
-
-    rest = F.aggregate(F.sort_array(spans), zero, add, lambda seen: F.concat(
+    def cut(piece: Column, start: Column) -> Callable[[Column, Column], Column]:
+        def add(seen: Column, s: Column) -> Column:
+            before = F.substring(piece, seen["at"] - start + 1, s["start"] - seen["at"])
+            return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.when(
+                s["start"] >= seen["at"], F.concat(seen["parts"], F.array(before, F.lit(mark)))).otherwise(seen["parts"]).alias("parts"))
+        return add
+
+    def add_run(seen: Column, run: Column) -> Column:
+        """A run of spans, cut out of the piece of text that they stand in."""
+        length = F.greatest(F.element_at(run, -1)["start"] - seen["at"], F.lit(0))
+        done = _bound(F.substring(text, seen["at"] + 1, length), lambda piece: F.aggregate(
+            run, F.struct(seen["at"].alias("at"), F.array().cast("array<string>").alias("parts")), cut(piece, seen["at"])))
+        return _bound(done, lambda d: F.struct(
+            d["at"].alias("at"), F.array_append(seen["parts"], F.array_join(d["parts"], "")).alias("parts")))
+
+    runs = _bound(F.sort_array(spans), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(RUN)), lambda first: F.slice(all_, first, RUN)))
+    whole = F.aggregate(runs, zero, add_run, lambda seen: F.concat(
         F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "<SECRET>") -> DataFrame:

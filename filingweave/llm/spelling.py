@@ -26,14 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingweave.llm.workers import thrifty, thrifty_group
 from filingweave.sources.store import ensure_checkpoint_dir
 
 LETTERS = "A-Za-zÀ-ÿ"
 GROUPS = 16
 #: Words in one task's part of the trie, in a leaf, and search states that are followed at once.
-PART_WORDS, LEAF_WORDS, STATES = 20_000, 12, 200_000
+PART_WORDS, LEAF_WORDS, STATES = 20_000, 12, 100_000
 #: Distinct words that a counting task holds before it passes them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 #: Longer words are compared one by one.
 _WIDE = 32
 
@@ -57,7 +58,7 @@ def word_counts(docs: DataFrame, text: str = "text", letters: str = LETTERS, sho
                     seen.clear()
         yield counted()
 
-    return docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(thrifty(count), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def paths(words: list[str]) -> np.ndarray:
@@ -223,9 +224,9 @@ def near_words(words: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*some.columns, pa.array(cell.view(np.int64)), pa.array(np.full(len(rows), k == 0))],
                                                      names=["word", "n", "part", "own"])
 
-    met = known.mapInArrow(visiting, "word string, n long, part long, own boolean")
+    met = known.mapInArrow(thrifty(visiting), "word string, n long, part long, own boolean")
     found = met.groupBy("part").applyInArrow(
-        lambda rows: _best(rows["word"].to_pylist(), rows["n"].to_numpy(), rows["own"].to_numpy()),
+        thrifty_group(lambda rows: _best(rows["word"].to_pylist(), rows["n"].to_numpy(), rows["own"].to_numpy())),
         "word string, n_near long, near_n long, near string")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from filingweave.llm.joins import looked_up, sized
 from filingweave.llm.near_duplicates import grouped_links
 from filingweave.llm.vector_graph import takes_part
+from filingweave.llm.workers import thrifty_group
 from filingweave.sources.store import ensure_checkpoint_dir
 
 #: Vectors of a block, of a tile within it, and of small labels that one task compares.
@@ -162,7 +163,7 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
         src, dst, links, joins_ = (np.concatenate(x) for x in found)
         return pa.table({"src": src, "dst": dst, "links": links, "joins": joins_})
 
-    met = sent.groupBy("group").applyInArrow(compare, "src long, dst long, links long, joins boolean").checkpoint()
+    met = sent.groupBy("group").applyInArrow(thrifty_group(compare), "src long, dst long, links long, joins boolean").checkpoint()
     counts = met.where("NOT joins").groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("links"))
     components = grouped_links(met.where("joins")).withColumnRenamed("uid", "member")
     table = sets.select("hash", "check", "member", "copies").join(counts, "member", "left").join(components, "member", "left").select(

@@ -20,6 +20,8 @@ _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+|\n")
 #: Characters on which Python's and the library's classes and lower case agree, without the end mark.
 _PLAIN = re.compile(r"[\x21-\x7EÀ-ÖØ-öø-įĲ-ňŊ-ž]*")
 _END = "\0"
+#: What a remembered word takes besides its letters and ids.
+_WORD_BYTES = 180
 
 
 def _byte_letters() -> dict[str, int]:
@@ -48,15 +50,19 @@ def _ranks(model: dict) -> dict[bytes, int] | None:
 
 
 class WordTokenizer:
-    """``vocabulary``: the text of a ``tokenizers`` JSON file. ``words``: the most words to remember."""
+    """``vocabulary``: the text of a ``tokenizers`` JSON file. ``memory``: about how many bytes of words to remember."""
 
-    def __init__(self, vocabulary: str, words: int = 600_000):
+    def __init__(self, vocabulary: str, memory: int = 100_000_000):
         self._library = Tokenizer.from_str(vocabulary)
         self._library.encode_special_tokens = True
         ranks = _ranks(json.loads(vocabulary)["model"])
         self._fast = ranks and tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self._gap = ranks and ranks[b"\n\0"]  # a line break is no part of a word, so this id marks where words end
-        self._words, self._known = words, {}
+        self._memory, self._held, self._known = memory, 0, {}
+
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self._known, self._held = {}, 0
 
     def _learn(self, words: Iterable[str]) -> None:
         plain, other = [], []
@@ -73,14 +79,15 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > self._words:
-            self._known.clear()
+        if self._held > self._memory:
+            self.forget()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         found = [list(map(self._known.get, words)) for words in split]
         new = {w for words, ids in zip(split, found, strict=True) if None in ids
                for w, known in zip(words, ids, strict=True) if known is None}
         if new:
             self._learn(new)
+            self._held += sum(_WORD_BYTES + len(w) + len(self._known[w]) for w in new)
             found = [ids if None not in ids else map(self._known.__getitem__, words)
                      for words, ids in zip(split, found, strict=True)]
         return [b"".join(ids) for ids in found]

@@ -141,3 +141,28 @@ def test_cut_of_largest_is_exact_with_ties(spark):
         value, key = order[place - 1]
         assert resampling.cut_of_largest(table, place, bins=7, few=100) == (-value, key)
     assert resampling.cut_of_largest(table, 3_001) is None
+
+
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    """Pages that share a template, but aren't near copies, cost work in proportion to their number."""
+    monkeypatch.setattr(near_duplicates, "CLUSTER_ROWS", 40)
+    sent, confirmed = [], near_duplicates._confirmed
+
+    def counted(rows, *settings):
+        sent.append(rows.count())
+        return confirmed(rows, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    rng, template = random.Random(4), " ".join(f"t{k}" for k in range(120))
+    pages = [f"{template} " + " ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(30)) for _ in range(600)]
+    rows = [(k, f"{p} end") for k, p in enumerate([*pages, pages[7], pages[300]])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r["doc_id"] for r in found.where("NOT kept").collect()} == {600, 601}
+    assert sum(sent) < len(pages)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(k, t, 7, 8, 9) for k, t in enumerate([*_copies(1, 2, 1), "another text altogether"])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, key int, gone int, rows int")
+    found = corpus_pipeline.one_of_each(spark, frame, "")
+    assert found.columns == frame.columns and {tuple(r)[2:] for r in found.collect()} == {(7, 8, 9)} and found.count() == 2
