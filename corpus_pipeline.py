@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before has kept, as written to Parquet,
-and returns them with the same columns; the last returns the packed pieces.
+and returns them with the same columns; the last returns the packed pieces. A null
+text counts as an empty one, which the first stage drops. Further columns are kept, whatever
+their names. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingweave.llm import language_id, near_duplicates, packing, quality_rules, secret_scan
-from filingweave.llm.joins import sized, without
+from filingweave.llm.joins import sized, unused, without
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
 
 
@@ -32,12 +34,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows with the same id but different texts are different documents.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    repeated = sized(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    key = unused(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    repeated = sized(keyed.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key))
     # Only repeated rows are shuffled.
-    single = keyed.join(repeated, "_key", "left_anti").unionByName(
-        keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return without(single, near_duplicates.near_duplicates(keyed, "_key").where("NOT kept"), "_key").drop("_key")
+    single = keyed.join(repeated, key, "left_anti").unionByName(
+        keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return without(single, near_duplicates.near_duplicates(keyed, key).where("NOT kept"), key).drop(key)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
