@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingweave.rules import EXCHANGES, KindRules
+from filingweave.rules import EXCHANGES, BuildOptions, KindRules
 
 COMPANY = "company"
 PERSON = "person"
@@ -30,6 +30,12 @@ def shareholder_is_company(name: Column, rules: KindRules = KindRules()) -> Colu
     return cond | name.isin(list(rules.company_names))
 
 
+def partner_is_company(name: Column, options: BuildOptions) -> Column:
+    """Whether a customer or supplier becomes a company node, by the rule that ``options`` chooses."""
+    rule = shareholder_is_company if options.partners_as_holders else counterparty_is_company
+    return rule(name, options.kinds)
+
+
 def kind(is_company: Column) -> Column:
     return F.when(is_company, F.lit(COMPANY)).otherwise(F.lit(PERSON))
 

@@ -13,12 +13,17 @@ whole loop. Only scalars (counts, sums) reach the driver.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingweave.sources.store import ensure_checkpoint_dir
 
+#: Links of a graph that one task solves by itself.
+TASK_LINKS = 500_000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -207,3 +212,169 @@ def follow_parents(parents: DataFrame, max_steps: int = 10_000) -> DataFrame:
         raise RuntimeError(f"parent walks did not end in {max_steps} steps")
     return functools.reduce(DataFrame.unionByName, done)
 
+
+def _chains(lone: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow ``lone`` nodes (``uid, before, after``: their only neighbours) to the ends of their chains.
+
+    Returns ``uid, before, after`` with both ends, and ``uid, component`` for nodes whose
+    chain has no end because it is a ring. Each round doubles the steps taken.
+    """
+    walk, most = _cut(lone.withColumn("least", F.col("uid"))), lone.count()
+    steps = 1
+    while steps < 2 * most:
+        ahead = walk.select(F.col("uid").alias("after"), F.col("after").alias("next"), F.col("least").alias("its_least"))
+        back = walk.select(F.col("uid").alias("before"), F.col("before").alias("previous"))
+        walk = _cut(walk.join(ahead, "after", "left").join(back, "before", "left").select(
+            "uid", F.coalesce("previous", "before").alias("before"), F.coalesce("next", "after").alias("after"),
+            F.least("least", "its_least").alias("least")))
+        steps *= 2
+        inside = walk.join(lone.select(F.col("uid").alias("after")), "after", "left_semi")
+        if inside.isEmpty():
+            return walk.drop("least"), inside.select("uid", F.col("least").alias("component"))
+    rings = walk.join(lone.select(F.col("uid").alias("after")), "after", "left_semi")
+    ends = walk.join(rings.select("uid"), "uid", "left_anti")
+    return ends.drop("least"), rings.select("uid", F.col("least").alias("component"))
+
+
+def _spread(links: DataFrame, start: DataFrame, same: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+    """The least ``label`` that reaches each node along ``links``: ``uid, label``.
+
+    ``start`` has a label per node. With ``same`` (``uid, color``), labels stay within a color.
+    """
+    if same is not None:
+        links = links.join(same.withColumnRenamed("uid", "src"), "src").join(
+            same.select(F.col("uid").alias("dst"), F.col("color").alias("to_color")), "dst").filter("color = to_color").select("src", "dst")
+        links = _cut(links)
+    state = fresh = _cut(start.select("uid", "label"))
+    for _ in range(max_rounds):
+        sent = fresh.select(F.col("uid").alias("src"), "label").join(links, "src").groupBy(F.col("dst").alias("uid")).agg(
+            F.min("label").alias("new"))
+        joined = _cut(state.join(sent, "uid", "left").select("uid", F.least("label", "new").alias("label"), (
+            F.col("new").isNotNull() & (F.col("label").isNull() | (F.col("new") < F.col("label")))).alias("changed")))
+        state, fresh = joined.drop("changed"), joined.filter("changed").drop("changed")
+        if fresh.isEmpty():
+            return state
+    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+
+
+def _components_here(links: list[tuple[str, str]]) -> dict[str, str]:
+    """Each node's strongly connected component as its least node; two depth-first walks, without recursion."""
+    ahead: dict[str, list[str]] = {}
+    back: dict[str, list[str]] = {}
+    for src, dst in links:
+        ahead.setdefault(src, []).append(dst)
+        ahead.setdefault(dst, [])
+        back.setdefault(dst, []).append(src)
+    done, seen = [], set()
+    for node in ahead:
+        stack = [] if node in seen else [(node, iter(ahead[node]))]
+        seen.add(node)
+        while stack:
+            at, rest = stack[-1]
+            new = next((n for n in rest if n not in seen), None)
+            if new is None:
+                done.append(stack.pop()[0])
+            else:
+                seen.add(new)
+                stack.append((new, iter(ahead[new])))
+    component: dict[str, str] = {}
+    for node in reversed(done):
+        if node not in component:
+            group, todo = {node}, [node]
+            while todo:
+                new = {n for n in back.get(todo.pop(), ()) if n not in component and n not in group}
+                group |= new
+                todo += new
+            component |= dict.fromkeys(group, min(group))
+    return component
+
+
+def _within_a_task(links: DataFrame) -> DataFrame:
+    """``uid, component`` for so few ``links`` that one task holds them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [p for batch in batches for p in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        found = _components_here(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.string())],
+                                         names=["uid", "component"])
+
+    return links.select("src", "dst").coalesce(1).mapInArrow(find, "uid string, component string")
+
+
+def _contracted(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fewer links between the same components, the chains that were taken out, and components found on the way."""
+    into = links.groupBy(F.col("dst").alias("uid")).agg(F.count(F.lit(1)).alias("ins"), F.min("src").alias("before"))
+    out = links.groupBy(F.col("src").alias("uid")).agg(F.count(F.lit(1)).alias("outs"), F.min("dst").alias("after"))
+    inner = _cut(into.join(out, "uid"))  # nodes with links both ways
+    lone = inner.filter("ins = 1 AND outs = 1").select("uid", "before", "after")
+    chains, rings = _chains(lone)
+    chains = _cut(chains)
+    crossed = inner.filter("ins > 1 OR outs > 1").select("uid")
+    direct = links.join(crossed.withColumnRenamed("uid", "src"), "src", "left_semi").join(
+        crossed.withColumnRenamed("uid", "dst"), "dst", "left_semi")
+    through = chains.select(F.col("before").alias("src"), F.col("after").alias("dst")).filter("src != dst")
+    return _cut(direct.select("src", "dst").unionByName(through).distinct()), chains, rings
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Strongly connected components with two or more nodes: ``uid, component`` (the least uid of each).
+
+    ``edges`` has ``src`` and ``dst``. Up to :data:`TASK_LINKS` links are solved by one task. A
+    larger graph shrinks first: nodes that nothing reaches, or that reach nothing, go, and a
+    chain of nodes with one neighbour on either side becomes a link between its ends, so neither
+    a very long ring nor a long tail costs a round per node. Where nothing shrinks any more,
+    nodes take the least uid that reaches them as their color, and within a color the nodes that
+    reach that uid are its component. In the end, chains join the component of both their ends.
+    """
+    links = whole = _cut(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
+    contracted, found, count = [], [], links.count()
+    while count > TASK_LINKS:
+        links, chains, rings = _contracted(links)
+        contracted.append(chains)
+        found.append(rings)
+        before, count = count, links.count()
+        if TASK_LINKS < count == before:
+            nodes = _cut(links.select(F.col("src").alias("uid")).union(links.select("dst")).distinct())
+            colors = _spread(links, nodes.withColumn("label", F.col("uid"))).withColumnRenamed("label", "color")
+            roots = colors.withColumn("label", F.when(F.col("uid") == F.col("color"), F.col("uid")))
+            reached = _spread(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), roots, colors).filter(
+                "label IS NOT NULL").select("uid", F.col("label").alias("component"))
+            found.append(reached)
+            links = _cut(links.join(reached.select(F.col("uid").alias("src")), "src", "left_anti").join(
+                reached.select(F.col("uid").alias("dst")), "dst", "left_anti"))
+            count = links.count()
+    found.append(_within_a_task(links))
+    labels = functools.reduce(DataFrame.unionByName, found)
+    if contracted:
+        every = whole.select(F.col("src").alias("uid")).union(whole.select("dst")).distinct()
+        labels = every.join(labels, "uid", "left").select("uid", F.coalesce("component", "uid").alias("component"))
+    labels = _cut(labels)
+    for chains in reversed(contracted):
+        ends = chains.join(labels.select(F.col("uid").alias("before"), F.col("component").alias("first")), "before").join(
+            labels.select(F.col("uid").alias("after"), F.col("component").alias("last")), "after").filter("first = last")
+        labels = _cut(labels.join(ends.select("uid", "first"), "uid", "left").select("uid", F.coalesce("first", "component").alias("component")))
+    groups = labels.groupBy("component").agg(F.min("uid").alias("least"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return labels.join(groups, "component").select("uid", F.col("least").alias("component"))
+
+
+def cascade(links: DataFrame, start: DataFrame, least: float, max_rounds: int = 10_000) -> DataFrame:
+    """Spread failures from ``start`` (``uid``) until no more nodes fail: ``uid, round, lost``.
+
+    ``links`` has ``src, dst, kind, weight``: what ``dst`` loses, by kind, once ``src`` fails. A
+    node fails in the round after its losses of one kind reach ``least``; sums are rounded to 6
+    decimals. ``lost`` maps kinds to the losses after the last round. Each link is followed once.
+    """
+    links, fresh = _cut(links.select("src", "dst", "kind", "weight")), _cut(start.select("uid").distinct().withColumn("round", F.lit(0)))
+    failed, losses = fresh, None
+    for number in range(1, max_rounds):
+        new = fresh.select(F.col("uid").alias("src")).join(links, "src").select(F.col("dst").alias("uid"), "kind", "weight")
+        losses = _cut((new if losses is None else losses.unionByName(new)).groupBy("uid", "kind").agg(F.sum("weight").alias("weight")))
+        fresh = _cut(losses.filter(F.round("weight", 6) >= F.lit(least)).select("uid").distinct().join(
+            failed.select("uid"), "uid", "left_anti").withColumn("round", F.lit(number)))
+        if fresh.isEmpty():
+            lost = losses.groupBy("uid").agg(F.map_from_entries(F.collect_list(F.struct("kind", F.round("weight", 6)))).alias("lost"))
+            return failed.join(lost, "uid", "left").select("uid", "round", "lost")
+        failed = failed.unionByName(fresh)
+        if number % 20 == 0:
+            failed = _cut(failed)
+    raise RuntimeError(f"failures still spread after {max_rounds} rounds")

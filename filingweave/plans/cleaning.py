@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingweave.functions.identity import (
-    counterparty_is_company, kind, shareholder_is_company,
+    counterparty_is_company, entity_id, kind, shareholder_is_company,
 )
 from filingweave.functions.names import clean_names
 from filingweave.rules import KindRules, NameRules
@@ -32,6 +32,15 @@ def clean_counterparties(
     )
 
 
+def kind_changes(cleaned: DataFrame, rules: KindRules = KindRules()) -> DataFrame:
+    """Counterparties that the shareholder rule turns from people into companies: ``name, uid, mentions, companies``."""
+    name = F.col("mc")
+    changed = cleaned.filter(~counterparty_is_company(name, rules) & shareholder_is_company(name, rules))
+    return changed.groupBy(name.alias("name")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("gpdm").alias("companies")).select(
+        "name", entity_id(F.col("name")).alias("uid"), "mentions", "companies")
+
+
 def counterparty_kinds(
     cleaned: DataFrame, shareholders: DataFrame, rules: KindRules = KindRules()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filingweave import schemas
 from filingweave.functions.identity import (
-    counterparty_is_company, decode, edge_id, entity_id, precedence, scoped_id,
+    decode, edge_id, entity_id, partner_is_company, precedence, scoped_id,
     shareholder_is_company,
 )
 from filingweave.operators.dedupe import attach_company, dedupe
@@ -83,7 +83,7 @@ def _person_trade(
     cleaned: DataFrame, basic: DataFrame, role: str, relation: str, options: BuildOptions,
 ) -> DataFrame:
     rows = cleaned.filter(
-        (F.col("role") == role) & ~counterparty_is_company(F.col("mc"), options.kinds)
+        (F.col("role") == role) & ~partner_is_company(F.col("mc"), options)
     )
     rows = attach_company(rows, basic).select(
         scoped_id(F.col("gpdm"), F.col("mc")).alias("startnode"), _to_company(),
@@ -113,7 +113,7 @@ def _company_trade(
     cleaned: DataFrame, basic: DataFrame, role: str, relation: str, options: BuildOptions,
 ) -> DataFrame:
     rows = cleaned.filter(
-        (F.col("role") == role) & counterparty_is_company(F.col("mc"), options.kinds)
+        (F.col("role") == role) & partner_is_company(F.col("mc"), options)
     )
     rows = attach_company(rows, basic).select(
         entity_id(F.col("mc")).alias("startnode"), _to_company(), "gpdm",

@@ -22,16 +22,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from filingweave import schemas
+from filingweave.operators.dedupe import dedupe
 from filingweave.operators.graph import PropertyGraph, edge_rows, node_rows
-from filingweave.plans import build, staging, stored
-from filingweave.plans.sheet import current_sheet, passed_rows, validate_sheet
+from filingweave.plans import aliases, build, staging, stored
+from filingweave.plans.sheet import current_sheet, is_stock_code, passed_rows, validate_sheet
 from filingweave.rules import DEFAULT_OPTIONS, BuildOptions
 from filingweave.sources.delimited import read_tsv, write_tsv
+from filingweave.sources.graph_files import read_graph_files
 from filingweave.sources.store import RunStore, new_run_id
-from filingweave.sources.workbooks import read_workbooks
+from filingweave.sources.workbooks import decode_files, read_workbooks
 
 LOG = logging.getLogger(__name__)
 STAGING_TABLES = tuple(staging.STAGING_BUILDERS)
@@ -70,7 +71,6 @@ def check_sheet(sheet: DataFrame, store: RunStore, run_id: str | None = None) ->
     return {"quarantine": quarantine, "passed": store.read("passed", run_id)}
 
 
-
 def stage_disclosures(sheet: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
     """Write the current sheet, its quarantine list and the seven staging tables.
 
@@ -96,13 +96,77 @@ def stage_workbooks(spark: SparkSession, folder: str, store: RunStore,
     ``headers`` maps workbook header text to sheet column names. Export and
     arrival times are the workbook files' modification times.
     """
-    timed = ("source_file", "exported_at", "received_at")
-    cells = T.StructType([f for f in schemas.SHEET_SCHEMA.fields if f.name not in timed])
-    sheet = read_workbooks(spark, folder, cells, headers, skip_footer,
+    sheet = read_workbooks(spark, folder, schemas.WORKBOOK_COLUMNS, headers, skip_footer,
                            file_time_columns=("exported_at", "received_at"))
     return stage_disclosures(sheet, store, run_id)
 
 
+def import_workbooks(files: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
+    """Stage workbooks held in a table (``path, modified_at, content``), whatever state they are in.
+
+    Files that can't be read or lack a needed column are written to ``rejected_files`` with the
+    reason. The current sheet takes each company's row from the file changed last, then the
+    greatest path, then furthest down; the seven staging tables are made from it. Returns a row
+    per file: ``path, status, missing, companies, kept``.
+    """
+    run_id = run_id or new_run_id()
+    paths = {"workbook_rows": store.write(
+        decode_files(files, schemas.WORKBOOK_COLUMNS, schemas.WORKBOOK_HEADERS), "workbook_rows", run_id)}
+    decoded = store.read("workbook_rows", run_id)
+    told = decoded.filter("row = 0").select("path", "status", "reason", "missing")
+    paths["rejected_files"] = store.write(told.filter("status != 'loaded'"), "rejected_files", run_id)
+    companies = decoded.filter(F.col("row") > 0).filter(is_stock_code("gpdm"))
+    latest = dedupe(companies, ["gpdm"], [F.col(c).desc() for c in ("modified_at", "path", "row")])
+    paths["current_sheet"] = store.write(latest.drop("status", "reason", "missing", "row"), "current_sheet", run_id)
+    current = store.read("current_sheet", run_id)
+    for name in STAGING_TABLES:
+        paths[name] = store.write(staging.STAGING_BUILDERS[name](current), name, run_id)
+    store.commit(run_id, _counted(store, paths, run_id))
+    found = companies.groupBy("path").agg(F.count(F.lit(1)).alias("companies"))
+    kept = current.groupBy("path").agg(F.count(F.lit(1)).alias("kept"))
+    return told.join(found, "path", "left").join(kept, "path", "left").select(
+        "path", "status", "missing", F.coalesce("companies", F.lit(0)).alias("companies"), F.coalesce("kept", F.lit(0)).alias("kept"))
+
+
+def load_graph_files(files: DataFrame, store: RunStore, run_id: str | None = None) -> DataFrame:
+    """Load delimited node and edge files held in a table (``path, content``) as a graph with all their properties.
+
+    Every edge line is written with its ``status``: loaded, or which of its ends no file
+    describes. Returns the nodes and loaded edges: ``kind, name, uid, startnode, endnode, props``.
+    """
+    run_id = run_id or new_run_id()
+    paths = {"lines": store.write(read_graph_files(files), "lines", run_id)}
+    lines = store.read("lines", run_id)
+    nodes = lines.filter("kind = 'node'").select(F.col("name").alias("label"), "uid", "properties")
+    edges = lines.filter("kind = 'edge'").withColumnRenamed("name", "relation").drop("kind")
+    paths["nodes"] = store.write(nodes, "nodes", run_id)
+    paths["edges"] = store.write(PropertyGraph(nodes, edges).edge_status(edges), "edges", run_id)
+    store.commit(run_id, _counted(store, paths, run_id))
+    loaded = store.read("edges", run_id).filter("status = 'loaded'")
+    props = F.transform(F.array_sort(F.map_entries("properties")), lambda p: F.concat(p["key"], F.lit("="), p["value"]))
+    none = F.lit(None).cast("string")
+    return store.read("nodes", run_id).select(
+        F.lit("node").alias("kind"), F.col("label").alias("name"), "uid", none.alias("startnode"), none.alias("endnode"),
+        props.alias("props")).unionByName(loaded.select(
+            F.lit("edge").alias("kind"), F.col("relation").alias("name"), "uid", "startnode", "endnode", props.alias("props")))
+
+
+def merge_aliases(tables: build.GraphTables, store: RunStore, run_id: str | None = None) -> DataFrame:
+    """Write the graph's company and edge tables with one company for all spellings of a name.
+
+    Returns every company node with its canonical one: ``uid, name, canonical_uid, aliases``.
+    """
+    run_id = run_id or new_run_id()
+    paths = {"aliases": store.write(aliases.company_aliases(tables.nodes["company"]), "aliases", run_id)}
+    found = store.read("aliases", run_id)
+    moved = found.filter("uid != canonical_uid").select("uid", "canonical_uid")
+    paths["company"] = store.write(tables.nodes["company"].join(moved, "uid", "left_anti"), "company", run_id)
+    for relation in build.RELATIONS:
+        paths[relation] = store.write(aliases.repointed(tables.edges[relation], relation, moved), relation, run_id)
+    store.commit(run_id, _counted(store, paths, run_id))
+    return found
+
+
 def staged_tables(store: RunStore, run_id: str) -> dict[str, DataFrame]:
     """The seven staging tables of a committed staging run, typed as declared."""
     return {

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingweave.functions.identity import entity_id
 from filingweave.operators.algorithms import (
-    bfs_hops, connected_components, follow_parents, pagerank,
+    bfs_hops, cascade, connected_components, follow_parents, pagerank, strong_components,
 )
 from filingweave.operators.dedupe import dedupe
-from filingweave.operators.graph import PropertyGraph, start_label
+from filingweave.operators.graph import PropertyGraph, merge_links, start_label
 
 HOLDING = "company_shareholderof_company"
 TRADE = ("company_supplierof_company", "company_customerof_company")
@@ -43,10 +44,10 @@ def top_holders(graph: PropertyGraph, min_ratio: float = 20.0) -> DataFrame:
     """Each company's largest holder with at least ``min_ratio`` percent.
 
     Holdings are company and person shareholding edges, one per holder and
-    company (the latest loaded, then the largest uid). Ties in ratio go to
-    the smallest holder uid. Returns ``child, parent, parent_label``.
+    company (the latest loaded, then the largest uid); what a company holds in
+    itself doesn't count. Ties in ratio go to the smallest holder uid. Returns ``child, parent, parent_label``.
     """
-    holds = graph.edges.filter(F.col("relation").isin(list(HOLDINGS)))
+    holds = graph.edges.filter(F.col("relation").isin(list(HOLDINGS)) & (F.col("startnode") != F.col("endnode")))
     if "loaded_at" not in holds.columns:
         holds = holds.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
     holds = dedupe(holds, ["startnode", "endnode"],
@@ -83,6 +84,30 @@ def hops_from(graph: PropertyGraph, name: str) -> DataFrame:
     return hops.select("uid", F.col("hops").cast("int").alias("hops"))
 
 
+def circular_holdings(graph: PropertyGraph) -> DataFrame:
+    """Companies that hold shares in each other, directly or through others: ``uid, ring_uid, ring_size``."""
+    rings = strong_components(_links(graph, (HOLDING,)))
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
+    return rings.join(sizes, "component").select("uid", F.col("component").alias("ring_uid"), "ring_size")
+
+
+def failure_cascade(graph_edges: DataFrame, name: str, year: str = "2019", least: float = 15.0) -> DataFrame:
+    """Every company that fails after the company ``name``, and in which round.
+
+    The end of a trade edge discloses which percentage of its purchases or revenue its start
+    makes up. A company fails once suppliers, or customers, that make up ``least`` percent have
+    failed. Returns ``uid, round, lost_purchases, lost_revenue`` after the last round.
+    """
+    trade = merge_links(graph_edges.filter(F.col("relation").isin(list(TRADE)) & (F.col("reportdate") == year)))
+    links = trade.filter((F.col("ratio") > 0) & (F.col("startnode") != F.col("endnode"))).select(
+        F.col("startnode").alias("src"), F.col("endnode").alias("dst"), F.col("relation").alias("kind"), F.col("ratio").alias("weight"))
+    start = graph_edges.sparkSession.range(1).select(entity_id(F.lit(name)).alias("uid"))
+    failed = cascade(links, start, least)
+    lost = (F.coalesce(F.col("lost")[relation], F.lit(0.0)).alias(alias)
+            for relation, alias in zip(TRADE, ("lost_purchases", "lost_revenue"), strict=True))
+    return failed.select("uid", "round", *lost)
+
+
 def group_trade_exposure(graph: PropertyGraph) -> DataFrame:
     """Share of each company's disclosed trade that stays inside its shareholding group.
 

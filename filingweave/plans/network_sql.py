@@ -53,7 +53,7 @@ ULTIMATE_CONTROLLER_SQL = _recursive("""
   SELECT * FROM (
     SELECT startnode, endnode, relation, ratio,
       row_number() OVER (PARTITION BY startnode, endnode ORDER BY loaded_at DESC, uid DESC) AS rn
-    FROM edges WHERE relation IN ('company_shareholderof_company', 'person_shareholderof_company'))
+    FROM edges WHERE relation IN ('company_shareholderof_company', 'person_shareholderof_company') AND startnode <> endnode)
   WHERE rn = 1 AND ratio >= 20
 ), holders AS (
   SELECT startnode, endnode, relation, ratio FROM holds

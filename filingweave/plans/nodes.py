@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filingweave import schemas
 from filingweave.functions.identity import (
-    counterparty_is_company, entity_id, exchange_of, scoped_id, shareholder_is_company,
+    entity_id, exchange_of, partner_is_company, scoped_id, shareholder_is_company,
 )
 from filingweave.operators.dedupe import dedupe
 from filingweave.operators.reshape import conform
@@ -53,7 +53,7 @@ def company_nodes(
     """
     listed = listed_companies(basic)
     kinds = options.kinds
-    trade_names = cleaned.filter(counterparty_is_company(F.col("mc"), kinds)).select(
+    trade_names = cleaned.filter(partner_is_company(F.col("mc"), options)).select(
         F.col("mc").alias("name")
     )
     holder_names = shareholders.filter(
@@ -81,7 +81,7 @@ def person_nodes(
     kinds = options.kinds
     officers = keydirectors.select("gpdm", "name")
     legal = basic.select("gpdm", F.col("fddbr").alias("name"))
-    trade = cleaned.filter(~counterparty_is_company(F.col("mc"), kinds)).select(
+    trade = cleaned.filter(~partner_is_company(F.col("mc"), options)).select(
         "gpdm", F.col("mc").alias("name")
     )
     holders = shareholders.filter(

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 # Stock codes: six digits, a dot and the exchange suffix. Anything else in the
 # gpdm column is a workbook footer note.
-STOCK_CODE_PATTERN = r"^[0-9]{6}\.(SZ|SH|BJ)$"
+STOCK_CODE_PATTERN = r"\A[0-9]{6}\.(SZ|SH|BJ)\z"
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,8 @@ class BuildOptions:
     include_current_independent: bool = False
     # Keep one person trade edge per report year instead of collapsing years.
     per_year: bool = False
+    # Judge customers and suppliers by the shareholder rule as well.
+    partners_as_holders: bool = False
     # Keep a person-shareholder node per company instead of one per name.
     keep_all_holders: bool = False
     names: NameRules = field(default_factory=NameRules)

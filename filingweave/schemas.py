@@ -52,6 +52,41 @@ def _sheet_fields() -> list[T.StructField]:
 
 SHEET_SCHEMA = T.StructType(_sheet_fields())
 
+# The sheet's columns that workbooks hold; the others tell where a row came from.
+WORKBOOK_COLUMNS = T.StructType([f for f in SHEET_SCHEMA if f.name not in ("source_file", "exported_at", "received_at")])
+
+
+def _workbook_headers() -> dict[str, str]:
+    """Header text of the workbook exports by the sheet column that it names."""
+    latest = "\r\n[交易日期] 最新"
+    headers = {
+        "证券代码": "gpdm", "股票简称": "gpjc", "股票英文简称": "gpywjc", "上市板": "ssb", "证券存续状态": "cxzt",
+        "公司中文名称": "gsmc", f"公司属性{latest}收盘日": "gssx", "成立日期": "clrq", "注册资本\r\n[单位] 元": "zczb",
+        "法定代表人": "fddbr", "经营范围": "jyfw", "主营产品名称": "zycp", "省份": "sf", "城市": "cs",
+        "注册地址": "zcdz", "办公地址": "bgdz", "统一社会信用代码": "xydm",
+        f"所属证监会行业名称{latest}收盘日\r\n[行业级别] 全部明细": "hymc",
+        f"所属证监会行业代码{latest}收盘日\r\n[行业级别] 全部明细": "hydm",
+        f"董事长{latest}": "dsz", f"总经理{latest}": "zjl", f"董事会秘书{latest}": "dshms",
+        "公司独立董事(现任)": "dldsxr", "公司独立董事(历任)": "dldslr",
+        "公司董事": "gsds", "公司监事": "gsjs", "公司高管": "gsgg",
+        "大股东名称\r\n[日期] 最新\r\n[大股东排名] 前10名": "gdmc",
+    }
+    for rank in range(1, HOLDER_SLOTS + 1):
+        place = f"\r\n[日期] 最新\r\n[大股东排名] 第{rank}名\r\n[单位]"
+        headers |= {f"大股东持股数量{place} 股": f"gdcg{rank}", f"大股东持股比例{place} %": f"gdcgbl{rank}"}
+    for year in YEARS:
+        for rank in RANKS:
+            place = f"\r\n[报告期] {year}年报\r\n[大股东排名] 第{rank}名"
+            sorted_by = "↓" if (year, rank) == (2019, 1) else ""  # the exports are sorted by this column
+            headers |= {
+                f"大客户名称{place}": f"kh{year}_{rank}", f"大客户销售收入占比{place}\r\n[单位] %{sorted_by}": f"khbl{year}_{rank}",
+                f"大供应商名称{place}": f"gys{year}_{rank}", f"大供应商采购金额占比{place}\r\n[单位] %": f"gysbl{year}_{rank}",
+            }
+    return headers
+
+
+WORKBOOK_HEADERS = _workbook_headers()
+
 COMPANY_BASIC_INFO = T.StructType(
     [T.StructField(c, DATE if c == "clrq" else _basic_type(c)) for c in BASIC_COLUMNS]
 )

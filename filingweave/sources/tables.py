@@ -46,6 +46,16 @@ def read_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "graph_edges"), schemas.STORED_EDGES)
 
 
+def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook exports, a row per file with its bytes."""
+    return spark.read.parquet(table_path(data_dir, "workbook_files"))
+
+
+def read_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited node and edge files, a row per file with its bytes."""
+    return spark.read.parquet(table_path(data_dir, "graph_files"))
+
+
 def read_officer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announced terms of office."""
     return read_declared(spark, table_path(data_dir, "officer_records"), schemas.OFFICER_RECORDS)

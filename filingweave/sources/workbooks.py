@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
@@ -45,17 +48,29 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _plain(text: str) -> str:
+    """``_x000D_`` and its like stand for characters that XML can't hold."""
+    return _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text)
+
+
+def _text(string: ElementTree.Element | None) -> str:
+    """A string's own text or its formatted runs, without phonetic guides."""
+    if string is None:
+        return ""
+    return _plain("".join(t.text or "" for t in [*string.findall("m:t", _NS), *string.findall("m:r/m:t", _NS)]))
+
+
 def _cell_value(cell, shared: list[str]):
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+        return _text(cell.find("m:is", _NS))
     v = cell.find("m:v", _NS)
     if v is None or v.text is None:
         return None
     if kind == "s":
         return shared[int(v.text)]
     if kind in ("str", "e"):
-        return v.text
+        return _plain(v.text)
     if kind == "b":
         return v.text == "1"
     return float(v.text)
@@ -68,7 +83,7 @@ def decode_workbook(data: bytes) -> list[list]:
         if "xl/sharedStrings.xml" in book.namelist():
             root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+                shared.append(_text(si))
         sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
     rows = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -139,3 +154,54 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     decoded = files.mapInPandas(decode, out_schema)
     times = [F.col("_file_time").cast("timestamp_ntz").alias(c) for c in file_time_columns]
     return decoded.select(*[f.name for f in schema.fields], source_column, *times)
+
+
+def _number(value) -> float | None:
+    """Numbers may be stored as text; other text is no number."""
+    try:
+        return None if value is None else float(value)
+    except ValueError:
+        return None
+
+
+def decode_files(files: DataFrame, schema: T.StructType, headers: Mapping[str, str]) -> DataFrame:
+    """Workbooks held in a table (``path, modified_at, content``): a row per file, and one per sheet row.
+
+    A file's own row has ``row`` 0 and its ``status``: ``loaded``, ``unreadable`` with the
+    ``reason``, or ``incomplete`` with the ``missing`` columns. Only loaded files have further
+    rows, numbered from the top, with the columns of ``schema``. ``headers`` maps header text
+    to those columns; other headers are ignored. Rows leave a task in batches, file by file.
+    """
+    names = [f.name for f in schema.fields]
+    kinds = [(_number, pa.float64()) if isinstance(f.dataType, T.DoubleType) else (lambda v: _typed(v, T.StringType()), pa.string())
+             for f in schema.fields]
+    own = [("path", pa.string()), ("modified_at", pa.timestamp("us")), ("status", pa.string()), ("reason", pa.string()),
+           ("missing", pa.list_(pa.string())), ("row", pa.int64())]
+
+    def batch(told: list[tuple], rows: list[list]) -> pa.RecordBatch:
+        columns = [pa.array([t[k] for t in told], kind) for k, (_, kind) in enumerate(own)]
+        columns += [pa.array([convert(r[k]) for r in rows], kind) for k, (convert, kind) in enumerate(kinds)]
+        return pa.RecordBatch.from_arrays(columns, names=[*(n for n, _ in own), *names])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = [None] * len(names)
+        for files_ in batches:
+            for path, modified, content in zip(*files_.columns, strict=True):
+                path, modified = path.as_py(), modified.as_py()
+                try:
+                    rows = decode_workbook(content.as_py())
+                except Exception as err:  # a damaged file can fail anywhere in its parts
+                    yield batch([(path, modified, "unreadable", f"{type(err).__name__}: {err}", [], 0)], [nothing])
+                    continue
+                place = {headers[str(text)]: k for k, text in enumerate(rows[0] if rows else []) if str(text) in headers}
+                missing = sorted(set(names) - set(place))
+                yield batch([(path, modified, "incomplete" if missing else "loaded", None, missing, 0)], [nothing])
+                for at in range(1, 1 if missing else len(rows), 1_000):
+                    some = rows[at:at + 1_000]
+                    yield batch([(path, modified, "loaded", None, [], at + k) for k in range(len(some))],
+                                [[r[place[n]] if place[n] < len(r) else None for n in names] for r in some])
+
+    out = "path string, modified_at timestamp_ntz, status string, reason string, missing array<string>, row long"
+    # Many workbooks may lie in one file of the table.
+    return files.select("path", "modified_at", "content").repartition("path").mapInArrow(
+        decode, T.StructType([*T.StructType.fromDDL(out), *schema]))

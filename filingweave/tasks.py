@@ -17,8 +17,11 @@ from filingweave.plans import (
     analytics, build, cleaning, jobs, learning, network, officers, sheet, staging, statistics, stored,
 )
 from filingweave.plans.edges import product_hasindustryof_industry as industry_of_products
+from filingweave.rules import BuildOptions
 from filingweave.sources.store import RunStore, new_run_id, shared_dir
-from filingweave.sources.tables import read_graph_edges, read_graph_nodes, read_officer_records, read_sheet
+from filingweave.sources.tables import (
+    read_graph_edges, read_graph_files, read_graph_nodes, read_officer_records, read_sheet, read_workbook_files,
+)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> build.GraphTables:
@@ -373,6 +376,34 @@ def stage_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stage_disclosures(read_sheet(spark, data_dir), stage_store)
 
 
+def import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage a table of exported workbooks; the state of each file and what it gave."""
+    return jobs.import_workbooks(read_workbook_files(spark, data_dir), RunStore(spark, f"{_base(spark)}/workbooks"))
+
+
+def kind_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that become companies once customers and suppliers are judged like shareholders.
+
+    Writes the node and edge tables built from the workbooks under that rule.
+    """
+    store, run = RunStore(spark, f"{_base(spark)}/workbooks"), new_run_id()
+    jobs.import_workbooks(read_workbook_files(spark, data_dir), store, run)
+    tables, built = RunStore(spark, f"{_base(spark)}/tables_by_holder_rule"), new_run_id()
+    jobs.build_graph_tables(jobs.staged_tables(store, run), tables, BuildOptions(partners_as_holders=True), built)
+    cleaned = tables.read("cleaned_customer", built).unionByName(tables.read("cleaned_supplier", built))
+    return cleaning.kind_changes(cleaned)
+
+
+def load_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a table of delimited node and edge files as a graph; its nodes and edges with all their properties."""
+    return jobs.load_graph_files(read_graph_files(spark, data_dir), RunStore(spark, f"{_base(spark)}/file_graph"))
+
+
+def merge_company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company node and the one that stands for all spellings of its name; the merged tables are written."""
+    return jobs.merge_aliases(_whole_graph(spark, data_dir), RunStore(spark, f"{_base(spark)}/merged_companies"))
+
+
 def build_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sheet, then write cleaned, node and edge tables; rows per table."""
     stage_store, run = _staged_run(spark, data_dir)
@@ -424,6 +455,16 @@ def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hops_from(_stored(spark, data_dir), stored.HUB)
 
 
+def circular_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of companies that hold shares in each other."""
+    return network.circular_holdings(_stored(spark, data_dir))
+
+
+def failure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that fail after the hub company group, round by round."""
+    return network.failure_cascade(read_graph_edges(spark, data_dir), "华夏能源网络集团有限公司")
+
+
 # Summaries ---------------------------------------------------------------------
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def test_ultimate_controller_matches_walk(spark, sf, graph):
     edges, _ = graph
     latest = {}
     for uid, rel, s, e, ratio, loaded_at in edges:
-        if rel not in ("company_shareholderof_company", "person_shareholderof_company"):
+        if rel not in ("company_shareholderof_company", "person_shareholderof_company") or s == e:
             continue
         key = (s, e)
         if key not in latest or (loaded_at, uid) > (latest[key][3], latest[key][0]):
