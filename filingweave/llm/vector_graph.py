@@ -6,8 +6,9 @@ greedy search proposes neighbours for each new vector, and a relaxed distance ru
 keeps the diverse ones. A query runs a beam search in every shard; the best of all
 shards are then ranked by exact cosine in double precision.
 
-Equal vectors are one node that knows its smallest keys, as many as a query can
-return, so a vector that repeats a million times costs as much as any other.
+Vectors of one direction (to nine digits) are one node that knows its smallest keys, as
+many as a query can return. So a vector that repeats a million times costs as much as
+any other, and ties go to the smaller key.
 
 Vectors that are null, all zero, or hold null or non-finite components take no part.
 Only vectors of equal length are compared. An empty table gives an empty index.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingweave.llm.joins import sized
 from filingweave.sources.store import ensure_checkpoint_dir
 
 SHARD_ROWS, QUERY_ROWS = 4_096, 8_192
@@ -130,11 +132,14 @@ def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 def build_index(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", nearest: int = 5) -> DataFrame:
     """The index: a row per shard with its vectors, keys and links. ``nearest``: the most that a query will ask for."""
     ensure_checkpoint_dir(rows.sparkSession)
-    known = usable(rows, key, vector).withColumn("hash", F.xxhash64("vector"))
+    peak = F.array_max(F.transform("vector", F.abs))
+    known = usable(rows, key, vector).withColumn("peak", peak).withColumn(
+        "direction", F.transform("vector", lambda x: F.rint(x / F.col("peak") * 1e9) + F.lit(0.0))).withColumn("hash", F.xxhash64("direction"))
     # Ranks are cut off before the shuffle, so a frequent vector sends a few rows from each task.
-    first = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("key"))
-    distinct = known.withColumn("rank", first).where(F.col("rank") <= nearest + 1).groupBy("hash", "vector").agg(
-        F.sort_array(F.collect_list("key")).alias("keys")).withColumn("size", F.size("vector")).checkpoint()
+    first = F.row_number().over(Window.partitionBy("hash", "direction").orderBy("key"))
+    distinct = known.withColumn("rank", first).where(F.col("rank") <= nearest + 1).groupBy("hash", "direction").agg(
+        F.sort_array(F.collect_list("key")).alias("keys"), F.min_by("vector", "key").alias("vector")).drop("direction").withColumn(
+        "size", F.size("vector")).checkpoint()
     shards = max(1, -(-distinct.count() // SHARD_ROWS))
     schema = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("size", T.IntegerType()),
                            T.StructField("vectors", T.BinaryType()), T.StructField("links", T.BinaryType()),
@@ -160,7 +165,7 @@ def search(index: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
     asked = usable(queries, key, vector).withColumn("size", F.size("vector"))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
-    places = index.select(F.col("shard").alias("to_shard"), F.col("size").alias("to_size"))
+    places = sized(index.select(F.col("shard").alias("to_shard"), F.col("size").alias("to_size")))
     sent = asked.join(places, F.col("size") == F.col("to_size")).select(
         "to_shard", "to_size", F.col("block").alias("to_block"), "key", "vector")
     held = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -166,3 +166,13 @@ def test_stages_keep_columns_of_any_name(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, key int, gone int, rows int")
     found = corpus_pipeline.one_of_each(spark, frame, "")
     assert found.columns == frame.columns and {tuple(r)[2:] for r in found.collect()} == {(7, 8, 9)} and found.count() == 2
+
+
+def test_vectors_of_one_direction_tie(spark):
+    """Equal cosines go to the smaller keys, however long the vectors are."""
+    rng = np.random.RandomState(1)
+    centre = rng.randn(8)
+    rows = [(k, (centre * (1 + k % 7) / 3).tolist()) for k in range(40)] + [(100 + k, rng.randn(8).tolist()) for k in range(60)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_graph.search(vector_graph.build_index(frame), frame.where("vec_id IN (3, 39)")).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in found] == [0, 1, 2, 4, 5, 0, 1, 2, 3, 4]
