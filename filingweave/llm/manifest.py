@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from filingweave.sources.store import ensure_checkpoint_dir
 
-#: Levels that one plan hands proofs down.
-PLANNED = 4
+#: Levels that one plan hands proofs down; longer plans take more of the memory and time of the driver.
+PLANNED = 1
 
 
 def leaf_digest(*values: Column) -> Column:
