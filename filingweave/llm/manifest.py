@@ -25,11 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingweave.sources.store import ensure_checkpoint_dir
-
-#: Levels that one plan hands proofs down; longer plans take more of the memory and time of the driver.
-PLANNED = 1
-
+from filingweave.sources.store import RunStore, new_run_id, shared_dir
 
 def leaf_digest(*values: Column) -> Column:
     """The digest of a row: each value as its length in UTF-8 bytes, a colon and itself; a null is ``-``."""
@@ -41,12 +37,23 @@ def _hex(digests: Column | str) -> Column:
     return F.lower(F.hex(digests))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared folder and read back.
+
+    A checkpoint would also hand on what the planner has inferred about the rows, which
+    grows with every level until it fills the driver.
+    """
+    store, run = RunStore(rows.sparkSession, f"{shared_dir(rows.sparkSession)}/manifest"), new_run_id()
+    store.write(rows, "nodes", run)
+    return store.read("nodes", run)
+
+
 def _numbered(leaves: DataFrame) -> DataFrame:
     """``leaves`` with ``index``, gapless from 0 in each ``tree`` by ``order`` and ``digest``, and the tree's ``size``."""
-    leaves = leaves.withColumn("copy", F.monotonically_increasing_id()).checkpoint()
+    leaves = _written(leaves.withColumn("copy", F.monotonically_increasing_id()))
     order = ["tree", "order", "digest", "copy"]
-    placed = leaves.repartitionByRange(*order).sortWithinPartitions(*order).drop("order", "copy").withColumn(
-        "place", F.monotonically_increasing_id()).checkpoint()
+    placed = _written(leaves.repartitionByRange(*order).sortWithinPartitions(*order).drop("order", "copy").withColumn(
+        "place", F.monotonically_increasing_id()))
     placed = placed.withColumn("part", F.shiftright("place", 33))
     # A task holds neighbouring trees, so there are about as many rows here as tasks and trees.
     counts = placed.groupBy("tree", "part").agg(F.count("*").alias("rows"), F.min("place").alias("first"))
@@ -62,7 +69,7 @@ def _levels(nodes: DataFrame, run: int) -> tuple[list[DataFrame], DataFrame]:
 
     ``around`` holds the node's slot in its run (one byte) and the digests of the others in the run.
     """
-    at = nodes.select("tree", "index", "size", "digest").checkpoint()
+    at = _written(nodes.select("tree", "index", "size", "digest"))
     most, levels = at.agg(F.max("size")).first()[0] or 0, []
     tops = at.where("size = 1").select("tree", "digest", F.lit(0).alias("height"))
     while most > 1:
@@ -79,7 +86,7 @@ def _levels(nodes: DataFrame, run: int) -> tuple[list[DataFrame], DataFrame]:
         others = F.array_compact(F.array(*(F.when(w, F.col(f"other_{k}")) for k, w in enumerate(wraps, 1)),
                                          *(F.when(~w, F.col(f"other_{k}")) for k, w in enumerate(wraps, 1))))
         around = F.aggregate(others, F.unhex(F.lpad(F.hex("slot"), 2, "0")), lambda seen, digest: F.concat(seen, digest))
-        met = met.select("tree", "index", "size", "digest", "slot", around.alias("around")).checkpoint()
+        met = _written(met.select("tree", "index", "size", "digest", "slot", around.alias("around")))
         levels.append(met.select("tree", "index", "around"))
         parent = F.sha2(F.concat(_hex("digest"), F.substring(_hex("around"), 3, 64 * run)), 256)
         at = met.where("slot = 0").select("tree", F.floor(F.col("index") / run).alias("index"),
@@ -103,8 +110,8 @@ def _proven(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, run: in
         proof = F.when(F.col("around").isNull(), F.col("proof")).otherwise(F.concat(F.array("around"), "proof"))
         found = level.join(up, parent).withColumn("proof", proof).drop("around", "its_tree", "its_index")
         above = found.unionByName(tops.where(F.col("height") == height).drop("height")) if height else found
-        if height % PLANNED == PLANNED - 1:
-            above = above.checkpoint()
+        if height:
+            above = _written(above)
     return above if levels else leaves.join(above, ["tree", "index"])
 
 
@@ -116,21 +123,20 @@ def manifest(rows: DataFrame, values: Sequence[str], order: str, group: str, kee
     """
     if not 2 <= run <= 256:
         raise ValueError("a run holds 2 to 256 nodes")
-    ensure_checkpoint_dir(rows.sparkSession)
     names = list(dict.fromkeys([order, *keep]))
     leaves = _numbered(rows.select(
         F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.col(f"`{order}`").alias("order"),
         F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit("")).alias("tree"),
         F.unhex(leaf_digest(*(F.col(f"`{c}`") for c in values))).alias("digest")))
     levels, tops = _levels(leaves, run)
-    tops = tops.checkpoint()
+    tops = _written(tops)
     groups = _numbered(tops.select(F.col("tree").alias("order"), F.lit("").alias("tree"), "digest",
                                    F.struct("tree", "height").alias("row")))
     upper, last = _levels(groups, run)
     root = last.first()
     nothing = F.array().cast("array<binary>")
     last = last.select("tree", "height", F.col("digest").alias("subroot"), nothing.alias("proof"))
-    proven = _proven(groups, upper, last, run).select("row.tree", "row.height", F.col("digest").alias("subroot"), "proof").checkpoint()
+    proven = _written(_proven(groups, upper, last, run).select("row.tree", "row.height", F.col("digest").alias("subroot"), "proof"))
     found = _proven(leaves, levels, proven, run)
     return found.select("row.*", _hex("digest").alias("leaf"), _hex("subroot").alias("subroot"),
                         F.lit(root and root["digest"].hex()).cast("string").alias("root"), "proof")
