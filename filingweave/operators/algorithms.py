@@ -378,3 +378,56 @@ def cascade(links: DataFrame, start: DataFrame, least: float, max_rounds: int =
         if number % 20 == 0:
             failed = _cut(failed)
     raise RuntimeError(f"failures still spread after {max_rounds} rounds")
+
+
+def absorbed_shares(holdings: DataFrame, tolerance: float = 1e-6, max_rounds: int = 60) -> DataFrame:
+    """What each final owner has in each node, over all chains of ``holdings``: ``src, dst, weight``.
+
+    ``holdings`` has one row per ``src, dst`` with the fraction (``weight``) of ``dst`` that
+    ``src`` holds; a node's fractions sum to 1 at most. Final owners are held by nobody. A share
+    is the sum, over all chains from owner to node, of the product of their fractions.
+
+    Each round doubles the length of the chains that count, so a ring that holds nearly all of
+    itself takes tens of rounds and not thousands. What longer chains could still add to a
+    node is at most what its holders of the last length hold; the rounds end once that is
+    ``tolerance`` or less everywhere. Rings that no owner reaches would never get there: once no
+    further node is reached, they go.
+    """
+    links = _cut(holdings.select("src", "dst", "weight"))
+    held = links.select(F.col("dst").alias("src")).distinct()
+    owned, inner = links.join(held, "src", "left_anti"), links.join(held, "src", "left_semi")
+    reached, settled = 0, False
+    for _ in range(max_rounds):
+        known = owned.select(F.col("dst").alias("src")).distinct()
+        before, reached = reached, known.count()
+        if reached == before and not settled:
+            inner, settled = _cut(inner.join(known, "src", "left_semi")), True
+        if settled:
+            rest = inner.groupBy("dst").agg(F.sum("weight").alias("rest")).agg(F.max("rest")).first()[0]
+            if (rest or 0.0) <= tolerance:
+                return owned.select("src", "dst", "weight")
+        ahead = inner.select(F.col("src").alias("via"), "dst", F.col("weight").alias("part"))
+
+        def through(nearer: DataFrame) -> DataFrame:
+            return nearer.withColumnRenamed("dst", "via").join(ahead, "via").select(
+                "src", "dst", (F.col("weight") * F.col("part")).alias("weight"))
+
+        owned = _cut(owned.unionByName(through(owned)).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        inner = _cut(through(inner).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    raise RuntimeError(f"shares did not settle in {max_rounds} rounds")
+
+
+def reach_estimates(nodes: DataFrame, edges: DataFrame, steps: int, precision: int = 14) -> DataFrame:
+    """About how many nodes each of ``nodes`` reaches within ``steps`` links, itself included: ``uid, reached``.
+
+    A node's sketch is the union of its neighbours' sketches of one step less, so the work of a
+    step grows with the links and not with the nodes reached. A sketch takes ``2 ** precision``
+    bytes at most; the standard error is ``1.04 / 2 ** (precision / 2)`` (0.8 per cent by default).
+    """
+    own = nodes.select(F.col("uid").alias("src"), F.col("uid").alias("dst"))
+    routes = _cut(edges.select("src", "dst").unionByName(own).distinct())
+    sketches = (own if steps == 0 else routes).groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("sketch"))
+    for _ in range(steps - 1):
+        sketches = routes.join(sketches.withColumnRenamed("src", "dst"), "dst").groupBy("src").agg(
+            F.hll_union_agg("sketch").alias("sketch"))
+    return sketches.select(F.col("src").alias("uid"), F.hll_sketch_estimate("sketch").alias("reached"))

@@ -1,4 +1,7 @@
-"""One company for all spellings of its name: full and half width, spaces, case, and notes in brackets."""
+"""Names that mean one company: spellings merged into one node, and likely misspellings listed for review.
+
+Spellings differ in full and half width, spaces, case, and notes in brackets.
+"""
 
 from __future__ import annotations
 
@@ -56,3 +59,32 @@ def repointed(edges: DataFrame, relation: str, moved: DataFrame) -> DataFrame:
         first.append(F.col("ratio").desc_nulls_last())
     best = dedupe(out, key, [*first, F.col("uid").asc()])
     return best.withColumn("uid", F.when(F.col("moved"), edge_id(relation, *map(F.col, key))).otherwise(F.col("uid"))).select(edges.columns)
+
+
+def misspelt_names(companies: DataFrame) -> DataFrame:
+    """Pairs of company nodes whose names differ by one character inserted, deleted or replaced.
+
+    ``name_a, name_b, uid_a, uid_b, code``, the name that sorts first being ``a``; pairs of two
+    listed companies are left out, and ``code`` is the listed one's. Names are compared as they
+    are. ``companies`` is read several times, so pass a written table.
+
+    Two names differ by a replacement if they agree once both lose the character at the same
+    place, and by an insertion if one, losing a character, is the other. So names meet in
+    equi-joins on hashes of what is left of them, and only pairs that belong in the result (or
+    whose 64-bit hashes collide, which a comparison removes) ever meet.
+    """
+    names = companies.select("name", F.struct("name", "uid", F.when(F.col("isipo") == LISTED, F.col("code")).alias("code")).alias("node"))
+    places = F.when(F.length("name") > 0, F.sequence(F.lit(1), F.length("name")))
+    shorter = names.select("name", "node", F.explode(places).alias("place")).select(
+        "node", "place", F.xxhash64(F.concat(F.expr("left(name, place - 1)"), F.expr("substring(name, place + 1)"))).alias("left_over"))
+    replaced = shorter.select("place", "left_over", F.col("node").alias("a")).join(
+        shorter.select("place", "left_over", F.col("node").alias("b")), ["place", "left_over"]).filter("a.name < b.name")
+    inserted = names.select(F.xxhash64("name").alias("left_over"), F.col("node").alias("a")).join(
+        shorter.select("left_over", F.col("node").alias("b")).distinct(), "left_over")
+    swapped = F.col("a.name") > F.col("b.name")
+    pairs = replaced.select("a", "b").unionByName(inserted.select(
+        F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("b")))
+    unlisted = F.col("a.code").isNull() | F.col("b.code").isNull()
+    return pairs.filter(unlisted & (F.levenshtein("a.name", "b.name", 1) == 1)).select(
+        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), F.col("a.uid").alias("uid_a"), F.col("b.uid").alias("uid_b"),
+        F.coalesce("a.code", "b.code").alias("code"))

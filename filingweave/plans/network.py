@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filingweave.functions.identity import entity_id
 from filingweave.operators.algorithms import (
-    bfs_hops, cascade, connected_components, follow_parents, pagerank, strong_components,
+    absorbed_shares, bfs_hops, cascade, connected_components, follow_parents, pagerank, reach_estimates, strong_components,
 )
 from filingweave.operators.dedupe import dedupe
 from filingweave.operators.graph import PropertyGraph, merge_links, start_label
@@ -40,19 +40,24 @@ def corporate_groups(graph: PropertyGraph) -> DataFrame:
         "uid", F.col("component").alias("group_uid"), F.col("group_size").cast("long"))
 
 
-def top_holders(graph: PropertyGraph, min_ratio: float = 20.0) -> DataFrame:
-    """Each company's largest holder with at least ``min_ratio`` percent.
+def holdings(graph: PropertyGraph) -> DataFrame:
+    """Company and person shareholding edges, one per holder and company: the latest loaded, then the largest uid.
 
-    Holdings are company and person shareholding edges, one per holder and
-    company (the latest loaded, then the largest uid); what a company holds in
-    itself doesn't count. Ties in ratio go to the smallest holder uid. Returns ``child, parent, parent_label``.
+    What a company holds in itself doesn't count.
     """
     holds = graph.edges.filter(F.col("relation").isin(list(HOLDINGS)) & (F.col("startnode") != F.col("endnode")))
     if "loaded_at" not in holds.columns:
         holds = holds.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
-    holds = dedupe(holds, ["startnode", "endnode"],
-                   [F.col("loaded_at").desc_nulls_last(), F.col("uid").desc()])
-    holds = holds.filter(F.col("ratio") >= F.lit(min_ratio))
+    return dedupe(holds, ["startnode", "endnode"],
+                  [F.col("loaded_at").desc_nulls_last(), F.col("uid").desc()])
+
+
+def top_holders(graph: PropertyGraph, min_ratio: float = 20.0) -> DataFrame:
+    """Each company's largest holder with at least ``min_ratio`` percent: ``child, parent, parent_label``.
+
+    Ties in ratio go to the smallest holder uid.
+    """
+    holds = holdings(graph).filter(F.col("ratio") >= F.lit(min_ratio))
     top = dedupe(holds, ["endnode"], [F.col("ratio").desc(), F.col("startnode").asc()])
     return top.select(F.col("endnode").alias("child"), F.col("startnode").alias("parent"),
                       start_label(F.col("relation")).alias("parent_label"))
@@ -91,6 +96,30 @@ def circular_holdings(graph: PropertyGraph) -> DataFrame:
     return rings.join(sizes, "component").select("uid", F.col("component").alias("ring_uid"), "ring_size")
 
 
+def beneficial_owners(graph: PropertyGraph, least: float = 5.0) -> DataFrame:
+    """Who ultimately has ``least`` percent or more of each company: ``company, owner, owner_label, share``.
+
+    An owner is a person or company in which nobody holds shares. Its share adds up all chains
+    of holdings that lead to the company, circular ones included, and is exact to 0.0001
+    percentage points. Ratios that are not finite and above 0 don't count; where a company's
+    ratios sum to over 100, they are scaled down to 100.
+    """
+    held = holdings(graph).filter((F.col("ratio") > 0) & (F.col("ratio") < float("inf"))).select(
+        F.col("startnode").alias("src"), F.col("endnode").alias("dst"), "ratio", start_label(F.col("relation")).alias("label"))
+    totals = held.groupBy("dst").agg(F.greatest(F.sum("ratio"), F.lit(100.0)).alias("total"))
+    shares = absorbed_shares(held.join(totals, "dst").select("src", "dst", (F.col("ratio") / F.col("total")).alias("weight")))
+    labels = held.groupBy("src").agg(F.min("label").alias("owner_label"))
+    return shares.filter(F.col("weight") * 100 >= F.lit(least)).join(labels, "src").select(
+        F.col("dst").alias("company"), F.col("src").alias("owner"), "owner_label", (F.col("weight") * 100).alias("share"))
+
+
+def companies_within(graph: PropertyGraph, links: int = 3) -> DataFrame:
+    """About how many companies each company's trouble reaches within so many trade or holding links: ``uid, companies``."""
+    companies = graph.nodes.filter(F.col("label") == "company")
+    reached = reach_estimates(companies, _links(graph, TRADE + (HOLDING,)), links)
+    return reached.select("uid", F.col("reached").cast("double").alias("companies"))
+
+
 def failure_cascade(graph_edges: DataFrame, name: str, year: str = "2019", least: float = 15.0) -> DataFrame:
     """Every company that fails after the company ``name``, and in which round.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingweave import schemas
 from filingweave.operators.graph import PropertyGraph
 from filingweave.plans import (
-    analytics, build, cleaning, jobs, learning, network, officers, sheet, staging, statistics, stored,
+    aliases, analytics, build, cleaning, dossiers, history, jobs, learning, network, officers, sheet, staging, statistics, stored,
 )
 from filingweave.plans.edges import product_hasindustryof_industry as industry_of_products
 from filingweave.rules import BuildOptions
@@ -321,6 +321,16 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                 stored.merge_edges(read_graph_edges(spark, data_dir)), after["edges"])
 
 
+def graph_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored node's properties through time, one row per period; the history is written.
+
+    ``plans.history.graph_at`` restores the whole graph of any moment from it.
+    """
+    written = jobs.write_tables({"node_history": history.node_history(read_graph_nodes(spark, data_dir))},
+                                RunStore(spark, f"{_base(spark)}/graph_history"))
+    return written["node_history"]
+
+
 # Analyses --------------------------------------------------------------------
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,6 +414,13 @@ def merge_company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_aliases(_whole_graph(spark, data_dir), RunStore(spark, f"{_base(spark)}/merged_companies"))
 
 
+def misspelt_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names that differ from another one in a single character."""
+    companies = _graph(spark, data_dir).nodes["company"].select("uid", "name", "isipo", "code")
+    written = jobs.write_tables({"company_names": companies}, RunStore(spark, f"{_base(spark)}/name_checks"))
+    return aliases.misspelt_names(written["company_names"])
+
+
 def build_graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sheet, then write cleaned, node and edge tables; rows per table."""
     stage_store, run = _staged_run(spark, data_dir)
@@ -419,6 +436,15 @@ def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_graph(nodes, edges, graph_store)
 
 
+def company_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the graph afresh and gather what it knows about each listed company."""
+    table_store, build_run = _built_run(spark, data_dir)
+    _, _, graph_store = jobs.stores(spark, _base(spark))
+    load_run = new_run_id()
+    jobs.load_graph(*jobs.graph_table_frames(table_store, build_run), graph_store, load_run)
+    return dossiers.company_dossiers(jobs.loaded_graph(graph_store, load_run))
+
+
 def refresh_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run from the sheet to a loaded graph."""
     return jobs.refresh_graph(spark, read_sheet(spark, data_dir), _base(spark))
@@ -460,6 +486,16 @@ def circular_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.circular_holdings(_stored(spark, data_dir))
 
 
+def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who ultimately has 5 percent or more of each company, over all chains of holdings."""
+    return network.beneficial_owners(_stored(spark, data_dir))
+
+
+def approx_companies_within_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many companies each company reaches over at most three links."""
+    return network.companies_within(_stored(spark, data_dir))
+
+
 def failure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that fail after the hub company group, round by round."""
     return network.failure_cascade(read_graph_edges(spark, data_dir), "华夏能源网络集团有限公司")
