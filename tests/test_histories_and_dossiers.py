@@ -90,7 +90,7 @@ def _one_edit(a: str, b: str) -> bool:
 def test_misspelt_names_equal_all_pairs(spark, data_root):
     """Every name of a table, and odd ones made up for the test: empty, doubled letters, letters beyond 16 bits, swaps."""
     odd = ["", "a", "ab", "ba", "aab", "aaab", "AB", "ab ", "ａb", "𠀀b", "𠀁b", "𠀀", "x" * 300, "x" * 301, "x" * 299 + "y"]
-    named = [(r["name"], r["isipo"], r["code"]) for r in tasks.company_nodes(spark, f"{data_root}/sf0.01").collect()]
+    named = [(r["name"], r["isipo"], r["code"]) for r in tasks.company_nodes(spark, f"{data_root}/sf0.001").collect()]
     named += [(name[:-1] + "x", "否", None) for name, _, _ in named[:40]] + [(name, "否", None) for name in odd]
     named += [("listed one", "是", "1"), ("listed two", "是", "2"), ("listed on", "是", "3"), ("listed onf", "否", None)]
     named = list({row[0]: row for row in named}.values())

@@ -24,7 +24,12 @@ def _solved(held: dict[tuple[str, str], float]) -> dict[tuple[str, str], float]:
     owners = sorted({src for src, _ in held} - ends)
     inner = np.array([[held.get((src, dst), 0.0) for src in order] for dst in order]).reshape(len(order), len(order))
     direct = np.array([[held.get((src, dst), 0.0) for src in owners] for dst in order]).reshape(len(order), len(owners))
-    shares = np.linalg.solve(np.eye(len(order)) - inner, direct)
+    system = np.hstack([np.eye(len(order)) - inner, direct])
+    for i in range(len(order)):  # elimination; fractions sum to 1 at most, so the diagonal never vanishes
+        row = system[i] / system[i, i]
+        system -= system[:, i:i + 1] * row
+        system[i] = row
+    shares = system[:, len(order):]
     return {(owners[j], order[i]): shares[i, j] for i in range(len(order)) for j in range(len(owners)) if shares[i, j] > 0}
 
 
