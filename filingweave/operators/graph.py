@@ -86,10 +86,15 @@ class PropertyGraph:
 
     @staticmethod
     def from_stored(graph_nodes: DataFrame, graph_edges: DataFrame) -> "PropertyGraph":
-        """The stored graph: latest sighting per node, one row per edge uid, endpoints present."""
-        nodes = latest_sightings(graph_nodes)
-        edges = graph_edges.dropDuplicates(["uid"])
-        return PropertyGraph(nodes, edges).valid_edges()
+        """The stored graph: latest sighting per node, one row per edge uid, endpoints present.
+
+        Rows with equal ``uid`` are copies, so their relation and ends can be part of the key by
+        which repeats are dropped: a later filter on them then applies before the shuffle. Any
+        sighting proves that a node exists, so endpoints are looked up without ordering them.
+        """
+        edges = graph_edges.dropDuplicates(["uid", "relation", "startnode", "endnode"])
+        known = PropertyGraph(graph_nodes.select(*NODE_KEY), edges).valid_edges()
+        return PropertyGraph(latest_sightings(graph_nodes), known.edges)
 
     # Edges whose endpoints exist ---------------------------------------------
 
@@ -249,7 +254,7 @@ class PropertyGraph:
 
     def subgraph(self, edges: DataFrame) -> "PropertyGraph":
         """The distinct edges of a result and the nodes at their ends."""
-        e = edges.dropDuplicates(["uid"])
+        e = edges.dropDuplicates(["uid", "relation", "startnode", "endnode"])
         ends = e.select(start_label(F.col("relation")).alias("label"),
                         F.col("startnode").alias("uid")).unionByName(
             e.select(end_label(F.col("relation")).alias("label"), F.col("endnode").alias("uid"))

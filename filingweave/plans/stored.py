@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filingweave import schemas
 from filingweave.operators.graph import (
-    LINK_KEY, NODE_KEY, PropertyGraph, end_label, merge_links, merge_sightings, node_rows,
+    LINK_KEY, NODE_KEY, PropertyGraph, end_label, latest_sightings, merge_links, merge_sightings, node_rows,
     start_label,
 )
 from filingweave.plans.build import GraphTables
@@ -101,15 +101,22 @@ def paths(graph: PropertyGraph, name: str = HUB,
     return graph.paths(named(graph, "company", name), steps)
 
 
-def subgraph(graph: PropertyGraph, name: str = "中原重型装备集团有限公司") -> DataFrame:
-    """Distinct elements of every edge that touches the company named ``name``."""
-    x = named(graph, "company", name)
-    e = graph.edges
-    at_start = e.filter(start_label(F.col("relation")) == "company").join(
-        x.select(F.col("uid").alias("startnode")), "startnode", "left_semi")
-    at_end = e.filter(end_label(F.col("relation")) == "company").join(
-        x.select(F.col("uid").alias("endnode")), "endnode", "left_semi")
-    sub = graph.subgraph(at_start.unionByName(at_end))
+def subgraph(graph_nodes: DataFrame, graph_edges: DataFrame, name: str = "中原重型装备集团有限公司") -> DataFrame:
+    """Distinct elements of every edge that touches the company named ``name``.
+
+    The few nodes that ever had that name are sent to every task, so that only edges that touch
+    them are shuffled to drop repeats and to look up their ends.
+    """
+    companies = graph_nodes.filter(F.col("label") == "company")
+    ever = companies.filter(F.col("name") == name).select("uid").distinct()
+    sightings = companies.join(F.broadcast(ever), "uid", "left_semi")
+    x = F.broadcast(named(PropertyGraph(latest_sightings(sightings), graph_edges), "company", name))
+    at_start = graph_edges.filter(start_label(F.col("relation")) == "company").join(
+        x.withColumnRenamed("uid", "startnode"), "startnode", "left_semi")
+    at_end = graph_edges.filter(end_label(F.col("relation")) == "company").join(
+        x.withColumnRenamed("uid", "endnode"), "endnode", "left_semi")
+    graph = PropertyGraph.from_stored(graph_nodes, at_start.unionByName(at_end))
+    sub = graph.subgraph(graph.edges)
     return sub.edges.select(F.lit("edge").alias("kind"), F.col("relation").alias("name"), "uid") \
         .unionByName(sub.nodes.select(F.lit("node").alias("kind"), F.col("label").alias("name"), "uid"))
 

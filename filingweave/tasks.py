@@ -280,7 +280,7 @@ def paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes and edges around one company."""
-    return stored.subgraph(_stored(spark, data_dir))
+    return stored.subgraph(read_graph_nodes(spark, data_dir), read_graph_edges(spark, data_dir))
 
 
 def merge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

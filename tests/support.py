@@ -40,6 +40,23 @@ def rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def shuffled_rows(df) -> int:
+    """Rows that all shuffles of ``df`` wrote, once it has run."""
+    df.collect()
+
+    def written(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = plan.children()
+        return own + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def canon(rs) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rs]
     return sorted(out, key=repr)

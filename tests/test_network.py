@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict, deque
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from filingweave import tasks
 from filingweave.operators.algorithms import bfs_hops, connected_components, follow_parents, pagerank
-from filingweave.operators.graph import edge_rows, node_rows
+from filingweave.operators.graph import PropertyGraph, edge_rows, node_rows
+from filingweave.plans import stored
 from filingweave.plans.stored import HUB
-from support import duck, rows
+from support import duck, rows, shuffled_rows
 
 STORED_GRAPH_SQL = """
 WITH nodes AS (
@@ -232,3 +234,31 @@ def test_node_and_edge_rows_keep_further_properties(spark):
     links = spark.createDataFrame([("e1", "u1", "u2", 7)], "uid string, startnode string, endnode string, votes int")
     edge = edge_rows("person_legalof_company", links).first()
     assert (edge["relation"], edge["startnode"], edge["votes"]) == ("person_legalof_company", "u1", 7)
+
+
+def test_subgraph_shuffles_only_the_edges_it_returns(spark):
+    """Made-up graph: 3,000 edges between twenty companies, five of them around the one asked for."""
+    loaded = dt.datetime(2020, 1, 1)
+    nodes = spark.createDataFrame(
+        [("company", f"u{i:02d}", f"name {i}", 1, loaded) for i in range(20)] + [("company", "u01", "old name 0", 0, dt.datetime(2019, 1, 1))],
+        "label string, uid string, name string, load_batch long, loaded_at timestamp_ntz")
+    ends = [(f"u{1 + i % 19:02d}", f"u{1 + i % 17:02d}") for i in range(2995)] + [("u00", f"u{i:02d}") for i in range(4)] + [("u05", "u00")]
+    edges = spark.createDataFrame([(f"e{i:04d}", "company_supplierof_company", *pair) for i, pair in enumerate(ends)],
+                                  "uid string, relation string, startnode string, endnode string")
+    found = stored.subgraph(nodes, edges, "name 0")
+    assert shuffled_rows(found) < 500
+    got = rows(found)
+    assert sorted(uid for kind, _, uid in got if kind == "edge") == [f"e{i:04d}" for i in range(2995, 3000)]
+    assert sorted(uid for kind, _, uid in got if kind == "node") == ["u00", "u01", "u02", "u03", "u05"]
+    assert rows(stored.subgraph(nodes, edges, "old name 0")) == []
+
+
+def test_stored_edges_of_a_relation_are_selected_before_the_shuffle(spark):
+    """Made-up graph: 1,000 edges of one relation, ten of another."""
+    nodes = spark.createDataFrame([("company", "u", 1, dt.datetime(2020, 1, 1))],
+                                  "label string, uid string, load_batch long, loaded_at timestamp_ntz")
+    edges = spark.createDataFrame(
+        [(f"e{i}", "company_supplierof_company" if i < 1000 else "company_customerof_company", "u", "u") for i in range(1010)],
+        "uid string, relation string, startnode string, endnode string")
+    asked = PropertyGraph.from_stored(nodes, edges).edges.filter("relation = 'company_customerof_company'")
+    assert shuffled_rows(asked) < 100 and len(rows(asked)) == 10
