@@ -120,63 +120,54 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
     """PageRank over the distinct directed pairs of ``edges``: ``uid, rank``.
 
     Nodes are the endpoints. Teleport is uniform, the rank of nodes without
-    out-links is spread uniformly, and ranks sum to 1. Iterates the power
-    method until the L1 change falls below ``tol``. The default bounds the
+    out-links is spread uniformly, and ranks sum to 1. Iterates until the L1
+    change falls below ``tol``. The default bounds the
     remaining error of every rank below 1e-4 of its value: the L1 error is
     at most ``tol * damping / (1 - damping)`` and no rank is below
     ``(1 - damping) / n``, so ``tol = 0.75e-4 * (1 - damping) ** 2 / (damping * n)``
     (about ``2e-6 / n`` for damping 0.85) keeps a margin under that bound.
 
-    Each iteration reads the previous ranks once: every node also has a
-    self-link that carries its old rank and out-degree through the same
-    join and aggregation as the shares it sends. Each iteration is
-    checkpointed, then one small aggregation measures the change and the
-    rank held by nodes without out-links (spread by the next iteration).
-
-    The links are deliberately not kept partitioned by source between
-    iterations: that would save their shuffle, but a hub source (a customer
-    group behind a tenth or more of all links) would then sit in one task
-    every iteration. Shuffling them lets adaptive execution split the hub's
-    partition; the ranks they meet hold one row per node.
+    Rank that is spread uniformly only scales all ranks. So every node starts
+    with 1, each iteration passes on only what nodes gained in the last one,
+    and the sums of all gains are scaled to 1 in the end. A node gains in an
+    iteration only if a walk of that many links leads to it, so the nodes that
+    gain become fewer and never come back: links that leave others are
+    dropped, and an iteration costs what is left (trade networks consist
+    mostly of companies that nobody supplies, which send their rank once).
+
+    Links are deliberately not kept partitioned by source: a hub source (a
+    customer group behind a tenth or more of all links) would then sit in one
+    task. Shuffling them lets adaptive execution split the hub's partition;
+    the gains they meet hold one row per node.
     """
-    links = _cut(edges.select("src", "dst").distinct())
-    degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    nodes = links.select(F.col("src").alias("uid")).unionByName(
-        links.select(F.col("dst").alias("uid"))).distinct()
-    nodes = _cut(nodes.join(degree.withColumnRenamed("src", "uid"), "uid", "left").select(
-        "uid", F.coalesce("deg", F.lit(0)).alias("deg")))
+    pairs = _cut(edges.select("src", "dst").distinct())
+    nodes = _cut(pairs.select(F.col("src").alias("uid")).unionByName(
+        pairs.select(F.col("dst").alias("uid"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("uid", F.lit(0.0).alias("rank"))
     tol = 0.75e-4 * (1.0 - damping) ** 2 / (damping * n) if tol is None else tol
-    routes = _cut(
-        links.select("src", "dst", F.lit(False).alias("own")).unionByName(
-            nodes.select(F.col("uid").alias("src"), F.col("uid").alias("dst"), F.lit(True).alias("own"))))
-    ranks = nodes.select("uid", "deg", F.lit(1.0 / n).alias("rank"))
-    dangling = nodes.filter(F.col("deg") == 0).count() / n
-    for _ in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling / n
-        sent = routes.join(ranks.withColumnRenamed("uid", "src"), "src").select(
-            "dst", "own",
-            F.when(~F.col("own"), F.col("rank") / F.col("deg")).alias("share"),
-            F.when(F.col("own"), F.col("rank")).alias("old"),
-            F.when(F.col("own"), F.col("deg")).alias("deg"))
-        new = sent.groupBy(F.col("dst").alias("uid")).agg(
-            F.max("deg").alias("deg"),
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.sum("share"), F.lit(0.0))).alias("rank"),
-            F.max("old").alias("_old"))
-        new = _cut(new)
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-            F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if (stats["change"] or 0.0) < tol:
+    degree = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    links = pairs.join(degree, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("weight"))
+    gained, total = nodes.limit(0).withColumn("gain", F.lit(0.0)), float(n)
+    sent, gaining = links, float("inf")
+    for number in range(1, max_iter + 1):
+        gains = _cut(sent.groupBy(F.col("dst").alias("uid")).agg(F.sum("weight").alias("gain")))
+        stats = gains.agg(F.count(F.lit(1)).alias("nodes"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain")).first()
+        gained, total = gained.unionByName(gains), total + stats["gain"]
+        if stats["gain"] / total < tol:
             break
+        if number % 20 == 0:
+            gained = _cut(gained.groupBy("uid").agg(F.sum("gain").alias("gain")))
+        if stats["nodes"] < 0.9 * gaining:
+            links = _cut(links.join(gains.select(F.col("uid").alias("src")), "src", "left_semi"))
+            gaining = stats["nodes"]
+        sent = links.join(gains.withColumnRenamed("uid", "src"), "src").select(
+            "dst", (F.col("weight") * F.col("gain")).alias("weight"))
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
-    return ranks.select("uid", "rank")
+    return nodes.withColumn("gain", F.lit(1.0)).unionByName(gained).groupBy("uid").agg(
+        (F.sum("gain") / F.lit(total)).alias("rank"))
 
 
 def follow_parents(parents: DataFrame, max_steps: int = 10_000) -> DataFrame:

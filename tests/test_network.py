@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingweave import tasks
+from filingweave.operators import algorithms
 from filingweave.operators.algorithms import bfs_hops, connected_components, follow_parents, pagerank
 from filingweave.operators.graph import PropertyGraph, edge_rows, node_rows
 from filingweave.plans import stored
@@ -236,6 +237,18 @@ def test_node_and_edge_rows_keep_further_properties(spark):
     assert (edge["relation"], edge["startnode"], edge["votes"]) == ("person_legalof_company", "u1", 7)
 
 
+def test_pagerank_iterations_carry_only_nodes_that_still_gain(spark, monkeypatch):
+    """Made-up trade: 500 suppliers of a ring of three companies, which alone need many iterations."""
+    pairs = [(f"s{i:03d}", "abc"[i % 3]) for i in range(500)] + [("a", "b"), ("b", "c"), ("c", "a")]
+    kept, cut = [], algorithms._cut
+    monkeypatch.setattr(algorithms, "_cut", lambda df: kept.append(cut(df)) or kept[-1])
+    ranks = dict(rows(pagerank(spark.createDataFrame(pairs, "src string, dst string"))))
+    assert len(ranks) == 503 and math.isclose(sum(ranks.values()), 1.0, rel_tol=1e-9)
+    assert math.isclose(sum(ranks[u] for u in "abc"), 1 - 500 * ranks["s000"], rel_tol=1e-9)
+    assert len(kept) > 20
+    assert sum(df.count() for df in kept) < 5 * len(pairs)
+
+
 def test_subgraph_shuffles_only_the_edges_it_returns(spark):
     """Made-up graph: 3,000 edges between twenty companies, five of them around the one asked for."""
     loaded = dt.datetime(2020, 1, 1)
