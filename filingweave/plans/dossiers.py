@@ -47,8 +47,8 @@ def company_dossiers(graph: PropertyGraph) -> DataFrame:
     edges = graph.edges.withColumn("start_label", start_label(F.col("relation"))).withColumn("end_label", end_label(F.col("relation")))
     named = edges.join(starts, ["start_label", "startnode"]).join(ends, ["end_label", "endnode"])
     listed = graph.nodes.filter((F.col("label") == "company") & (F.col("isipo") == LISTED)).select("uid", "name", "code")
-    entries = named.select(F.inline(_entries(F.col("relation")))).join(listed, "uid", "left_semi").distinct()
+    entries = named.select(F.inline(_entries(F.col("relation")))).join(listed, "uid", "left_semi")
     lists = entries.groupBy("uid").agg(*(
-        F.array_sort(F.collect_list(F.when(F.col("list") == name, F.col("entry")))).alias(name) for name in LISTS))
+        F.array_sort(F.collect_set(F.when(F.col("list") == name, F.col("entry")))).alias(name) for name in LISTS))
     return listed.join(lists, "uid", "left").select(
         "uid", "name", "code", *(F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in LISTS))

@@ -8,7 +8,7 @@ from filingweave import schemas, tasks
 from filingweave.plans import aliases, build, dossiers, history, stored
 from filingweave.operators.graph import PropertyGraph
 from filingweave.sources.tables import read_graph_edges, read_graph_nodes
-from support import assert_same, rows
+from support import assert_same, rows, shuffled_rows
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
@@ -107,3 +107,15 @@ def test_misspelt_names_equal_all_pairs(spark, data_root):
                 expected.append((a, b, f"u{x}", f"u{y}", code if isipo == "是" else other_code if other_isipo == "是" else None))
     assert len(expected) > 40
     assert_same(rows(aliases.misspelt_names(frame)), expected)
+
+
+def test_dossiers_gather_entries_before_the_shuffle(spark, tmp_path):
+    """One listed company with 2,000 officer edges, made up for the test, all by one person."""
+    spark.createDataFrame([("company", "c", "Company", "1", "是"), ("person", "p", "Person", None, None)],
+                          "label string, uid string, name string, code string, isipo string").write.parquet(f"{tmp_path}/nodes")
+    spark.range(2000).selectExpr(
+        "'person_managerof_company' relation", "'p' startnode", "'c' endnode", "string(id) title", "string(null) reportdate",
+        "int(null) `order`").coalesce(1).write.parquet(f"{tmp_path}/edges")
+    found = dossiers.company_dossiers(PropertyGraph(spark.read.parquet(f"{tmp_path}/nodes"), spark.read.parquet(f"{tmp_path}/edges")))
+    assert shuffled_rows(found) < 100
+    assert found.first()["officers"] == sorted(f"{i}:Person" for i in range(2000))
