@@ -267,13 +267,15 @@ def merge_sightings(sightings: DataFrame, properties: Sequence[str] = schemas.NO
     """One row per ``(label, uid)``; each property from its latest non-null sighting.
 
     One aggregation with map-side combine: ``max_by`` over the load order,
-    taken only where the property is set. Merging the output again is a no-op.
+    taken only where the property is set. Load times are counted as a small set,
+    since a distinct count would shuffle all properties twice. Merging the output
+    again is a no-op.
     """
     order = F.struct("loaded_at", "load_batch")
     aggs = [F.max_by(F.col(p), F.when(F.col(p).isNotNull(), order)).alias(p) for p in properties]
     return sightings.groupBy(*NODE_KEY).agg(
         *aggs,
-        F.count_distinct("loaded_at").alias("sightings"),
+        F.size(F.collect_set("loaded_at")).cast("long").alias("sightings"),
         F.min("loaded_at").alias("first_seen"),
         F.max("loaded_at").alias("last_seen"),
     )
@@ -286,6 +288,6 @@ def merge_links(edges: DataFrame) -> DataFrame:
     """
     cols = [c for c in edges.columns if c not in LINK_KEY and c != "load_batch"]
     first = F.min_by(F.struct(*cols), F.struct("loaded_at", "uid")).alias("_first")
-    merged = edges.groupBy(*LINK_KEY).agg(first, F.count_distinct("uid").alias("loads"))
+    merged = edges.groupBy(*LINK_KEY).agg(first, F.size(F.collect_set("uid")).cast("long").alias("loads"))
     return merged.select("_first.uid", *LINK_KEY, *[f"_first.{c}" for c in cols if c != "uid"],
                          "loads")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filingweave import tasks
 from filingweave.operators import algorithms
 from filingweave.operators.algorithms import bfs_hops, connected_components, follow_parents, pagerank
-from filingweave.operators.graph import PropertyGraph, edge_rows, node_rows
+from filingweave.operators.graph import PropertyGraph, edge_rows, merge_links, merge_sightings, node_rows
 from filingweave.plans import stored
 from filingweave.plans.stored import HUB
 from support import duck, rows, shuffled_rows
@@ -275,3 +275,14 @@ def test_stored_edges_of_a_relation_are_selected_before_the_shuffle(spark):
         "uid string, relation string, startnode string, endnode string")
     asked = PropertyGraph.from_stored(nodes, edges).edges.filter("relation = 'company_customerof_company'")
     assert shuffled_rows(asked) < 100 and len(rows(asked)) == 10
+
+
+def test_merging_shuffles_each_node_and_link_once(spark):
+    """300 nodes and 300 edges made up for the test, seen once each."""
+    loaded = dt.datetime(2020, 1, 1)
+    nodes = spark.createDataFrame([("company", f"u{i}", "name", 1, loaded) for i in range(300)],
+                                  "label string, uid string, name string, load_batch long, loaded_at timestamp_ntz")
+    edges = spark.createDataFrame([(f"e{i}", "company_supplierof_company", f"u{i}", "u0", None, 1, loaded) for i in range(300)],
+                                  "uid string, relation string, startnode string, endnode string, reportdate string, load_batch long, loaded_at timestamp_ntz")
+    assert shuffled_rows(merge_sightings(nodes, ["name"])) == 300
+    assert shuffled_rows(merge_links(edges)) == 300
