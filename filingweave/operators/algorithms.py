@@ -371,20 +371,33 @@ def cascade(links: DataFrame, start: DataFrame, least: float, max_rounds: int =
     raise RuntimeError(f"failures still spread after {max_rounds} rounds")
 
 
-def absorbed_shares(holdings: DataFrame, tolerance: float = 1e-6, max_rounds: int = 60) -> DataFrame:
+def absorbed_shares(holdings: DataFrame, tolerance: float = 1e-6, max_rounds: int = 60, least: float = 1e-9) -> DataFrame:
     """What each final owner has in each node, over all chains of ``holdings``: ``src, dst, weight``.
 
     ``holdings`` has one row per ``src, dst`` with the fraction (``weight``) of ``dst`` that
     ``src`` holds; a node's fractions sum to 1 at most. Final owners are held by nobody. A share
     is the sum, over all chains from owner to node, of the product of their fractions.
 
+    In a large network nearly every node holds a trace of every other. Parts below ``least`` are
+    therefore not followed any further, but added up per node as its unnamed rest. Should that rest
+    matter anywhere, all is worked out again with smaller parts followed, in the end with every one.
+    No share is off by more than ``tolerance``.
+    """
+    links = _cut(holdings.select("src", "dst", F.lit(False).alias("unnamed"), "weight"))
+    while (shares := _shares_above(links, least, tolerance / 2, max_rounds)) is None:
+        least = least / 1000 if least > 1e-15 else 0.0
+    return shares
+
+
+def _shares_above(links: DataFrame, least: float, tolerance: float, max_rounds: int) -> DataFrame | None:
+    """The shares of ``absorbed_shares``, or None if parts below ``least`` add up to more than ``tolerance`` in a node.
+
     Each round doubles the length of the chains that count, so a ring that holds nearly all of
     itself takes tens of rounds and not thousands. What longer chains could still add to a
     node is at most what its holders of the last length hold; the rounds end once that is
     ``tolerance`` or less everywhere. Rings that no owner reaches would never get there: once no
     further node is reached, they go.
     """
-    links = _cut(holdings.select("src", "dst", "weight"))
     held = links.select(F.col("dst").alias("src")).distinct()
     owned, inner = links.join(held, "src", "left_anti"), links.join(held, "src", "left_semi")
     reached, settled = 0, False
@@ -394,17 +407,28 @@ def absorbed_shares(holdings: DataFrame, tolerance: float = 1e-6, max_rounds: in
         if reached == before and not settled:
             inner, settled = _cut(inner.join(known, "src", "left_semi")), True
         if settled:
-            rest = inner.groupBy("dst").agg(F.sum("weight").alias("rest")).agg(F.max("rest")).first()[0]
-            if (rest or 0.0) <= tolerance:
-                return owned.select("src", "dst", "weight")
+            open_parts = inner.unionByName(owned.filter("unnamed")).groupBy("unnamed", "dst").agg(F.sum("weight").alias("part"))
+            most = {r["unnamed"]: r["part"] for r in open_parts.groupBy("unnamed").agg(F.max("part").alias("part")).collect()}
+            if least and most.get(True, 0.0) > tolerance:
+                return None
+            if most.get(False, 0.0) <= tolerance:
+                return owned.filter("NOT unnamed").select("src", "dst", "weight")
         ahead = inner.select(F.col("src").alias("via"), "dst", F.col("weight").alias("part"))
 
         def through(nearer: DataFrame) -> DataFrame:
             return nearer.withColumnRenamed("dst", "via").join(ahead, "via").select(
-                "src", "dst", (F.col("weight") * F.col("part")).alias("weight"))
-
-        owned = _cut(owned.unionByName(through(owned)).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        inner = _cut(through(inner).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+                "src", "dst", "unnamed", (F.col("weight") * F.col("part")).alias("weight"))
+
+        def summed(chains: DataFrame) -> DataFrame:
+            # Dealt by node once, which serves both sums.
+            sums = chains.repartition("dst").groupBy("src", "dst", "unnamed").agg(F.sum("weight").alias("weight"))
+            named = ~F.col("unnamed") & (F.col("weight") >= F.lit(least))
+            return _cut(sums.select(F.when(named, F.col("src")).alias("src"), "dst", (~named).alias("unnamed"), "weight").groupBy(
+                "src", "dst", "unnamed").agg(F.sum("weight").alias("weight")))
+
+        farther = summed(through(inner))
+        owned = summed(owned.unionByName(through(owned))).unionByName(farther.filter("unnamed"))
+        inner = farther.filter("NOT unnamed")
     raise RuntimeError(f"shares did not settle in {max_rounds} rounds")
 
 

@@ -52,6 +52,14 @@ def test_shares_solve_the_linear_system(spark):
     assert found["o", "r3"] == pytest.approx(1.0, abs=1e-5) and found["o", "z"] == pytest.approx(0.5)
 
 
+def test_traces_are_not_followed_unless_they_matter(spark):
+    """Small parts are dropped down a chain, but not in a ring, where they add up to all of it."""
+    held = {("t0", "t1"): 1e-4, ("t1", "t2"): 1e-4, ("t2", "t3"): 1e-4, ("r1", "r2"): 1.0, ("r2", "r1"): 0.995, ("o", "r1"): 0.005}
+    frame = spark.createDataFrame([(*pair, w) for pair, w in held.items()], "src string, dst string, weight double")
+    found = {(r["src"], r["dst"]): r["weight"] for r in algorithms.absorbed_shares(frame, least=0.01).collect()}
+    assert found == pytest.approx({("t0", "t1"): 1e-4, ("o", "r1"): 1.0, ("o", "r2"): 1.0}, abs=1e-6)
+
+
 @pytest.mark.parametrize("held", [{}, {("a", "b"): 1.0, ("b", "a"): 1.0}])
 def test_nobody_owns_anything(spark, held):
     assert _shares(spark, held) == {}
