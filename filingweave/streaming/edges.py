@@ -10,7 +10,7 @@ The second query keeps, per link ``(relation, startnode, endnode,
 reportdate)``, the earliest ``(loaded_at, load_batch)`` seen; a link counts
 as new in the load where it was first seen. That state is one row per link,
 as large as the graph itself and independent of how often edges are
-reloaded.
+reloaded. Both states therefore live on disk, not on the executors' heaps.
 
 Both append the keys each micro-batch changed, tagged with the batch id,
 to change logs; a replayed batch appends identical rows and readers take
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingweave import schemas
-from filingweave.streaming.sheet import _append_changes, latest_of_changes
+from filingweave.streaming.sheet import _append_changes, latest_of_changes, state_on_disk
 
 LINK = ("relation", "startnode", "endnode", "reportdate")
 
@@ -62,12 +62,13 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 def start_edge_sightings(rows: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     trigger = trigger or {"availableNow": True}
-    counts = (edges_per_load(rows).writeStream.outputMode("update")
-              .foreachBatch(_append_changes(f"{out}/edges"))
-              .option("checkpointLocation", f"{checkpoint}/edges").trigger(**trigger).start())
-    links = (first_sightings(rows).writeStream.outputMode("update")
-             .foreachBatch(_append_changes(f"{out}/links"))
-             .option("checkpointLocation", f"{checkpoint}/links").trigger(**trigger).start())
+    with state_on_disk(rows.sparkSession):
+        counts = (edges_per_load(rows).writeStream.outputMode("update")
+                  .foreachBatch(_append_changes(f"{out}/edges"))
+                  .option("checkpointLocation", f"{checkpoint}/edges").trigger(**trigger).start())
+        links = (first_sightings(rows).writeStream.outputMode("update")
+                 .foreachBatch(_append_changes(f"{out}/links"))
+                 .option("checkpointLocation", f"{checkpoint}/links").trigger(**trigger).start())
     return [counts, links]
 
 

@@ -3,7 +3,8 @@ and an audit of late rows per workbook.
 
 Both keep their running results in Spark's state store (one row per stock
 code, or per workbook), so the state is as large as the number of companies
-or workbooks, not the number of rows. Progress and state live in a
+or workbooks, not the number of rows. The records, with their long texts, are
+kept on disk and not on the executors' heaps. Progress and state live in a
 checkpoint folder; a restarted query resumes from it.
 
 Every micro-batch appends the keys it changed, tagged with its batch id, to
@@ -15,6 +16,9 @@ rows) go through Spark's file sink, which writes each batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +29,32 @@ from filingweave.plans.sheet import is_stock_code
 
 DEFAULT_LATE_AFTER = "7 days"
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, in bounded memory, and not on the executors' heaps.
+
+    A stream restarted from a checkpoint stays with the store that it began with.
+    """
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    try:
+        for name, value in STATE_ON_DISK.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def read_sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Sheet rows arriving as Parquet files in ``folder``, read with the declared schema."""
@@ -72,9 +102,10 @@ def start_sheet_upsert(rows: DataFrame, out: str, checkpoint: str,
     quarantine = (footers.writeStream.format("parquet").option("path", f"{out}/quarantine")
                   .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger)
                   .start())
-    upsert = (latest_basic_records(rows).writeStream.outputMode("update")
-              .foreachBatch(_append_changes(f"{out}/changes"))
-              .option("checkpointLocation", f"{checkpoint}/records").trigger(**trigger).start())
+    with state_on_disk(rows.sparkSession):
+        upsert = (latest_basic_records(rows).writeStream.outputMode("update")
+                  .foreachBatch(_append_changes(f"{out}/changes"))
+                  .option("checkpointLocation", f"{checkpoint}/records").trigger(**trigger).start())
     return [quarantine, upsert]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from filingweave import schemas
 from filingweave.streaming import edges as edge_streams
 from filingweave.streaming import sheet as sheet_streams
@@ -82,3 +84,20 @@ def test_edge_sightings_count_each_uid_once(spark, tmp_path):
     got = {(r[0], r[1]): (r[2], r[3]) for r in rows(edge_streams.current_sightings(spark, out))}
     rel = "company_supplierof_company"
     assert got == {(rel, 1): (3, 3), (rel, 2): (2, 1), (rel, 3): (1, 1)}
+
+
+@pytest.mark.parametrize("job", ["edges", "sheet"])
+def test_large_states_are_kept_on_disk(spark, tmp_path, job):
+    """Their checkpoints hold no files of the heap's state store, and the session's settings come back."""
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), tmp_path / "ckpt"
+    before = {name: spark.conf.get(name, None) for name in sheet_streams.STATE_ON_DISK}
+    if job == "edges":
+        made_up = ("u", "company_supplierof_company", "a", "b", *[None] * 7, 1, T0)
+        spark.createDataFrame([made_up], schemas.STORED_EDGES).write.parquet(source)
+        queries = edge_streams.start_edge_sightings(edge_streams.read_edge_stream(spark, source), out, str(ckpt))
+    else:
+        _arrive(spark, source, [_sheet_row("000001.SZ", "exports/a.xlsx", T0, T0, "甲公司")])
+        queries = sheet_streams.start_sheet_upsert(sheet_streams.read_sheet_stream(spark, source), out, str(ckpt))
+    sheet_streams.run_until_caught_up(queries)
+    assert {name: spark.conf.get(name, None) for name in before} == before
+    assert list(ckpt.glob("*/state/**/*.changelog")) and not list(ckpt.glob("*/state/**/*.delta"))
