@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filingweave import schemas
-from filingweave.streaming.sheet import _append_changes, latest_of_changes, state_on_disk
+from filingweave.streaming.sheet import STATE_PARTITIONS, _append_changes, latest_of_changes, state_kept
 
 LINK = ("relation", "startnode", "endnode", "reportdate")
 
@@ -60,9 +60,10 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def start_edge_sightings(rows: DataFrame, out: str, checkpoint: str,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+                         trigger: dict | None = None,
+                         state_partitions: int = STATE_PARTITIONS) -> list[StreamingQuery]:
     trigger = trigger or {"availableNow": True}
-    with state_on_disk(rows.sparkSession):
+    with state_kept(rows.sparkSession, state_partitions):
         counts = (edges_per_load(rows).writeStream.outputMode("update")
                   .foreachBatch(_append_changes(f"{out}/edges"))
                   .option("checkpointLocation", f"{checkpoint}/edges").trigger(**trigger).start())

@@ -5,7 +5,9 @@ Both keep their running results in Spark's state store (one row per stock
 code, or per workbook), so the state is as large as the number of companies
 or workbooks, not the number of rows. The records, with their long texts, are
 kept on disk and not on the executors' heaps. Progress and state live in a
-checkpoint folder; a restarted query resumes from it.
+checkpoint folder; a restarted query resumes from it. Every micro-batch opens
+and saves each partition of the state, so the state has a number of partitions
+of its own, not that of the session's shuffles.
 
 Every micro-batch appends the keys it changed, tagged with its batch id, to
 a change log; nothing is overwritten. After a crash Spark may replay a
@@ -35,17 +37,21 @@ STATE_ON_DISK = {
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
 }
+STATE_PARTITIONS = 12
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, in bounded memory, and not on the executors' heaps.
+def state_kept(spark: SparkSession, partitions: int, on_disk: bool = True) -> Iterator[None]:
+    """Streams started in this block keep their state in so many partitions.
 
-    A stream restarted from a checkpoint stays with the store that it began with.
+    Each is opened and saved in every micro-batch, however few rows it takes: for a large state use about as many
+    as the cluster has cores. ``on_disk`` keeps it in RocksDB, in bounded memory, and not on the executors' heaps.
+    A stream restarted from a checkpoint stays with the store and the partitions that it began with.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **(STATE_ON_DISK if on_disk else {})}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name, value in STATE_ON_DISK.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -94,15 +100,15 @@ def latest_basic_records(rows: DataFrame) -> DataFrame:
           for c in schemas.BASIC_COLUMNS])
 
 
-def start_sheet_upsert(rows: DataFrame, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
+def start_sheet_upsert(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                       state_partitions: int = STATE_PARTITIONS) -> list[StreamingQuery]:
     """Start the upsert: changed records to ``out/changes``, footer rows to ``out/quarantine``."""
     trigger = trigger or {"availableNow": True}
     footers = rows.filter(~is_stock_code("gpdm"))
     quarantine = (footers.writeStream.format("parquet").option("path", f"{out}/quarantine")
                   .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger)
                   .start())
-    with state_on_disk(rows.sparkSession):
+    with state_kept(rows.sparkSession, state_partitions):
         upsert = (latest_basic_records(rows).writeStream.outputMode("update")
                   .foreachBatch(_append_changes(f"{out}/changes"))
                   .option("checkpointLocation", f"{checkpoint}/records").trigger(**trigger).start())

@@ -101,3 +101,25 @@ def test_large_states_are_kept_on_disk(spark, tmp_path, job):
     sheet_streams.run_until_caught_up(queries)
     assert {name: spark.conf.get(name, None) for name in before} == before
     assert list(ckpt.glob("*/state/**/*.changelog")) and not list(ckpt.glob("*/state/**/*.delta"))
+
+
+@pytest.mark.parametrize("job", ["edges", "upsert"])
+def test_state_has_a_partition_count_of_its_own(spark, tmp_path, job):
+    """A session set for large shuffles does not make every micro-batch save as many pieces of state."""
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        if job == "edges":
+            made_up = ("u", "company_supplierof_company", "a", "b", *[None] * 7, 1, T0)
+            spark.createDataFrame([made_up], schemas.STORED_EDGES).write.parquet(source)
+            queries = edge_streams.start_edge_sightings(edge_streams.read_edge_stream(spark, source), out, ckpt)
+        else:
+            _arrive(spark, source, [_sheet_row("000001.SZ", "exports/a.xlsx", T0, T0, "甲公司")])
+            queries = sheet_streams.start_sheet_upsert(sheet_streams.read_sheet_stream(spark, source), out, ckpt)
+        sheet_streams.run_until_caught_up(queries)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = {state.numShufflePartitions for q in queries for state in q.lastProgress.stateOperators}
+    assert kept == {sheet_streams.STATE_PARTITIONS}
