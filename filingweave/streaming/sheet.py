@@ -147,16 +147,17 @@ def workbook_audit(rows: DataFrame, late_after: str = DEFAULT_LATE_AFTER) -> Dat
 
 
 def start_late_row_audit(rows: DataFrame, out: str, checkpoint: str,
-                         late_after: str = DEFAULT_LATE_AFTER,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+                         late_after: str = DEFAULT_LATE_AFTER, trigger: dict | None = None,
+                         state_partitions: int = STATE_PARTITIONS) -> list[StreamingQuery]:
     """Start the audit: counts to ``out/changes``, late rows in full to ``out/late_rows``."""
     trigger = trigger or {"availableNow": True}
     side = (late_rows(rows, late_after).writeStream.format("parquet")
             .option("path", f"{out}/late_rows").option("checkpointLocation", f"{checkpoint}/late_rows")
             .trigger(**trigger).start())
-    audit = (workbook_audit(rows, late_after).writeStream.outputMode("update")
-             .foreachBatch(_append_changes(f"{out}/changes"))
-             .option("checkpointLocation", f"{checkpoint}/audit").trigger(**trigger).start())
+    with state_kept(rows.sparkSession, state_partitions, on_disk=False):
+        audit = (workbook_audit(rows, late_after).writeStream.outputMode("update")
+                 .foreachBatch(_append_changes(f"{out}/changes"))
+                 .option("checkpointLocation", f"{checkpoint}/audit").trigger(**trigger).start())
     return [side, audit]
 
 

@@ -103,7 +103,7 @@ def test_large_states_are_kept_on_disk(spark, tmp_path, job):
     assert list(ckpt.glob("*/state/**/*.changelog")) and not list(ckpt.glob("*/state/**/*.delta"))
 
 
-@pytest.mark.parametrize("job", ["edges", "upsert"])
+@pytest.mark.parametrize("job", ["edges", "upsert", "audit"])
 def test_state_has_a_partition_count_of_its_own(spark, tmp_path, job):
     """A session set for large shuffles does not make every micro-batch save as many pieces of state."""
     source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -116,7 +116,8 @@ def test_state_has_a_partition_count_of_its_own(spark, tmp_path, job):
             queries = edge_streams.start_edge_sightings(edge_streams.read_edge_stream(spark, source), out, ckpt)
         else:
             _arrive(spark, source, [_sheet_row("000001.SZ", "exports/a.xlsx", T0, T0, "甲公司")])
-            queries = sheet_streams.start_sheet_upsert(sheet_streams.read_sheet_stream(spark, source), out, ckpt)
+            start = sheet_streams.start_sheet_upsert if job == "upsert" else sheet_streams.start_late_row_audit
+            queries = start(sheet_streams.read_sheet_stream(spark, source), out, ckpt)
         sheet_streams.run_until_caught_up(queries)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
     finally:
